@@ -87,6 +87,19 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], what: str = "source") ->
     return counted.withColumn(first, guarded.cast(df.schema[first].dataType)).drop("_n")
 
 
+def _partition_key(df: DataFrame, keys: list[str], is_union: bool) -> list[Column]:
+    """Window partitioning for a key, safe over a union of two inputs.
+
+    When both inputs of a union are already hash-partitioned on the key, Spark
+    may take the union as partitioned too and skip the exchange; on this Spark
+    version that can split one key over two partitions. Partitioning a union on
+    a struct of the keys forces one exchange that brings every key together.
+    """
+    if is_union:
+        return [F.struct(*[F.col(k) for k in keys])]
+    return [F.col(k) for k in keys]
+
+
 def scd2_merge(
     history: DataFrame | None,
     sources: DataFrame,
@@ -116,14 +129,15 @@ def scd2_merge(
         union = current.unionByName(src)
         expired = history.where(~F.col("is_current")).select(*value_cols, "is_current", "load_date")
 
-    ordered = Window.partitionBy(*keys).orderBy("_origin", "load_date")
+    part = _partition_key(union, keys, history is not None)
+    ordered = Window.partitionBy(*part).orderBy("_origin", "load_date")
     marked = union.withColumn("_cmp", comparable(union, tracked, strict)).withColumn(
         "_prev", F.lag("_cmp").over(ordered)
     )
     versions = marked.where(
         (F.col("_origin") == 0) | F.col("_prev").isNull() | row_changed(F.col("_prev"), F.col("_cmp"))
     )
-    latest = Window.partitionBy(*keys).orderBy(F.col("_origin").desc(), F.col("load_date").desc())
+    latest = Window.partitionBy(*part).orderBy(F.col("_origin").desc(), F.col("load_date").desc())
     flagged = versions.withColumn("is_current", F.row_number().over(latest) == 1).select(
         *value_cols, "is_current", "load_date"
     )
@@ -153,7 +167,7 @@ def capture_changes(
         newest = latest_per_key(log, keys, [F.col("load_date").desc()])
         union = newest.select(*cols, "load_date").withColumn("_origin", F.lit(0)).withColumn("_fp", fingerprint)
         union = union.unionByName(src)
-    w = Window.partitionBy(*keys).orderBy("_origin", "load_date")
+    w = Window.partitionBy(*_partition_key(union, keys, log is not None)).orderBy("_origin", "load_date")
     prev = F.lag("_fp").over(w)
     marked = union.withColumn("_prev", prev)
     return marked.where(

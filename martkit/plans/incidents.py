@@ -7,6 +7,8 @@ repeats count once). Every history job starts from the day sources.
 Plan shape at scale: the extract is hash-partitioned once on ``incident_number``;
 de-duplication within a day and the ranking of a number's days then run in the
 same partitions, so building the whole history from all days costs one shuffle.
+No job repartitions by hand: every exchange is planned by Spark from the window
+and join keys, which keeps adaptive partition coalescing consistent.
 Reports per company aggregate partially on the map side, so a company that raises
 a large share of the incidents is pre-counted in every task.
 """
@@ -57,20 +59,29 @@ def extract_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_day_rows(extract: DataFrame) -> DataFrame:
-    """Rows with a number, ranked within (number, day): rank 1 is the day-source row.
-
-    The frame is partitioned on the number alone, so later windows over a number's
-    days reuse the same partitions.
-    """
-    keyed = extract.where(F.col(KEY).isNotNull()).repartition(KEY)
+    """Rows with a number, ranked within (number, day): rank 1 is the day-source row."""
+    keyed = extract.where(F.col(KEY).isNotNull())
     order = [F.col("updated_on").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in TRACKED]
     w = Window.partitionBy(KEY, "extract_date").orderBy(*order)
     return keyed.withColumn("_rank", F.row_number().over(w))
 
 
 def day_sources(extract: DataFrame) -> DataFrame:
-    """One row per number and day: the newest row of that day."""
-    return ranked_day_rows(extract).where(F.col("_rank") == 1).drop("_rank")
+    """One row per number and day: the newest row of that day.
+
+    The window is partitioned on the number alone (ordered by day, then newest
+    first) and keeps the first row of each day, so the windows that later rank a
+    number's days run in the same partitions: one shuffle for all history work.
+    """
+    keyed = extract.where(F.col(KEY).isNotNull())
+    order = [F.col("extract_date"), F.col("updated_on").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in TRACKED
+    ]
+    w = Window.partitionBy(KEY).orderBy(*order)
+    previous_day = F.lag("extract_date").over(w)
+    return keyed.where(F.col("extract_date").isNotNull()).withColumn("_prev_row_day", previous_day).where(
+        F.col("_prev_row_day").isNull() | (F.col("_prev_row_day") != F.col("extract_date"))
+    ).drop("_prev_row_day")
 
 
 def quarantined_rows(extract: DataFrame) -> DataFrame:

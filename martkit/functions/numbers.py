@@ -9,12 +9,17 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
 
+# Plain decimal numbers with an optional exponent: "12", "-3.5", ".5", "1e2".
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _parsed(cell: Column) -> tuple[Column, Column]:
+    """The trimmed cell as an exact decimal, and whether it is written as a number
+    at all (a number too large for the decimal still counts)."""
     text = F.trim(cell)
-    exact = text.try_cast("decimal(38,10)")
-    approx = text.try_cast("double")
-    finite = approx.isNotNull() & ~F.isnan(approx) & (F.abs(approx) < F.lit(float("inf")))
-    return exact, finite
+    numeric = F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
+    exact = F.when(numeric, text.try_cast("decimal(38,18)"))
+    return exact, numeric
 
 
 def cell_int(cell: Column) -> Column:
@@ -25,12 +30,12 @@ def cell_int(cell: Column) -> Column:
     ``n/a``) give NULL and ``null``; a fraction or a value outside the int range
     gives NULL and ``reject``.
     """
-    exact, finite = _parsed(cell)
+    exact, numeric = _parsed(cell)
     integral = exact.isNotNull() & (exact == F.floor(exact))
     in_range = exact.isNotNull() & (exact >= F.lit(INT_MIN)) & (exact <= F.lit(INT_MAX))
     outcome = (
         F.when(integral & in_range, F.lit("ok"))
-        .when(exact.isNotNull() | finite, F.lit("reject"))
+        .when(numeric, F.lit("reject"))
         .otherwise(F.lit("null"))
     )
     value = F.when(outcome == "ok", exact.cast("int"))

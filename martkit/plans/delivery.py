@@ -540,3 +540,159 @@ def order_currency_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("rate").isNull(), 1)).alias("unrated_lines"),
         F.array_sort(F.collect_set("currency_code")).alias("codes"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw input tables
+# ---------------------------------------------------------------------------
+
+_PARSED_LINES_SQL = """
+    SELECT order_id, Project_ID AS pid,
+           TRY_CAST(trim(CASE WHEN strpos(v, '*') > 0 THEN substr(v, 1, strpos(v, '*') - 1) ELSE v END)
+                    AS DECIMAL(18,2)) AS amount,
+           CASE WHEN strpos(v, '*') > 0 THEN substr(v, strpos(v, '*') + 1) END AS code
+    FROM (SELECT DISTINCT order_id, Project_ID, Project_Order_Net_Value AS v FROM project_order)
+"""
+
+_RATED_LINES_SQL = f"""
+    SELECT l.*, r.ISOCode AS matched,
+           CASE WHEN l.code IS NULL OR l.code = 'EUR' THEN CAST(1 AS DECIMAL(18,6)) ELSE r.EUR END AS rate,
+           COALESCE(r.QuotationPer, 1) AS unit
+    FROM ({_PARSED_LINES_SQL}) l LEFT JOIN exchange_rate r ON r.ISOCode = l.code
+"""
+
+# Whole euros of amount * rate / unit, rounded half away from zero, in exact integer arithmetic.
+_WHOLE_SQL = """
+    CASE WHEN {amount} IS NULL OR {rate} IS NULL OR {unit} IS NULL THEN NULL ELSE
+      TRY_CAST(sign(CAST({amount} * 100 AS HUGEINT) * CAST({rate} * 1000000 AS HUGEINT))
+           * ((abs(CAST({amount} * 100 AS HUGEINT) * CAST({rate} * 1000000 AS HUGEINT)) * 2
+               + CAST({unit} AS HUGEINT) * 100000000)
+              // (CAST({unit} AS HUGEINT) * 200000000)) AS DECIMAL(10,0)) END
+"""
+
+ORDER_AMOUNT_PARSE_SQL = """
+SELECT order_id, Project_ID,
+       TRY_CAST(trim(CASE WHEN strpos(Project_Order_Net_Value, '*') > 0
+                          THEN substr(Project_Order_Net_Value, 1, strpos(Project_Order_Net_Value, '*') - 1)
+                          ELSE Project_Order_Net_Value END) AS DECIMAL(18,2)) AS amount,
+       CASE WHEN strpos(Project_Order_Net_Value, '*') > 0
+            THEN substr(Project_Order_Net_Value, strpos(Project_Order_Net_Value, '*') + 1) END AS currency_code
+FROM project_order
+"""
+
+ORDER_VALUE_SQL = f"""
+WITH agg AS (
+    SELECT pid, SUM(amount) AS s, MAX(rate) AS rate, MAX(unit) AS unit, MAX(matched) AS code
+    FROM ({_RATED_LINES_SQL}) GROUP BY pid
+), v AS (
+    SELECT p.project_id, CAST(a.s AS DECIMAL(28,2)) AS curr_net_value, a.code AS currency_code,
+           CAST(CASE WHEN a.pid IS NULL THEN 1 ELSE a.rate END AS DECIMAL(18,6)) AS rate,
+           CAST(CASE WHEN a.pid IS NULL THEN 1 ELSE a.unit END AS INTEGER) AS unit
+    FROM project p LEFT JOIN agg a ON a.pid = p.project_id
+)
+SELECT project_id, curr_net_value, currency_code, rate, unit,
+       {_WHOLE_SQL.format(amount="curr_net_value", rate="rate", unit="unit")} AS net_value
+FROM v
+"""
+
+ORDER_VALUE_PER_LINE_SQL = f"""
+WITH lines AS (
+    SELECT pid, rate, unit, CAST(amount * 100 AS HUGEINT) * CAST(rate * 1000000 AS HUGEINT) AS num
+    FROM ({_RATED_LINES_SQL}) WHERE amount IS NOT NULL
+), agg AS (
+    SELECT pid, COUNT(*) AS line_count, MAX(CASE WHEN rate IS NULL THEN 1 ELSE 0 END) AS unrated,
+           -- every unit divides the common denominator 10^8 * lcm of units; units are 1 or powers of ten
+           SUM(num * (1000000 // unit)) AS scaled
+    FROM lines GROUP BY pid
+)
+SELECT p.project_id, CAST(COALESCE(a.line_count, 0) AS BIGINT) AS line_count,
+       CASE WHEN a.unrated = 0 THEN
+         TRY_CAST(sign(a.scaled) * ((abs(a.scaled) * 2 + CAST(100000000000000 AS HUGEINT))
+                                   // CAST(200000000000000 AS HUGEINT)) AS DECIMAL(10,0)) END AS net_value
+FROM project p LEFT JOIN agg a ON a.pid = p.project_id
+"""
+
+SCOPE_FILTER_SQL = """
+SELECT p.project_id, pr.Practice_Name AS practice_name, r.Region_ID_Chain AS region_chain,
+       o.StageName AS stage_name, p.solid_complexity_level AS complexity
+FROM project p
+JOIN opportunity o ON p.opportunity_id = o.OpportunityID
+JOIN region_hierarchy r ON p.region_id = r.region_id
+JOIN practice pr ON p.practice_id = pr.practice_id
+WHERE pr.Practice_Name IN ('RI', 'HCIS')
+  AND suffix(r.Region_ID_Chain, 'RGN00000EUROPE01,RGN0000000ROOT01')
+  AND o.StageName = 'Order Booked'
+  AND p.solid_complexity_level IN ('Advanced', 'Integrated')
+"""
+
+REGION_SUBTREE_SQL = """
+SELECT region_id, region_name FROM region_hierarchy
+WHERE suffix(Region_ID_Chain, 'RGN00000EUROPE01,RGN0000000ROOT01')
+"""
+
+MILESTONE_BOARD_SQL = """
+WITH m AS (
+    SELECT project_id, 'HTD' AS milestone, CAST(planned_htd_date AS DATE) AS planned_date, CAST(actual_htd_date AS DATE) AS actual_date FROM project
+    UNION ALL SELECT project_id, 'UAT', CAST(planned_uat_date AS DATE), CAST(actual_uat_date AS DATE) FROM project
+    UNION ALL SELECT project_id, 'GLD', CAST(planned_gld_date AS DATE), CAST(actual_gld_date AS DATE) FROM project
+    UNION ALL SELECT project_id, 'TTS', CAST(planned_tts_date AS DATE), CAST(actual_tts_date AS DATE) FROM project
+)
+SELECT project_id, milestone, planned_date, actual_date,
+       CASE WHEN actual_date IS NULL THEN 'Not Started'
+            WHEN actual_date <= planned_date THEN 'On Time'
+            WHEN planned_date IS NULL THEN 'Not Planned'
+            ELSE 'Delayed' END AS status
+FROM m
+"""
+
+LEAD_TIMES_SQL = """
+SELECT p.project_id,
+       CAST(CAST(p.actual_htd_date AS DATE) - CAST(o.Expected_Order_Date AS DATE) AS INTEGER) AS htd_lead_time,
+       CAST(CAST(p.actual_tts_date AS DATE) - CAST(p.actual_gld_date AS DATE) AS INTEGER) AS tts_lead_time,
+       CAST(CAST(p.planned_gld_date AS DATE) - CAST(p.planned_uat_date AS DATE) AS INTEGER) AS uat_risk
+FROM project p LEFT JOIN opportunity o ON p.opportunity_id = o.OpportunityID
+"""
+
+HYPERCARE_SQL = """
+SELECT project_id,
+       CASE WHEN CAST(actual_gld_date AS DATE) < DATE '2026-12-01'
+             AND (actual_tts_date IS NULL OR CAST(actual_tts_date AS DATE) > DATE '2026-12-01')
+            THEN 'Yes' ELSE 'No' END AS is_in_hypercare
+FROM project
+"""
+
+COUNTRY_REGION_SQL = """
+SELECT project_id, country_name,
+       CASE WHEN country_name IN ('Germany', 'Austria', 'Switzerland', 'Netherlands', 'Belgium') THEN 'Central Europe'
+            WHEN country_name IN ('Jersey', 'United Kingdom', 'Ireland', 'Gibraltar', 'Finland', 'Sweden', 'Norway',
+                                  'Iceland', 'Denmark') THEN 'North Europe'
+            WHEN country_name IN ('Portugal', 'Andorra', 'Spain', 'France', 'Réunion', 'Holy See (Vatican City State)',
+                                  'Italy', 'Cyprus', 'Israel', 'Greece') THEN 'South Europe' END AS project_region
+FROM project
+"""
+
+STATUS_LABELS_SQL = """
+SELECT project_id, concat_ws(', ', project_number, project_name) AS project_label,
+       COALESCE(project_status, 'Missing') AS project_status,
+       COALESCE(project_milestone, 'Missing') AS project_milestone,
+       CASE WHEN sow_final_available IS NULL THEN 'Missing'
+            WHEN sow_final_available = 'Available, and approved by Customer' THEN 'On Target'
+            ELSE 'Off Target' END AS sow_status
+FROM project
+"""
+
+RATE_LOOKUP_CHECK_SQL = f"""
+WITH used AS (SELECT code, COUNT(*) AS n FROM ({_PARSED_LINES_SQL}) WHERE code IS NOT NULL GROUP BY code),
+held AS (SELECT ISOCode AS code, COUNT(*) AS n FROM exchange_rate GROUP BY ISOCode)
+SELECT COALESCE(u.code, h.code) AS currency_code, CAST(COALESCE(u.n, 0) AS BIGINT) AS order_lines,
+       CAST(COALESCE(h.n, 0) AS BIGINT) AS rate_rows
+FROM used u FULL OUTER JOIN held h ON u.code = h.code
+"""
+
+ORDER_CURRENCY_ISSUES_SQL = f"""
+SELECT pid AS Project_ID, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS unparsed_amounts,
+       CAST(COUNT(*) FILTER (WHERE rate IS NULL) AS BIGINT) AS unrated_lines,
+       COALESCE(list_sort(list_distinct(list(code) FILTER (WHERE code IS NOT NULL))), CAST([] AS VARCHAR[])) AS codes
+FROM ({_RATED_LINES_SQL}) WHERE pid IS NOT NULL GROUP BY pid
+"""

@@ -364,3 +364,113 @@ def incident_company_distinct_approx(spark: SparkSession, data_dir: str) -> Data
     return extract.groupBy("extract_date").agg(
         F.approx_count_distinct("company", 0.01).cast("double").alias("companies")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw input tables
+# ---------------------------------------------------------------------------
+
+_DAY_SOURCES_SQL = """
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY incident_number, extract_date
+            ORDER BY updated_on DESC NULLS LAST, close_notes NULLS FIRST, priority NULLS FIRST,
+                     contact_type NULLS FIRST, company NULLS FIRST, opened_on_timestamp NULLS FIRST,
+                     resolved_on_timestamp NULLS FIRST, is_active NULLS FIRST) AS rn
+        FROM incident_extract WHERE incident_number IS NOT NULL)
+    WHERE rn = 1
+"""
+
+_COMPARABLE_SQL = """
+    (COALESCE(close_notes, ''), COALESCE(priority, ''), COALESCE(contact_type, ''), COALESCE(company, ''),
+     COALESCE(opened_on_timestamp, TIMESTAMP '1900-01-01 00:00:00'),
+     COALESCE(resolved_on_timestamp, TIMESTAMP '1900-01-01 00:00:00'), COALESCE(is_active, false))
+"""
+
+INCIDENT_HISTORY_SQL = f"""
+WITH src AS (SELECT *, {_COMPARABLE_SQL} AS cmp FROM ({_DAY_SOURCES_SQL})),
+marked AS (
+    SELECT *, lag(cmp) OVER (PARTITION BY incident_number ORDER BY extract_date) AS prev FROM src
+), versions AS (
+    SELECT * FROM marked WHERE prev IS NULL OR prev <> cmp
+)
+SELECT incident_number, close_notes, priority, contact_type, company, opened_on_timestamp,
+       resolved_on_timestamp, is_active,
+       row_number() OVER (PARTITION BY incident_number ORDER BY extract_date DESC) = 1 AS is_current,
+       extract_date AS load_date
+FROM versions
+"""
+
+INCIDENT_CURRENT_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (is_current) FROM ({INCIDENT_HISTORY_SQL}) WHERE is_current
+"""
+
+INCIDENT_VERSION_COUNTS_SQL = f"""
+SELECT incident_number, CAST(COUNT(*) AS BIGINT) AS versions, MIN(load_date) AS first_load, MAX(load_date) AS last_load
+FROM ({INCIDENT_HISTORY_SQL}) GROUP BY incident_number
+"""
+
+INCIDENT_REOPEN_EVENTS_SQL = f"""
+SELECT incident_number, load_date AS reopened_on, prev_resolved AS previous_resolved FROM (
+    SELECT *, lag(resolved_on_timestamp) OVER w AS prev_resolved, lag(load_date) OVER w AS prev_load
+    FROM ({INCIDENT_HISTORY_SQL}) WINDOW w AS (PARTITION BY incident_number ORDER BY load_date))
+WHERE prev_load IS NOT NULL AND prev_resolved IS NOT NULL AND resolved_on_timestamp IS NULL
+"""
+
+INCIDENT_LATEST_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT incident_number, close_notes, priority, contact_type, company, opened_on_timestamp,
+           resolved_on_timestamp, is_active, extract_date, updated_on,
+           row_number() OVER (PARTITION BY incident_number
+                              ORDER BY extract_date DESC, updated_on DESC NULLS LAST, close_notes NULLS FIRST,
+                                       priority NULLS FIRST, contact_type NULLS FIRST, company NULLS FIRST,
+                                       opened_on_timestamp NULLS FIRST, resolved_on_timestamp NULLS FIRST,
+                                       is_active NULLS FIRST) AS rn
+    FROM incident_extract WHERE incident_number IS NOT NULL)
+WHERE rn = 1
+"""
+
+INCIDENT_FIRST_SEEN_SQL = """
+SELECT incident_number, MIN(extract_date) AS first_seen,
+       MIN(extract_date) > (SELECT MIN(extract_date) FROM incident_extract) AS new_on_day
+FROM incident_extract WHERE incident_number IS NOT NULL GROUP BY incident_number
+"""
+
+_LATEST_SOURCE_SQL = f"""
+    SELECT * FROM ({_DAY_SOURCES_SQL}) WHERE extract_date = (SELECT MAX(extract_date) FROM incident_extract)
+"""
+
+INCIDENT_TOP_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY incidents DESC, company) AS INTEGER) AS rank, company, incidents FROM (
+    SELECT company, CAST(COUNT(*) AS BIGINT) AS incidents FROM ({_LATEST_SOURCE_SQL})
+    WHERE company IS NOT NULL GROUP BY company ORDER BY incidents DESC, company LIMIT 10)
+"""
+
+INCIDENT_RESOLUTION_BY_COMPANY_SQL = f"""
+SELECT company, CAST(COUNT(*) AS BIGINT) AS resolved,
+       AVG(epoch_us(resolved_on_timestamp) - epoch_us(opened_on_timestamp)) / 3600000000.0 AS mean_hours
+FROM ({_LATEST_SOURCE_SQL})
+WHERE opened_on_timestamp IS NOT NULL AND resolved_on_timestamp IS NOT NULL
+  AND resolved_on_timestamp >= opened_on_timestamp
+GROUP BY company
+"""
+
+_TS_TEXT_SQL = """
+    CASE WHEN {c} IS NULL THEN NULL ELSE strftime({c}, '%Y-%m-%d %H:%M:%S')
+      || CASE WHEN epoch_us({c}) % 1000000 = 0 THEN ''
+              ELSE '.' || rtrim(lpad(CAST(((epoch_us({c}) % 1000000) + 1000000) % 1000000 AS VARCHAR), 6, '0'), '0') END
+    END
+"""
+
+INCIDENT_ROW_HASH_SQL = f"""
+SELECT incident_number, extract_date,
+       md5(concat_ws('||', close_notes, priority, contact_type, {_TS_TEXT_SQL.format(c="opened_on_timestamp")},
+                     {_TS_TEXT_SQL.format(c="resolved_on_timestamp")}, company)) AS row_hash
+FROM incident_extract
+"""
+
+INCIDENT_SNAPSHOT_SQL = """
+SELECT incident_number, close_notes, priority, contact_type, company, opened_on_timestamp,
+       resolved_on_timestamp, is_active, current_date AS load_date
+FROM incident_extract WHERE extract_date = (SELECT MAX(extract_date) FROM incident_extract)
+"""

@@ -149,3 +149,25 @@ def hypercare_incident_counts(
     return matched.groupBy("project_id").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in HIGH_PRIORITIES]
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw input tables
+# ---------------------------------------------------------------------------
+
+PROBLEM_SNAPSHOT_SQL = """
+SELECT problem_number, company_id, priority, opened_on_timestamp, resolved_on_timestamp, closed_on_timestamp
+FROM problem
+"""
+
+PROBLEM_BACKLOG_SQL = """
+SELECT priority, CAST(COUNT(*) AS BIGINT) AS open_problems, MIN(opened_on_timestamp) AS oldest_opened
+FROM problem
+WHERE opened_on_timestamp <= TIMESTAMP '2026-12-01 08:00:00'
+  AND (resolved_on_timestamp IS NULL OR greatest(resolved_on_timestamp, opened_on_timestamp) > TIMESTAMP '2026-12-01 08:00:00')
+GROUP BY priority
+"""
+
+ACCOUNT_LOOKUP_SQL = """
+SELECT DISTINCT system_id, account_name FROM customer_account
+"""

@@ -207,3 +207,34 @@ def unmapped_delivery_projects(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("account_ids", F.array().cast("array<string>")).alias("account_ids"),
         F.coalesce("test_project_ids", F.array().cast("array<int>")).alias("test_project_ids"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw input tables
+# ---------------------------------------------------------------------------
+
+SHEET_WIDTH_SQL = """
+SELECT file_path, sheet_name,
+       CASE WHEN sheet_name = 'Sheet1' THEN 4 ELSE 22 END AS expected,
+       CAST(MAX(CASE WHEN row_no = 0 THEN len(cells) END) AS INTEGER) AS actual,
+       COALESCE(MAX(CASE WHEN row_no = 0 THEN len(cells) END) = CASE WHEN sheet_name = 'Sheet1' THEN 4 ELSE 22 END,
+                false) AS accepted
+FROM workbook_row WHERE sheet_name IN ('Sheet1', 'Thresholds')
+GROUP BY file_path, sheet_name
+"""
+
+WORKBOOK_SHEET_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT file_path, row_no, cells FROM workbook_row WHERE sheet_name = 'Sheet1')
+SELECT d.file_path, d.row_no, h.cells AS header, d.cells
+FROM r d LEFT JOIN (SELECT file_path, cells FROM r WHERE row_no = 0) h ON h.file_path = d.file_path
+WHERE d.row_no >= 1
+"""
+
+CRAWL_WORK_LIST_SQL = """
+WITH r AS (SELECT DISTINCT file_path, row_no, cells FROM workbook_row WHERE sheet_name = 'Sheet1'),
+h AS (SELECT file_path, COALESCE(list_position(list_transform(cells, lambda x: trim(x)), 'Test Project ID'), 0) AS pos
+      FROM r WHERE row_no = 0),
+c AS (SELECT trim(d.cells[h.pos]) AS t FROM r d JOIN h ON d.file_path = h.file_path WHERE d.row_no >= 1 AND h.pos > 0)
+SELECT DISTINCT CAST(trunc(TRY_CAST(t AS DOUBLE)) AS BIGINT) AS project_id FROM c
+WHERE regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+"""

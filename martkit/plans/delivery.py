@@ -105,24 +105,19 @@ def rated_lines(lines: DataFrame, exchange_rate: DataFrame) -> DataFrame:
     )
 
 
-def order_values(projects: DataFrame, project_order: DataFrame, exchange_rate: DataFrame) -> DataFrame:
-    """One row per project: summed amount and its conversion by the max-rate rule.
-
-    Amounts of all lines are summed across currencies and converted once, with the
-    greatest rate and the greatest unit found among the lines (taken independently,
-    NULL ignored). Projects without lines get rate 1, unit 1 and a NULL value.
-    """
-    per_project = (
-        rated_lines(order_lines(project_order), exchange_rate)
-        .groupBy("line_project_id")
-        .agg(
-            F.sum("amount").alias("curr_net_value"),
-            F.max("rate").alias("line_rate"),
-            F.max("unit").alias("line_unit"),
-            F.max("matched_code").alias("currency_code"),
-            F.lit(True).alias("has_lines"),
-        )
+def line_aggregates(rated: DataFrame) -> DataFrame:
+    """Per project: summed amount and the independent maxima of rate, unit and code."""
+    return rated.groupBy("line_project_id").agg(
+        F.sum("amount").alias("curr_net_value"),
+        F.max("rate").alias("line_rate"),
+        F.max("unit").alias("line_unit"),
+        F.max("matched_code").alias("currency_code"),
+        F.lit(True).alias("has_lines"),
     )
+
+
+def finish_order_values(projects: DataFrame, per_project: DataFrame) -> DataFrame:
+    """Join per-project line aggregates to every project and convert the total."""
     joined = projects.select("project_id").join(
         per_project, F.col("project_id") == F.col("line_project_id"), "left"
     )
@@ -137,6 +132,17 @@ def order_values(projects: DataFrame, project_order: DataFrame, exchange_rate: D
     ).withColumn("net_value", money.convert_to_whole(F.col("curr_net_value"), F.col("unit"), F.col("rate")))
 
 
+def order_values(projects: DataFrame, project_order: DataFrame, exchange_rate: DataFrame) -> DataFrame:
+    """One row per project: summed amount and its conversion by the max-rate rule.
+
+    Amounts of all lines are summed across currencies and converted once, with the
+    greatest rate and the greatest unit found among the lines (taken independently,
+    NULL ignored). Projects without lines get rate 1, unit 1 and a NULL value.
+    """
+    per_project = line_aggregates(rated_lines(order_lines(project_order), exchange_rate))
+    return finish_order_values(projects, per_project)
+
+
 def order_values_per_line(
     projects: DataFrame, project_order: DataFrame, exchange_rate: DataFrame
 ) -> DataFrame:

@@ -1,0 +1,83 @@
+"""Tables that streaming jobs update once per micro-batch.
+
+A micro-batch may be replayed after a failure, so every write is keyed by the batch
+id and replaces what an earlier attempt of the same batch wrote. A folder counts only
+once a row naming it has been appended to the table's commit log (``<root>/_commits``),
+so a crash mid-write never exposes a partial folder:
+
+* :class:`StagedRows` keeps the raw rows of every batch, one folder per batch id;
+* :class:`VersionedTable` publishes a whole new version per batch; readers take the
+  newest committed version, and the previous one stays readable until then.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "name string, tag string"
+
+
+class _CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/_commits"
+
+    def add(self, name: str, tag: str = "") -> None:
+        self.spark.createDataFrame([(name, tag)], COMMIT_SCHEMA).write.mode("append").parquet(self.path)
+
+    def entries(self) -> list[tuple[str, str]]:
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path).distinct().collect()
+        except AnalysisException:
+            return []
+        return sorted((r.name, r.tag) for r in rows)
+
+
+class StagedRows:
+    """Raw rows of every micro-batch, stored as ``<root>/batch=<id>``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.commits = _CommitLog(spark, self.root)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        self.commits.add(name)
+
+    def read(self) -> DataFrame:
+        names = sorted({name for name, _ in self.commits.entries()})
+        if not names:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{n}" for n in names])
+
+
+class VersionedTable:
+    """A table replaced whole per batch; :meth:`read` returns the newest committed version.
+
+    Version names must sort in publishing order; ``tag`` carries what the version
+    covers (for example the last day applied).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.commits = _CommitLog(spark, self.root)
+
+    def latest(self) -> tuple[str, str] | None:
+        entries = self.commits.entries()
+        return entries[-1] if entries else None
+
+    def read(self) -> DataFrame | None:
+        latest = self.latest()
+        return None if latest is None else self.spark.read.parquet(f"{self.root}/{latest[0]}")
+
+    def write(self, df: DataFrame, version: str, tag: str = "") -> DataFrame:
+        path = f"{self.root}/{version}"
+        df.write.mode("overwrite").parquet(path)
+        self.commits.add(version, tag)
+        return self.spark.read.parquet(path)
+
+
+def max_value(df: DataFrame, col: str):
+    return df.agg(F.max(col)).first()[0]

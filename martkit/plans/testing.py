@@ -180,26 +180,30 @@ class Crawl:
     @property
     def fact(self) -> DataFrame:
         """One row per kept content item of each run, joined on project and run id."""
-        runs = self.runs.where(F.col("id").isNotNull()).select(
-            F.col("project_id").alias("r_project_id"), F.col("id").alias("r_id"), F.col("custom_id").alias("r_custom_id")
-        )
-        contents = self.contents
-        joined = contents.join(
-            runs,
-            (contents["project_id"] == runs["r_project_id"]) & (contents["testrun_id"] == runs["r_id"]),
-            "inner",
-        )
-        return joined.select(
-            F.col("project_id").cast("bigint").alias("project_id"),
-            F.col("r_custom_id").alias("custom_id"),
-            F.col("r_id").alias("test_run_id"),
-            F.col("test_suite_name"),
-            F.col("type"),
-            F.col("id").alias("test_run_content_id"),
-            F.col("test_suite_id"),
-            F.col("name").alias("test_run_name"),
-            F.col("result_text").alias("execution_result"),
-        )
+        return fact_from(self.runs, self.contents)
+
+
+def fact_from(runs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join runs to their content items on project and run id (NULL ids never match)."""
+    runs = runs.where(F.col("id").isNotNull()).select(
+        F.col("project_id").alias("r_project_id"), F.col("id").alias("r_id"), F.col("custom_id").alias("r_custom_id")
+    )
+    joined = contents.join(
+        runs,
+        (contents["project_id"] == runs["r_project_id"]) & (contents["testrun_id"] == runs["r_id"]),
+        "inner",
+    )
+    return joined.select(
+        F.col("project_id").cast("bigint").alias("project_id"),
+        F.col("r_custom_id").alias("custom_id"),
+        F.col("r_id").alias("test_run_id"),
+        F.col("test_suite_name"),
+        F.col("type"),
+        F.col("id").alias("test_run_content_id"),
+        F.col("test_suite_id"),
+        F.col("name").alias("test_run_name"),
+        F.col("result_text").alias("execution_result"),
+    )
 
 
 def crawl_from(spark: SparkSession, data_dir: str) -> Crawl:

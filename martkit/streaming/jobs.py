@@ -51,9 +51,11 @@ def _folders(spark: SparkSession, job: str, state_dir: str | None) -> str:
 # Newest row per incident, late rows included
 # ---------------------------------------------------------------------------
 
-LATEST_ORDER = [F.col("extract_date").desc(), F.col("updated_on").desc_nulls_last()] + [
-    F.col(c).asc_nulls_first() for c in incidents.TRACKED
-]
+def latest_order() -> list:
+    """Newest first: greatest extract day, then greatest update time."""
+    return [F.col("extract_date").desc(), F.col("updated_on").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in incidents.TRACKED
+    ]
 
 
 def stream_incident_latest(
@@ -75,7 +77,7 @@ def stream_incident_latest(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*incidents.ALL_COLUMNS)
         current = table.read()
-        merged = changed if current is None else latest_per_key(current.unionByName(changed), [incidents.KEY], LATEST_ORDER)
+        merged = changed if current is None else latest_per_key(current.unionByName(changed), [incidents.KEY], latest_order())
         table.write(merged, f"v{batch_id:012d}")
 
     _run(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint")
@@ -94,14 +96,19 @@ def incident_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_incident_history(
-    spark: SparkSession, source: tuple[str, str], state_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source: tuple[str, str],
+    state_dir: str | None = None,
+    max_files: int | None = None,
+    ends: bool = True,
 ) -> DataFrame:
     """Maintain the type-2 incident history from extract rows arriving in day order.
 
     Rows are staged per micro-batch. A day is complete once a later day's rows have
-    arrived (or the stream has ended); complete days not yet applied are applied in
-    one pass, and the history version records the last day it covers, so each day
-    is applied exactly once, also after a restart.
+    arrived, or when the stream ends (``ends``; pass False when the run only stops
+    and more rows of the last day may follow). Complete days not yet applied are
+    applied in one pass, and the history version records the last day it covers, so
+    each day is applied exactly once, also after a restart.
     """
     root = _folders(spark, "incident-history-stream", state_dir)
     stream = _stream(spark, source, max_files)
@@ -131,7 +138,8 @@ def stream_incident_history(
         apply_complete(final=False)
 
     _run(stream.writeStream.foreachBatch(on_batch), f"{root}/_checkpoint")
-    apply_complete(final=True)
+    if ends:
+        apply_complete(final=True)
     return history.read()
 
 

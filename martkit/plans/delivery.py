@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import milestones as ms
 from martkit.functions import money
+from martkit.operators.hierarchy import resolve_roots, subtree_totals
 from martkit.operators.lookups import checked_lookup
 from martkit.session import new_run_dir
 from martkit.sources.tables import input_table, publish_with_log, scan_table
@@ -548,6 +549,27 @@ def order_currency_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parent_rollup(project: DataFrame, project_order: DataFrame, exchange_rate: DataFrame) -> DataFrame:
+    """Top ancestor, depth and rolled-up order value of every project."""
+    resolved = resolve_roots(project, "project_id", "parent_project_id")
+    values = order_values(project, project_order, exchange_rate).select(
+        F.col("project_id").alias("id"), F.col("net_value").alias("value")
+    )
+    totals = subtree_totals(resolved, values)
+    return resolved.join(totals, "id", "left").select(
+        F.col("id").alias("project_id"),
+        F.col("root").alias("root_project_id"),
+        "depth",
+        F.col("total").cast("decimal(38,0)").alias("subtree_net_value"),
+    )
+
+
+def project_parent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's top ancestor and the converted order value of its whole subtree."""
+    project, orders, rates = _inputs(spark, data_dir, "project", "project_order", "exchange_rate")
+    return parent_rollup(project, orders, rates)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw input tables
 # ---------------------------------------------------------------------------

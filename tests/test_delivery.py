@@ -172,3 +172,61 @@ def test_log_has_one_copy_per_run(spark, small_dir):
     per_run = {r[0]: r[1] for r in log.groupBy("load_timestamp").count().collect()}
     assert set(per_run) == set(delivery.LOG_RUNS)
     assert set(per_run.values()) == {current}
+
+
+def brute_rollup(parents: dict, values: dict):
+    out = {}
+    paths = {}
+    for p in parents:
+        path, cur = [p], p
+        cyclic = False
+        while True:
+            nxt = parents.get(cur)
+            if nxt is None or nxt not in parents:
+                break
+            if nxt in path:
+                cyclic = True
+                break
+            path.append(nxt)
+            cur = nxt
+        if cyclic:
+            seen, cur = [p], p
+            while parents.get(cur) in parents and parents[cur] not in seen:
+                cur = parents[cur]
+                seen.append(cur)
+            paths[p] = seen
+            out[p] = [None, None]
+        else:
+            paths[p] = path
+            out[p] = [path[-1], len(path) - 1]
+    for p in parents:
+        total = None
+        for d in parents:
+            if p in paths[d] and values.get(d) is not None:
+                total = (total or 0) + values[d]
+        out[p].append(total)
+    return out
+
+
+def test_parent_rollup_with_cycles(spark):
+    from martkit.operators.hierarchy import resolve_roots, subtree_totals
+
+    parents = {"a": None, "b": "a", "c": "b", "d": "b", "e": "zz", "s": "s", "x": "y", "y": "z", "z": "y", "w": "x"}
+    values = {"a": 1, "b": 2, "c": 4, "d": None, "e": 16, "s": 32, "x": 64, "y": 128, "z": 256, "w": 512}
+    nodes = spark.createDataFrame(list(parents.items()), "id string, parent string")
+    vals = spark.createDataFrame([(k, Decimal(v) if v is not None else None) for k, v in values.items()], "id string, value decimal(10,0)")
+    resolved = resolve_roots(nodes)
+    totals = {r.id: r.total for r in subtree_totals(resolved, vals).collect()}
+    got = {r.id: [r.root, r.depth, totals.get(r.id)] for r in resolved.collect()}
+    want = brute_rollup(parents, values)
+    assert {k: [v[0], v[1], None if v[2] is None else int(v[2])] for k, v in got.items()} == want
+
+
+def test_parent_rollup_on_projects(spark, data_root):
+    rows = delivery.project_parent_rollup(spark, f"{data_root}/sf0.1").collect()
+    projects = spark.read.parquet(f"{data_root}/sf0.1/project.parquet").select("project_id", "parent_project_id").collect()
+    parents = {r.project_id: r.parent_project_id for r in projects}
+    values = {r.project_id: (int(r.net_value) if r.net_value is not None else None) for r in delivery.project_order_value(spark, f"{data_root}/sf0.1").collect()}
+    want = brute_rollup(parents, values)
+    got = {r.project_id: [r.root_project_id, r.depth, None if r.subtree_net_value is None else int(r.subtree_net_value)] for r in rows}
+    assert got == want

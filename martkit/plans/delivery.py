@@ -117,20 +117,26 @@ def line_aggregates(rated: DataFrame) -> DataFrame:
     )
 
 
+def value_columns() -> dict[str, Column]:
+    """Order-value columns of a project joined (left) to its line aggregates."""
+    rate = F.when(F.col("has_lines").isNull(), F.lit(1).cast(money.RATE_TYPE)).otherwise(F.col("line_rate"))
+    unit = F.when(F.col("has_lines").isNull(), F.lit(1)).otherwise(F.col("line_unit"))
+    curr = F.col("curr_net_value").cast("decimal(28,2)")
+    return {
+        "curr_net_value": curr,
+        "currency_code": F.col("currency_code"),
+        "rate": rate.cast(money.RATE_TYPE),
+        "unit": unit.cast("int"),
+        "net_value": money.convert_to_whole(curr, unit, rate),
+    }
+
+
 def finish_order_values(projects: DataFrame, per_project: DataFrame) -> DataFrame:
     """Join per-project line aggregates to every project and convert the total."""
     joined = projects.select("project_id").join(
         per_project, F.col("project_id") == F.col("line_project_id"), "left"
     )
-    rate = F.when(F.col("has_lines").isNull(), F.lit(1).cast(money.RATE_TYPE)).otherwise(F.col("line_rate"))
-    unit = F.when(F.col("has_lines").isNull(), F.lit(1)).otherwise(F.col("line_unit"))
-    return joined.select(
-        "project_id",
-        F.col("curr_net_value").cast("decimal(28,2)").alias("curr_net_value"),
-        "currency_code",
-        rate.cast(money.RATE_TYPE).alias("rate"),
-        unit.cast("int").alias("unit"),
-    ).withColumn("net_value", money.convert_to_whole(F.col("curr_net_value"), F.col("unit"), F.col("rate")))
+    return joined.select("project_id", *[c.alias(n) for n, c in value_columns().items()])
 
 
 def order_values(projects: DataFrame, project_order: DataFrame, exchange_rate: DataFrame) -> DataFrame:
@@ -254,10 +260,13 @@ def delivery_rows(
     negated). Dates are calendar dates of the source timestamps.
     """
     in_scope = scoped_projects(project, opportunity, region_hierarchy, practice, scope)
-    values = order_values(in_scope.select("project_id"), project_order, exchange_rate).withColumnRenamed(
-        "project_id", "value_project_id"
+    per_project = line_aggregates(rated_lines(order_lines(project_order), exchange_rate))
+    joined = in_scope.join(per_project, in_scope["project_id"] == per_project["line_project_id"], "left")
+    value = value_columns()
+    p = joined.select(
+        *[c for c in in_scope.columns if c != "currency_code"],
+        *[value[n].alias(n) for n in ("curr_net_value", "currency_code", "net_value")],
     )
-    p = in_scope.join(values, in_scope["project_id"] == values["value_project_id"], "left")
 
     as_of_ts = _ts(as_of)
     as_of_day = F.to_date(as_of_ts)

@@ -91,18 +91,35 @@ class Crawl:
     """The levels of one crawl over stored responses.
 
     ``pages`` is the stored response table and ``projects`` the work list
-    (``project_id``). Every attribute is a lazy DataFrame.
+    (``project_id``). Levels are lazy DataFrames, built once per crawl object; with
+    ``materialize`` the small levels read more than once (the probes and the run
+    listing) are written to the shared folder when first used. Their pages are a
+    small share of all responses, so by default Spark simply reads them again.
     """
 
     pages: DataFrame
     projects: DataFrame
+    materialize: bool = False
+
+    def __post_init__(self):
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            df = build()
+            if self.materialize:
+                path = f"{new_run_dir(df.sparkSession, 'crawl-level')}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = df.sparkSession.read.parquet(path)
+            self._memo[name] = df
+        return self._memo[name]
 
     def resolved(self, endpoint: str) -> DataFrame:
         return resolve_requests(self.pages.where(F.col("endpoint") == F.lit(endpoint)))
 
     @property
     def probes(self) -> DataFrame:
-        return probe_status(self.projects, self.pages)
+        return self._once("probes", lambda: probe_status(self.projects, self.pages))
 
     @property
     def found(self) -> DataFrame:
@@ -121,8 +138,11 @@ class Crawl:
 
     @property
     def runs(self) -> DataFrame:
-        items, _ = self.run_walk()
-        return flatten(items, RUN_FIELDS, [F.col("project_id")])
+        def build() -> DataFrame:
+            items, _ = self.run_walk()
+            return flatten(items, RUN_FIELDS, [F.col("project_id")])
+
+        return self._once("runs", build)
 
     def content_walk(self) -> tuple[DataFrame, DataFrame]:
         listings = self.runs.where(F.col("id").isNotNull()).select(

@@ -55,6 +55,11 @@ def typed_sheet(
     names = text_columns + int_columns
     rows = sheet_rows(workbook_row, sheet)
     width = len(names)
+    first_int = len(text_columns)
+    # every integer cell is read once, as one array of (value, outcome) structs
+    read = F.transform(
+        F.slice(F.col("cells"), first_int + 1, len(int_columns)), lambda c: cell_int(c)
+    )
     typed = rows.select(
         "file_path",
         "row_no",
@@ -62,12 +67,9 @@ def typed_sheet(
         F.size("header").alias("_width"),
         blank_row(F.col("cells")).alias("_blank"),
         *[F.nullif(_cell(i), F.lit("")).alias(n) for i, n in enumerate(text_columns)],
-        *[cell_int(_cell(len(text_columns) + j)).alias(n) for j, n in enumerate(int_columns)],
+        read.alias("_ints"),
     )
-    rejects = [F.col(f"{n}.outcome") == "reject" for n in int_columns]
-    any_reject = rejects[0]
-    for r in rejects[1:]:
-        any_reject = any_reject | r
+    any_reject = F.exists(F.col("_ints"), lambda x: x["outcome"] == F.lit("reject"))
     verdict = typed.groupBy(F.col("file_path").alias("v_file_path")).agg(
         F.max(F.coalesce(F.col("_width"), F.lit(-1))).alias("v_width"),
         F.max(any_reject.cast("int")).alias("v_reject"),
@@ -80,7 +82,7 @@ def typed_sheet(
         "row_no",
         F.col("v_modified_at").alias("modified_at"),
         *text_columns,
-        *[F.col(f"{n}.value").alias(n) for n in int_columns],
+        *[F.try_element_at(F.col("_ints"), F.lit(j + 1))["value"].alias(n) for j, n in enumerate(int_columns)],
     )
 
 

@@ -243,6 +243,9 @@ DELIVERY_COLUMNS = [
 ]
 
 
+STAMPED_COLUMNS = ("Is_In_Hypercare", "load_timestamp")
+
+
 def delivery_rows(
     project: DataFrame,
     opportunity: DataFrame,
@@ -259,6 +262,34 @@ def delivery_rows(
     ``is_milestone_relevant`` becomes ``Not_Milestone_Relevant`` unchanged (it is not
     negated). Dates are calendar dates of the source timestamps.
     """
+    base = delivery_base(project, opportunity, region_hierarchy, practice, project_order, exchange_rate, scope)
+    return stamp_delivery(base, as_of)
+
+
+def stamp_delivery(base: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Add the columns that depend on the load moment and order all 55 columns."""
+    as_of_ts = _ts(as_of)
+    stamped = base.withColumns(
+        {
+            "Is_In_Hypercare": ms.in_hypercare(
+                F.col("Project_GLD_Actual_Date"), F.col("Project_TTS_Actual_Date"), F.to_date(as_of_ts)
+            ),
+            "load_timestamp": as_of_ts,
+        }
+    )
+    return stamped.select(*DELIVERY_COLUMNS)
+
+
+def delivery_base(
+    project: DataFrame,
+    opportunity: DataFrame,
+    region_hierarchy: DataFrame,
+    practice: DataFrame,
+    project_order: DataFrame,
+    exchange_rate: DataFrame,
+    scope: Scope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """The delivery columns that do not depend on the load moment."""
     in_scope = scoped_projects(project, opportunity, region_hierarchy, practice, scope)
     per_project = line_aggregates(rated_lines(order_lines(project_order), exchange_rate))
     joined = in_scope.join(per_project, in_scope["project_id"] == per_project["line_project_id"], "left")
@@ -268,9 +299,6 @@ def delivery_rows(
         *[value[n].alias(n) for n in ("curr_net_value", "currency_code", "net_value")],
     )
 
-    as_of_ts = _ts(as_of)
-    as_of_day = F.to_date(as_of_ts)
-
     def d(m: str, kind: str) -> Column:
         return ms.as_date(F.col(f"{kind}_{m.lower()}_date"))
 
@@ -296,7 +324,6 @@ def delivery_rows(
         "HTD_Lead_Time": ms.lead_days(d("HTD", "actual"), ms.as_date(F.col("Expected_Order_Date"))),
         "TTS_Lead_Time": ms.lead_days(d("TTS", "actual"), d("GLD", "actual")),
         "Project_Is_Active": F.col("is_active"),
-        "Is_In_Hypercare": ms.in_hypercare(d("GLD", "actual"), d("TTS", "actual"), as_of_day),
         "Project_End_Date": ms.as_date(F.col("end_date")),
         "Project_Start_Date": ms.as_date(F.col("start_date")),
         "Project_Parent_Project": F.col("parent_project_id"),
@@ -306,7 +333,6 @@ def delivery_rows(
         "Currency_Code": F.col("currency_code"),
         "Project_Region": ms.map_category(F.col("country_name")),
         "UAT_Risk": ms.lead_days(d("GLD", "planned"), d("UAT", "planned")),
-        "load_timestamp": as_of_ts,
         "isActive": F.lit(True),
         "Project": ms.display_label(F.col("project_number"), F.col("project_name")),
         "Project_Status_Notes": F.col("project_status_notes"),
@@ -318,7 +344,7 @@ def delivery_rows(
         cols[f"Project_{m}_Actual_Date"] = d(m, "actual")
     for m in ms.STATUS_MILESTONES:
         cols[f"{m}_Status"] = ms.milestone_status(d(m, "actual"), d(m, "planned"))
-    return p.select(*[cols[name].alias(name) for name in DELIVERY_COLUMNS])
+    return p.select(*[cols[name].alias(name) for name in DELIVERY_COLUMNS if name not in STAMPED_COLUMNS])
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -342,11 +368,19 @@ def refresh_delivery(
 
 
 def build_delivery_log(spark: SparkSession, data_dir: str, runs: list[dt.datetime]) -> DataFrame:
-    """Run the delivery refresh once per load stamp, appending each run to one log."""
+    """Run the delivery refresh once per load stamp, appending each run to one log.
+
+    Only the hypercare flag and the stamp depend on the load moment, so the rest of
+    the mart is computed once and kept in executor storage for all runs.
+    """
     run_dir = new_run_dir(spark, "delivery")
     log = f"{run_dir}/project_delivery_log"
-    for i, as_of in enumerate(runs):
-        refresh_delivery(spark, data_dir, f"{run_dir}/project_delivery_{i}", log, as_of=as_of)
+    base = delivery_base(*_inputs(spark, data_dir, *MART_INPUTS)).persist()
+    try:
+        for i, as_of in enumerate(runs):
+            publish_with_log(stamp_delivery(base, as_of), f"{run_dir}/project_delivery_{i}", log)
+    finally:
+        base.unpersist()
     return scan_table(spark, log)
 
 

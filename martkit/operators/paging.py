@@ -68,7 +68,8 @@ def walk_listings(listings: DataFrame, pages: DataFrame, list_key: str) -> tuple
         F.count("item").alias("n_items"),
         F.count(F.when(F.col("_new"), 1)).alias("n_new"),
     )
-    walked = join_listing(listings.select(*LISTING).distinct(), per_page, "left")
+    # a response without a page number belongs to no step of the walk
+    walked = join_listing(listings.select(*LISTING).distinct(), per_page.where(F.col("page_no").isNotNull()), "left")
     w = Window.partitionBy(*LISTING).orderBy("page_no")
     ranked = walked.withColumn("rn", F.when(F.col("page_no").isNotNull(), F.row_number().over(w)))
     absent = F.col("rn").isNotNull() & (F.col("page_no") != F.col("rn"))

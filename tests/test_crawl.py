@@ -142,8 +142,9 @@ def test_fact_matches_python_walk(spark, data_root, folder):
     assert rows_as_tuples(crawl.fact) == py_fact(rows, projects)
 
 
-def test_listing_stats_match_python_walk(spark, small_dir):
-    crawl = testing.crawl_from(spark, small_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_stats_match_python_walk(spark, data_root, folder):
+    crawl = testing.crawl_from(spark, f"{data_root}/{folder}")
     rows = [r.asDict() for r in crawl.pages.collect()]
     resolved = py_resolve(rows)
     for s in crawl.listing_stats().collect():

@@ -386,10 +386,15 @@ def test_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("items") / F.sum("items").over(suite))
 
 
+def utc_day(instant: Column) -> Column:
+    """Calendar date in UTC of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+
+
 def test_execution_by_executor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items executed per person and day, with failures."""
     contents = crawl_from(spark, data_dir).contents
-    day = F.to_date(F.try_to_timestamp(F.col("execution_date")))
+    day = utc_day(F.try_to_timestamp(F.col("execution_date")))
     return contents.groupBy("executed_by", day.alias("execution_day")).agg(
         F.count(F.lit(1)).alias("items"),
         F.count(F.when(F.col("result_text") == "Failed", 1)).alias("failed"),

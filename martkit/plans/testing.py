@@ -19,7 +19,7 @@ from martkit.operators.history import scd2_merge, one_row_per_key
 from martkit.operators.paging import walk_listings
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
-from martkit.sources.api import json_text, probe_status, resolve_requests
+from martkit.sources.api import fetch_listings, fetch_requests, json_text, probe_status, resolve_requests
 from martkit.sources.tables import input_table, replace_path, scan_table, row_counts
 
 FACT_COLUMNS = [
@@ -226,6 +226,52 @@ def fact_from(runs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
+def live_crawl(spark: SparkSession, projects: DataFrame, transport, state_dir: str, **fetch_options) -> Crawl:
+    """Crawl the service itself and return the crawl over the responses it got.
+
+    Levels are fetched in order (probes, run listings, content listings of every
+    run, case listings, case details), each by tasks on the executors, and each
+    level's responses are written to ``state_dir`` before the next level reads
+    them, so no request is sent twice by a re-evaluation. ``fetch_options`` go to
+    :func:`martkit.sources.api.fetch_requests` and ``fetch_listings`` (attempts,
+    backoff, min_gap, partitions, sleep).
+    """
+    state_dir = state_dir.rstrip("/")
+
+    def level(name: str, df: DataFrame) -> DataFrame:
+        path = f"{state_dir}/{name}"
+        df.withColumn("response_id", F.monotonically_increasing_id()).withColumn(
+            "fetched_at", F.current_timestamp()
+        ).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def listings(df: DataFrame, endpoint: str, parent: Column) -> DataFrame:
+        return df.select("project_id", F.lit(endpoint).alias("endpoint"), parent.cast("bigint").alias("parent_id"))
+
+    none = F.lit(None)
+    probe_requests = projects.select(
+        "project_id", F.lit("project").alias("endpoint"), none.alias("parent_id"), none.alias("page_no"), none.alias("page_size")
+    )
+    probe_options = {**fetch_options, "attempts": 1}
+    pages = level("probe_pages", fetch_requests(probe_requests, transport, **probe_options))
+    found = probe_status(projects, pages).where(F.col("status") == "found")
+    run_pages = level("run_pages", fetch_listings(listings(found, "testruns", none), transport, "testruns", **fetch_options))
+    runs = Crawl(run_pages.unionByName(pages), projects).runs.where(F.col("id").isNotNull())
+    content_pages = level(
+        "content_pages", fetch_listings(listings(runs, "contents", F.col("id")), transport, "contents", **fetch_options)
+    )
+    case_pages = level("case_pages", fetch_listings(listings(found, "testcases", none), transport, "testcases", **fetch_options))
+    cases = Crawl(case_pages.unionByName(pages), projects).cases.where(F.col("id").isNotNull())
+    detail_requests = cases.select(
+        "project_id", F.lit("testcase").alias("endpoint"), F.col("id").alias("parent_id"), none.alias("page_no"), none.alias("page_size")
+    )
+    detail_pages = level("detail_pages", fetch_requests(detail_requests, transport, **fetch_options))
+    everything = pages
+    for part in (run_pages, content_pages, case_pages, detail_pages):
+        everything = everything.unionByName(part)
+    return Crawl(everything, projects)
+
+
 def crawl_from(spark: SparkSession, data_dir: str) -> Crawl:
     pages = input_table(spark, data_dir, "api_page")
     return Crawl(pages, work_list(rows_table(spark, data_dir)))

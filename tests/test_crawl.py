@@ -259,3 +259,51 @@ def test_fact_history_rejects_conflicting_keys(spark):
     bad = fact.unionByName(spark.createDataFrame([(1, 2, 3, "s", "t", 4, 5, "n", "Failed")], schema))
     with pytest.raises(Exception):
         testing.fact_history(bad, None, "2026-12-01").collect()
+
+
+def replay_transport(rows):
+    """Answers requests from stored responses; a response that was never stored is a timeout."""
+    stored = {}
+    for r in rows:
+        key = (r["project_id"], r["endpoint"], r["parent_id"], r["page_no"], r["attempt"])
+        stored.setdefault(key, (r["http_status"], r["body"]))
+
+    def transport(request):
+        key = (request["project_id"], request["endpoint"], request["parent_id"], request["page_no"], request["attempt"])
+        return stored.get(key, (None, None))
+
+    return transport
+
+
+def test_live_crawl_equals_stored_replay(spark, small_dir, tmp_path):
+    stored = testing.crawl_from(spark, small_dir)
+    rows = [r.asDict() for r in stored.pages.collect()]
+    live = testing.live_crawl(
+        spark, stored.projects, replay_transport(rows), str(tmp_path / "crawl"),
+        min_gap=0.0, backoff=0.0, sleep=lambda s: None, partitions=4,
+    )
+    assert rows_as_tuples(live.fact) == rows_as_tuples(stored.fact)
+    assert rows_as_tuples(live.case_details.drop("fetch_error")) == rows_as_tuples(stored.case_details.drop("fetch_error"))
+    assert rows_as_tuples(live.probes.select("project_id", "status")) == rows_as_tuples(stored.probes.select("project_id", "status"))
+
+
+def test_fetch_retries_and_spacing(spark):
+    import time
+
+    # made-up service answers for the test: fails twice, then succeeds
+    def transport(request):
+        if request["attempt"] < 3:
+            return 500, "busy"
+        return 200, '{"isSuccess": true, "message": "", "result": {"id": 5}}'
+
+    requests = spark.createDataFrame(
+        [(1, "testcase", 5, None, None)], "project_id long, endpoint string, parent_id long, page_no int, page_size int"
+    )
+    start = time.monotonic()
+    fetched = testing.fetch_requests(requests, transport, backoff=0.0, min_gap=0.3)
+    out = fetched.collect()
+    elapsed = time.monotonic() - start
+    assert [(r.attempt, r.http_status) for r in out] == [(1, 500), (2, 500), (3, 200)]
+    assert elapsed >= 0.6
+    resolved = testing.resolve_requests(spark.createDataFrame(out, fetched.schema)).first()
+    assert resolved.ok and resolved.attempts_used == 3

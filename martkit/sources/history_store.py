@@ -1,0 +1,80 @@
+"""Storage of a type-2 history that grows without being rewritten.
+
+Expired versions never change again, so they are kept in append-only folders; only
+the current versions are replaced when a day is applied. Applying a day therefore
+reads and writes the current versions plus the day's source, not the whole history.
+
+Every apply writes two folders named by the new version: ``expired/<version>`` (the
+versions the apply expired) and ``current/<version>`` (all current versions after
+it), then appends the version to the commit log. A version counts only once
+committed, so an apply that stops half-way leaves the history as it was and can
+simply be run again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martkit.operators.history import scd2_merge
+from martkit.streaming.tables import _CommitLog
+
+
+class HistoryStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.commits = _CommitLog(spark, self.root)
+        self._schema = None
+
+    def _versions(self) -> list[tuple[str, str]]:
+        return self.commits.entries()
+
+    def latest(self) -> tuple[str, str] | None:
+        versions = self._versions()
+        return versions[-1] if versions else None
+
+    def _read(self, names: list[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self.root}/v")
+        if self._schema is not None:
+            reader = reader.schema(self._schema)
+        return reader.parquet(*[f"{self.root}/v/version={name}" for name in names])
+
+    def _columns(self, df: DataFrame) -> DataFrame:
+        cols = [c for c in df.columns if c not in ("version", "is_current", "load_date")]
+        return df.select(*cols, F.col("is_current").cast("boolean"), "load_date")
+
+    def current(self) -> DataFrame | None:
+        latest = self.latest()
+        if latest is None:
+            return None
+        return self._columns(self._read([latest[0]]).where(F.col("is_current")).drop("version"))
+
+    def read(self) -> DataFrame | None:
+        """The whole history: every committed version's expired rows and the newest current rows."""
+        versions = self._versions()
+        if not versions:
+            return None
+        expired = self._read([name for name, _ in versions]).where(~F.col("is_current")).drop("version")
+        return self._columns(expired).unionByName(self.current())
+
+    def apply(
+        self,
+        sources: DataFrame,
+        keys: Sequence[str],
+        tracked: Sequence[str],
+        version: str,
+        tag: str = "",
+        day_col: str = "load_date",
+    ) -> DataFrame:
+        """Apply source days (see :func:`scd2_merge`) and commit them as ``version``.
+
+        One write per apply: the versions the apply expired and all current versions,
+        split by ``is_current`` into the partitions of the new version's folder.
+        """
+        nxt = scd2_merge(self.current(), sources, keys, tracked, day_col)
+        self._schema = nxt.schema.add("version", "string")
+        nxt.write.mode("overwrite").partitionBy("is_current").parquet(f"{self.root}/v/version={version}")
+        self.commits.add(version, tag)
+        return self.read()

@@ -20,6 +20,7 @@ from martkit.operators.history import latest_per_key
 from martkit.plans import delivery, incidents, testing
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
+from martkit.sources.history_store import HistoryStore
 from martkit.sources.tables import input_table
 from martkit.streaming.tables import StagedRows, VersionedTable, max_value
 
@@ -107,13 +108,14 @@ def stream_incident_history(
     Rows are staged per micro-batch. A day is complete once a later day's rows have
     arrived, or when the stream ends (``ends``; pass False when the run only stops
     and more rows of the last day may follow). Complete days not yet applied are
-    applied in one pass, and the history version records the last day it covers, so
-    each day is applied exactly once, also after a restart.
+    applied in one pass into a :class:`HistoryStore`, which rewrites only the current
+    versions; the committed version records the last day it covers, so each day is
+    applied exactly once, also after a restart.
     """
     root = _folders(spark, "incident-history-stream", state_dir)
     stream = _stream(spark, source, max_files)
     staged = StagedRows(spark, f"{root}/staged", stream.schema)
-    history = VersionedTable(spark, f"{root}/incident_history")
+    history = HistoryStore(spark, f"{root}/incident_history")
 
     def apply_complete(final: bool) -> None:
         rows = staged.read()
@@ -130,8 +132,10 @@ def stream_incident_history(
         through = max_value(ready, "extract_date")
         if through is None:
             return
-        nxt = incidents.history_from_extracts(ready, history.read())
-        history.write(nxt, f"through={through.isoformat()}", tag=through.isoformat())
+        sources = incidents.day_sources(ready).select(
+            *incidents.INCIDENT_COLUMNS, F.col("extract_date").alias("load_date")
+        )
+        history.apply(sources, [incidents.KEY], incidents.TRACKED, f"through={through.isoformat()}", through.isoformat())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         staged.write(batch, batch_id)

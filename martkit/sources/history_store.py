@@ -39,7 +39,8 @@ class HistoryStore:
         reader = self.spark.read.option("basePath", f"{self.root}/v")
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*[f"{self.root}/v/version={name}" for name in names])
+        df = reader.parquet(*[f"{self.root}/v/version={name}" for name in names])
+        return df.withColumn("is_current", F.col("is_current").cast("boolean"))
 
     def _columns(self, df: DataFrame) -> DataFrame:
         cols = [c for c in df.columns if c not in ("version", "is_current", "load_date")]

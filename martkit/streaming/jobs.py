@@ -135,7 +135,7 @@ def stream_incident_history(
         sources = incidents.day_sources(ready).select(
             *incidents.INCIDENT_COLUMNS, F.col("extract_date").alias("load_date")
         )
-        history.apply(sources, [incidents.KEY], incidents.TRACKED, f"through={through.isoformat()}", through.isoformat())
+        history.apply(sources, [incidents.KEY], incidents.TRACKED, f"through_{through.isoformat()}", through.isoformat())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         staged.write(batch, batch_id)

@@ -613,6 +613,29 @@ def project_parent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return parent_rollup(project, orders, rates)
 
 
+def milestone_slippage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per milestone: how many projects reached it, how many late, and the mean slip.
+
+    Slip is the signed day count from the planned to the actual calendar date, over
+    projects with both dates; ``late`` counts slips above zero.
+    """
+    (project,) = _inputs(spark, data_dir, "project")
+    entries = [
+        F.struct(
+            F.lit(m).alias("milestone"),
+            ms.lead_days(ms.as_date(F.col(f"actual_{m.lower()}_date")), ms.as_date(F.col(f"planned_{m.lower()}_date"))).alias("slip"),
+        )
+        for m in ms.MILESTONES
+    ]
+    slips = project.select(F.inline(F.array(*entries))).where(F.col("slip").isNotNull())
+    return slips.groupBy("milestone").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.count(F.when(F.col("slip") > 0, 1)).alias("late"),
+        F.avg("slip").alias("mean_slip_days"),
+        F.max("slip").alias("max_slip_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw input tables
 # ---------------------------------------------------------------------------
@@ -767,3 +790,16 @@ SELECT pid AS Project_ID, CAST(COUNT(*) AS BIGINT) AS lines,
        COALESCE(list_sort(list_distinct(list(code) FILTER (WHERE code IS NOT NULL))), CAST([] AS VARCHAR[])) AS codes
 FROM ({_RATED_LINES_SQL}) WHERE pid IS NOT NULL GROUP BY pid
 """
+
+MILESTONE_SLIPPAGE_SQL = """
+WITH s AS (
+    SELECT 'PLA' AS milestone, CAST(actual_pla_date AS DATE) - CAST(planned_pla_date AS DATE) AS slip FROM project
+    UNION ALL SELECT 'HTD', CAST(actual_htd_date AS DATE) - CAST(planned_htd_date AS DATE) FROM project
+    UNION ALL SELECT 'UAT', CAST(actual_uat_date AS DATE) - CAST(planned_uat_date AS DATE) FROM project
+    UNION ALL SELECT 'GLD', CAST(actual_gld_date AS DATE) - CAST(planned_gld_date AS DATE) FROM project
+    UNION ALL SELECT 'TTS', CAST(actual_tts_date AS DATE) - CAST(planned_tts_date AS DATE) FROM project
+)
+SELECT milestone, CAST(COUNT(*) AS BIGINT) AS projects, CAST(COUNT(*) FILTER (WHERE slip > 0) AS BIGINT) AS late,
+       AVG(slip) AS mean_slip_days, CAST(MAX(slip) AS INTEGER) AS max_slip_days
+FROM s WHERE slip IS NOT NULL GROUP BY milestone
+"""

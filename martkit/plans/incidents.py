@@ -366,6 +366,21 @@ def incident_company_distinct_approx(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def incident_backlog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open incidents per extract day and priority: the backlog curve of the service desk.
+
+    A day's source (one row per number) counts an incident as open while it has no
+    resolution time; ``active`` counts those flagged active. NULL priority is its own
+    group.
+    """
+    sources = day_sources(extract_table(spark, data_dir))
+    return sources.groupBy("extract_date", "priority").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count(F.when(F.col("resolved_on_timestamp").isNull(), 1)).alias("open_incidents"),
+        F.count(F.when(F.col("is_active"), 1)).alias("active"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw input tables
 # ---------------------------------------------------------------------------
@@ -474,3 +489,10 @@ SELECT incident_number, close_notes, priority, contact_type, company, opened_on_
        resolved_on_timestamp, is_active, current_date AS load_date
 FROM incident_extract WHERE extract_date = (SELECT MAX(extract_date) FROM incident_extract)
 """
+
+INCIDENT_BACKLOG_TREND_SQL = f"""
+SELECT extract_date, priority, CAST(COUNT(*) AS BIGINT) AS incidents,
+       CAST(COUNT(*) FILTER (WHERE resolved_on_timestamp IS NULL) AS BIGINT) AS open_incidents,
+       CAST(COUNT(*) FILTER (WHERE is_active) AS BIGINT) AS active
+FROM ({_DAY_SOURCES_SQL}) GROUP BY extract_date, priority
+"""

@@ -44,6 +44,8 @@ CASES = {
     "sheet_width_check": (sheets.sheet_width_check, sheets.SHEET_WIDTH_SQL),
     "workbook_sheet_rows": (sheets.workbook_sheet_rows, sheets.WORKBOOK_SHEET_ROWS_SQL),
     "crawl_work_list": (sheets.crawl_work_list, sheets.CRAWL_WORK_LIST_SQL),
+    "incident_backlog_trend": (incidents.incident_backlog_trend, incidents.INCIDENT_BACKLOG_TREND_SQL),
+    "milestone_slippage_summary": (delivery.milestone_slippage_summary, delivery.MILESTONE_SLIPPAGE_SQL),
 }
 
 

@@ -16,10 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.session import new_run_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize an iteration's result in the checkpoint folder to cut its lineage."""
-    return df.checkpoint(eager=True)
+    """Write an iteration's result to the shared folder and read it back.
+
+    This cuts the lineage of the loop (a lost executor recomputes one round, not
+    all of them) with a single job per round.
+    """
+    path = new_run_dir(df.sparkSession, "hierarchy-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:

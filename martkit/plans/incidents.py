@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.hashing import row_hash
 from martkit.operators.history import capture_changes, comparable, latest_per_key, scd2_merge
+from martkit.operators.lookups import checked_lookup
 from martkit.session import new_run_dir
 from martkit.sources.tables import (
     add_columns,
@@ -240,7 +241,7 @@ def incident_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked columns changed for numbers present on two consecutive days."""
     extract = extract_table(spark, data_dir)
     marked = previous_present(day_sources(extract))
-    days = F.broadcast(extract_days(extract))
+    days = checked_lookup(extract_days(extract), ["extract_date"])
     pairs = marked.join(days, "extract_date").where(F.col("_prev_day") == F.col("previous_day"))
     names = F.array(
         *[F.when(F.col(f"_cmp.{c}") != F.col(f"_prev_cmp.{c}"), F.lit(c)) for c in TRACKED]

@@ -212,21 +212,6 @@ def project_order_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def completed_fact(crawl: testing.Crawl) -> DataFrame:
-    """Fact rows whose run listing and content listing have both reached their stop rule.
-
-    Those rows are final: pages after a stop are never read, and later attempts of a
-    request cannot replace an earlier successful one.
-    """
-    _, run_stats = crawl.run_walk()
-    _, content_stats = crawl.content_walk()
-    done_projects = run_stats.where("complete").select("project_id")
-    done_runs = content_stats.where("complete").select("project_id", F.col("parent_id").alias("test_run_id"))
-    return crawl.fact.join(done_projects, "project_id", "left_semi").join(
-        done_runs, ["project_id", "test_run_id"], "left_semi"
-    )
-
-
 def stream_test_execution(
     spark: SparkSession,
     source: tuple[str, str],
@@ -236,9 +221,11 @@ def stream_test_execution(
 ) -> DataFrame:
     """Build the test-execution fact from API responses arriving as a stream.
 
-    Responses are staged per micro-batch; after each batch the fact of the listings
-    completed so far is published. When the stream ends every listing is final and
-    the published fact equals the batch crawl over the same responses.
+    Responses are staged per micro-batch. After each batch only the projects that
+    batch touched are crawled again, over all their staged responses, and their rows
+    replace the earlier ones in the published fact. A listing yields rows only once
+    its stop rule is reached, so rows published mid-stream are final, and when the
+    stream ends the fact equals the batch crawl over the same responses.
     """
     root = _folders(spark, "test-execution-stream", state_dir)
     stream = _stream(spark, source, max_files)
@@ -247,12 +234,24 @@ def stream_test_execution(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         staged.write(batch, batch_id)
-        crawl = testing.Crawl(staged.read(), projects)
-        fact.write(completed_fact(crawl), f"v{batch_id:012d}")
+        touched = staged.read().join(
+            batch.select("project_id").distinct(), "project_id", "left_semi"
+        )
+        touched_projects = projects.join(batch.select("project_id").distinct(), "project_id", "left_semi")
+        fresh = testing.Crawl(touched, touched_projects).fact
+        current = fact.read()
+        if current is None:
+            merged = fresh
+        else:
+            kept = current.join(batch.select("project_id").distinct(), "project_id", "left_anti")
+            merged = kept.unionByName(fresh)
+        fact.write(merged, f"v{batch_id:012d}")
 
     _run(stream.writeStream.foreachBatch(on_batch), f"{root}/_checkpoint")
-    final = testing.Crawl(staged.read(), projects).fact
-    return fact.write(final, "v999999999999")
+    published = fact.read()
+    if published is None:
+        return testing.Crawl(staged.read(), projects).fact
+    return published
 
 
 def test_execution_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,16 @@ def test_crawl_resume_equals_uninterrupted(spark, small_dir, tmp_path, stop_afte
     assert rows_as_tuples(got) == rows_as_tuples(want)
     again = crawl_resume.resumable_crawl(spark, small_dir, state)
     assert rows_as_tuples(again) == rows_as_tuples(want)
+
+
+def test_test_execution_stream_restart(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/api_page.parquet")
+    order = sorted(range(table.num_rows), key=lambda i: table["fetched_at"][i].as_py())
+    chunks = [order[i : i + 30] for i in range(0, len(order), 30)]
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    projects = work_list(rows_table(spark, small_dir))
+    source = write_chunks(table, folder, "api_page", chunks[:3])
+    jobs.stream_test_execution(spark, source, projects, state_dir=state, max_files=1)
+    write_chunks(table, folder, "api_page", chunks[3:], start=3)
+    got = jobs.stream_test_execution(spark, source, projects, state_dir=state, max_files=2)
+    assert rows_as_tuples(got) == rows_as_tuples(testing.crawl_from(spark, small_dir).fact)

@@ -23,11 +23,21 @@ PROBLEM_COLUMNS = [
     "closed_on_timestamp",
 ]
 HIGH_PRIORITIES = {"p1_incidents": "1 - Critical", "p2_incidents": "2 - High"}
+# Declared schema of the problem table as the service desk exports it.
+PROBLEM_SCHEMA = (
+    "problem_number string, company_id string, priority string, opened_on_timestamp timestamp_ntz, "
+    "resolved_on_timestamp timestamp_ntz, closed_on_timestamp timestamp_ntz, short_description string"
+)
+
+
+def read_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The problem table read with its declared schema (no schema inference)."""
+    return spark.read.schema(PROBLEM_SCHEMA).parquet(f"{data_dir.rstrip('/')}/problem.parquet")
 
 
 def problem_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the problem snapshot with the six reporting columns of every problem."""
-    problems = input_table(spark, data_dir, "problem").select(*PROBLEM_COLUMNS)
+    problems = read_problems(spark, data_dir).select(*PROBLEM_COLUMNS)
     target = f"{new_run_dir(spark, 'problem-snapshot')}/problem_snapshot"
     overwrite_table(problems, target)
     return scan_table(spark, target)

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.history import scd2_merge
-from martkit.streaming.tables import _CommitLog
+from martkit.streaming.tables import CommitLog
 
 
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.commits = _CommitLog(spark, self.root)
+        self.commits = CommitLog(spark, self.root)
         self._schema = None
 
     def _versions(self) -> list[tuple[str, str]]:

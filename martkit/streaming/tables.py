@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = "name string, tag string"
 
 
-class _CommitLog:
+class CommitLog:
+    """Names of the folders that finished writing, appended one row per commit."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.path = spark, f"{root}/_commits"
 
@@ -39,7 +41,7 @@ class StagedRows:
 
     def __init__(self, spark: SparkSession, root: str, schema):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.commits = _CommitLog(spark, self.root)
+        self.commits = CommitLog(spark, self.root)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch={batch_id:012d}"
@@ -62,7 +64,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.commits = _CommitLog(spark, self.root)
+        self.commits = CommitLog(spark, self.root)
 
     def latest(self) -> tuple[str, str] | None:
         entries = self.commits.entries()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.history import scd2_merge
-from martkit.streaming.tables import CommitLog
+from martkit.sources.versioned import CommitLog
 
 
 class HistoryStore:

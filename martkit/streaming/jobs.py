@@ -3,7 +3,7 @@
 Each job reads its input table as a file stream, keeps its state either in Spark's
 state store (latest row per incident, distinct order lines, per-project aggregates)
 or in staged micro-batches, and publishes a table per micro-batch through
-:class:`~martkit.streaming.tables.VersionedTable`. The streaming checkpoint and the
+:class:`~martkit.sources.versioned.VersionedTable`. The streaming checkpoint and the
 batch-keyed writes make a restart from the checkpoint give the same final table.
 ``trigger(availableNow=True)`` processes what has arrived and stops; a long-running
 deployment uses a processing-time trigger instead.
@@ -22,7 +22,7 @@ from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
 from martkit.sources.history_store import HistoryStore
 from martkit.sources.tables import input_table
-from martkit.streaming.tables import StagedRows, VersionedTable, max_value
+from martkit.sources.versioned import StagedRows, VersionedTable, max_value
 
 
 def _stream(spark: SparkSession, source: tuple[str, str], max_files: int | None) -> DataFrame:

@@ -81,26 +81,23 @@ def walk_listings(listings: DataFrame, pages: DataFrame, list_key: str) -> tuple
         .when(failed, F.lit("failed"))
         .when(stops, F.lit("stop"))
     )
-    terminal = ranked.withColumn("kind", kind)
+    upto = Window.partitionBy(*LISTING).orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
+    terminal = ranked.withColumn("kind", kind).withColumn("_new_so_far", F.sum("n_new").over(upto))
     per_listing = terminal.groupBy(*LISTING).agg(
-        F.min(F.when(F.col("kind").isNotNull(), F.struct("rn", "kind", "page_no"))).alias("t"),
+        F.min(F.when(F.col("kind").isNotNull(), F.struct("rn", "kind", "page_no", "_new_so_far"))).alias("t"),
         F.max("rn").alias("max_rn"),
     )
+    complete = F.coalesce(F.col("t.kind") == "stop", F.lit(False))
     outcome = per_listing.select(
         *LISTING,
         F.coalesce(F.col("t.rn"), F.coalesce(F.col("max_rn"), F.lit(0)) + 1).cast("int").alias("pages_read"),
-        (F.col("t.kind") == "stop").alias("complete"),
-        F.when(F.col("t.kind") == "stop", F.col("t.page_no")).alias("last_page"),
-    ).na.fill({"complete": False})
+        F.when(complete, F.col("t._new_so_far")).otherwise(F.lit(0)).cast("long").alias("items_kept"),
+        complete.alias("complete"),
+        F.when(complete, F.col("t.page_no")).alias("last_page"),
+    )
     kept = join_listing(
         items.where(F.col("_new")), outcome.where("complete").select(*LISTING, "last_page"), "inner"
     ).where(F.col("page_no") <= F.col("last_page"))
     kept_items = kept.select(*LISTING, "page_no", "pos", "item")
-    counts = kept_items.groupBy(*LISTING).agg(F.count(F.lit(1)).alias("items_kept"))
-    stats = join_listing(outcome, counts, "left").select(
-        *LISTING,
-        "pages_read",
-        F.coalesce(F.col("items_kept"), F.lit(0)).cast("long").alias("items_kept"),
-        "complete",
-    )
+    stats = outcome.select(*LISTING, "pages_read", "items_kept", "complete")
     return kept_items, stats

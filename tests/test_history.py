@@ -219,3 +219,32 @@ def test_strict_mode_sees_null_to_empty(spark):
     source = spark.createDataFrame([("k", "", D2)], "k string, v string, load_date date")
     assert scd2_merge(history, source, ["k"], ["v"]).count() == 1
     assert scd2_merge(history, source, ["k"], ["v"], strict=True).count() == 2
+
+
+def test_daily_counts_match_versions_added(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        counts = {r.extract_date: r for r in inc.incident_daily_change_counts(spark, data_dir).collect()}
+        history = inc.history_from_extracts(inc.extract_table(spark, data_dir))
+        added = {r.load_date: r[1] for r in history.groupBy("load_date").count().collect()}
+        assert counts
+        for day, r in counts.items():
+            assert r.new + r.changed == added.get(day, 0)
+            assert min(r.new, r.changed, r.unchanged, r.absent) >= 0
+
+
+def test_as_of_laws(spark, small_dir):
+    history = inc.history_from_extracts(inc.extract_table(spark, small_dir))
+    last = inc.latest_day(inc.extract_table(spark, small_dir))
+    current = history.where("is_current").select(*inc.INCIDENT_COLUMNS, "load_date")
+    assert rows_as_tuples(inc.history_as_of(history, last)) == rows_as_tuples(current)
+    assert inc.history_as_of(history, dt.date(2000, 1, 1)).count() == 0
+
+
+def test_change_flags_agree_with_history(spark, small_dir):
+    flags = inc.incident_change_flags(spark, small_dir)
+    history = inc.history_from_extracts(inc.extract_table(spark, small_dir))
+    changed = {(r.incident_number, r.extract_date) for r in flags.where("changed").collect()}
+    versions = {(r.incident_number, r.load_date) for r in history.collect()}
+    # a change seen between consecutive days always starts a new version that day
+    assert changed <= versions

@@ -354,6 +354,14 @@ def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 MART_INPUTS = ("project", "opportunity", "region_hierarchy", "practice", "project_order", "exchange_rate")
 
 
+LOG_DAY = "load_day"
+
+
+def log_partitions() -> dict[str, Column]:
+    """The delivery log is partitioned by the calendar day of its load stamp."""
+    return {LOG_DAY: F.to_date(F.col("load_timestamp"))}
+
+
 def refresh_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -364,7 +372,7 @@ def refresh_delivery(
 ) -> DataFrame:
     """Overwrite the current delivery table and append the same rows to its log."""
     rows = delivery_rows(*_inputs(spark, data_dir, *MART_INPUTS), as_of=as_of, scope=scope)
-    return publish_with_log(rows, current, log)
+    return publish_with_log(rows, current, log, log_partitions=log_partitions())
 
 
 def build_delivery_log(spark: SparkSession, data_dir: str, runs: list[dt.datetime]) -> DataFrame:
@@ -378,7 +386,9 @@ def build_delivery_log(spark: SparkSession, data_dir: str, runs: list[dt.datetim
     base = delivery_base(*_inputs(spark, data_dir, *MART_INPUTS)).persist()
     try:
         for i, as_of in enumerate(runs):
-            publish_with_log(stamp_delivery(base, as_of), f"{run_dir}/project_delivery_{i}", log)
+            publish_with_log(
+                stamp_delivery(base, as_of), f"{run_dir}/project_delivery_{i}", log, log_partitions=log_partitions()
+            )
     finally:
         base.unpersist()
     return scan_table(spark, log)
@@ -512,9 +522,15 @@ def project_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loaded_on(df: DataFrame, stamp_col: str, day: dt.date | str) -> DataFrame:
-    """Rows whose load stamp falls on ``day`` (calendar date)."""
-    return df.where(F.to_date(F.col(stamp_col)) == F.lit(day).cast("date"))
+def loaded_on(df: DataFrame, stamp_col: str, day: dt.date | str, partition_col: str | None = None) -> DataFrame:
+    """Rows whose load stamp falls on ``day`` (calendar date).
+
+    With ``partition_col`` (a column holding that date, by which the table is
+    partitioned) the filter also prunes the other days' files.
+    """
+    want = F.lit(day).cast("date")
+    rows = df.where(F.col(partition_col) == want) if partition_col else df
+    return rows.where(F.to_date(F.col(stamp_col)) == want)
 
 
 def delivery_log_loaded_on(
@@ -522,7 +538,7 @@ def delivery_log_loaded_on(
 ) -> DataFrame:
     """Delivery-log rows written on one day, from a log of three refreshes."""
     log = build_delivery_log(spark, data_dir, LOG_RUNS)
-    return loaded_on(log, "load_timestamp", day).select(
+    return loaded_on(log, "load_timestamp", day, LOG_DAY).select(
         "Project_ID", "load_timestamp", "Is_In_Hypercare", "Net_Value"
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -72,16 +72,19 @@ def publish_with_log(
     current: str,
     log: str,
     fmt: str = "parquet",
-    log_partition_by: Iterable[str] | None = None,
+    log_partitions: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Overwrite ``current`` with ``df`` and append the very same rows to ``log``.
 
     ``df`` is evaluated once: the log is fed from the table just written, so both
-    copies carry identical values (for example one load stamp).
+    copies carry identical values (for example one load stamp). ``log_partitions``
+    adds derived partition columns to the log only (for example the load day), so
+    readers of one load prune the rest.
     """
     overwrite_table(df, current, fmt)
     written = scan_table(df.sparkSession, current, fmt)
-    append_table(written, log, fmt, log_partition_by)
+    logged = written.withColumns(log_partitions) if log_partitions else written
+    append_table(logged, log, fmt, list(log_partitions) if log_partitions else None)
     return written
 
 

@@ -57,3 +57,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(delivery.project_order_value(spark, small_dir))
     assert "ReadSchema: struct<order_id:string,Project_ID:string,Project_Order_Net_Value:string>" in text
     assert "created_date" not in text
+
+
+def test_log_day_filter_prunes_partitions(spark, small_dir):
+    log = delivery.build_delivery_log(spark, small_dir, delivery.LOG_RUNS)
+    text = plan_text(delivery.loaded_on(log, "load_timestamp", "2026-12-02", delivery.LOG_DAY))
+    assert "PartitionFilters: [isnotnull(load_day" in text
+    got = delivery.loaded_on(log, "load_timestamp", "2026-12-02", delivery.LOG_DAY).select("load_timestamp").distinct().collect()
+    assert [r[0].day for r in got] == [2]

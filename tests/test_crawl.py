@@ -19,6 +19,7 @@ PAGE_SCHEMA = (
 
 
 def envelope(items, shape="list", key="testruns", ok=True):
+    """A made-up service answer for the tests."""
     result = items if shape == "list" else {key: items, "totalCount": 99}
     return json.dumps({"isSuccess": ok, "message": "", "result": result})
 
@@ -175,6 +176,7 @@ def ids(*values):
     return [{"id": v, "name": f"n{v}"} for v in values]
 
 
+# Page sequences made up for the tests, including deliberately broken bodies.
 @pytest.mark.parametrize(
     "spec, kept, pages_read, complete",
     [
@@ -201,6 +203,7 @@ def test_paging_rules(spark, spec, kept, pages_read, complete):
     assert (stats.pages_read, stats.complete) == (pages_read, complete)
 
 
+# Probe answers made up for the tests (statuses, bodies and messages are invented).
 PROBE_CASES = [
     (200, '{"isSuccess":true,"result":{}}', "found"),
     (200, '{"result":{}}', "found"),

@@ -28,6 +28,7 @@ def row(number, day, notes="n", priority="3 - Moderate", resolved=None, active=T
 
 
 def extract_rows():
+    """Incident extract rows made up for the tests."""
     return [
         # unchanged across days
         row("INC1", D1), row("INC1", D2), row("INC1", D3),

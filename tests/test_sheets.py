@@ -34,6 +34,7 @@ def test_cell_long_truncated(spark):
 
 
 def mapping_rows():
+    """Sheet rows made up for the tests, with junk and blank cells on purpose."""
     good, bad, wide = "good.xlsx", "bad.xlsx", "wide.xlsx"
     header = ["PSA Project ID", "PSA Project Name", "SNOW Account ID", " Test Project ID "]
     return [

@@ -36,6 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path:
+        # the session's warehouse is shared storage too; it is used only when no
+        # checkpoint folder is named (for example on a Spark Connect session)
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -47,16 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable when only the conf names the folder."""
-    try:
-        if spark.sparkContext.getCheckpointDir():
-            return
-    except Exception:
-        return
-    spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/martkit-runs/{job}-{uuid.uuid4().hex}"

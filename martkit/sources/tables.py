@@ -109,10 +109,15 @@ def export_lookup(df: DataFrame, cols: list[str], path: str) -> DataFrame:
 
 
 def read_lookup_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export written by :func:`export_lookup`."""
+    """Read an export written by :func:`export_lookup`.
+
+    An unquoted empty field is NULL and a quoted one the empty string; the NULL
+    marker is set to a control character so that the empty string is not taken for it.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", "\u0001")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')

@@ -24,6 +24,7 @@ from martkit.functions.hashing import row_hash
 from martkit.operators.history import capture_changes, comparable, latest_per_key, scd2_merge
 from martkit.operators.lookups import checked_lookup
 from martkit.session import new_run_dir
+from martkit.sources.history_store import HistoryStore
 from martkit.sources.tables import (
     add_columns,
     input_table,
@@ -185,8 +186,19 @@ def incident_snapshot_refresh(
 
 
 def incident_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 incident history after applying every extract day in date order."""
-    return stored_history(spark, data_dir)
+    """Type-2 incident history after applying every extract day in date order.
+
+    The days are merged into a :class:`HistoryStore` in one pass and one commit;
+    later days are applied to the same store one at a time, each rewriting only the
+    current versions.
+    """
+    extract = extract_table(spark, data_dir)
+    store = HistoryStore(spark, f"{new_run_dir(spark, 'incident-history')}/incident_history")
+    through = latest_day(extract)
+    sources = day_sources(extract).select(*INCIDENT_COLUMNS, F.col("extract_date").alias("load_date"))
+    label = through.isoformat() if through else "empty"
+    history = store.apply(sources, [KEY], TRACKED, f"through_{label}", label)
+    return history.select(*INCIDENT_COLUMNS, "is_current", "load_date")
 
 
 def incident_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:

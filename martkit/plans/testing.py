@@ -19,6 +19,7 @@ from martkit.operators.history import scd2_merge, one_row_per_key
 from martkit.operators.paging import walk_listings
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
+from martkit.sources.history_store import HistoryStore
 from martkit.sources.api import fetch_listings, fetch_requests, json_text, probe_status, resolve_requests
 from martkit.sources.tables import input_table, replace_path, scan_table, row_counts
 
@@ -390,22 +391,29 @@ def test_execution_preview(spark: SparkSession, data_dir: str, n: int = 5) -> Da
     return fact.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
+def fact_source(fact: DataFrame, as_of) -> DataFrame:
+    """The fact as a history source: NULL keys dropped, exact repeats once, a key
+    repeated with different values fails the job."""
+    source = one_row_per_key(fact.where(F.col(FACT_KEY).isNotNull()).select(*FACT_COLUMNS), [FACT_KEY], "test execution")
+    return source.withColumn("load_date", F.lit(as_of).cast("date"))
+
+
 def fact_history(fact: DataFrame, history: DataFrame | None, as_of) -> DataFrame:
     """Apply a fact to the type-2 fact history (key ``test_run_content_id``)."""
-    source = one_row_per_key(fact.where(F.col(FACT_KEY).isNotNull()).select(*FACT_COLUMNS), [FACT_KEY], "test execution")
-    source = source.withColumn("load_date", F.lit(as_of).cast("date"))
-    return scd2_merge(history, source, [FACT_KEY], FACT_TRACKED).select(*FACT_COLUMNS, "is_current", "load_date")
+    return scd2_merge(history, fact_source(fact, as_of), [FACT_KEY], FACT_TRACKED).select(
+        *FACT_COLUMNS, "is_current", "load_date"
+    )
 
 
 def test_execution_history_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Type-2 history of the fact, applied to an empty history and stored."""
+    """Type-2 history of the fact, merged into a history store in one commit."""
     import datetime as dt
 
+    day = as_of or dt.date.today()
     fact = test_execution_refresh(spark, data_dir)
-    history = fact_history(fact, None, as_of or dt.date.today())
-    target = f"{new_run_dir(spark, 'test-execution-history')}/test_execution_history"
-    replace_path(history, target)
-    return scan_table(spark, target)
+    store = HistoryStore(spark, f"{new_run_dir(spark, 'test-execution-history')}/test_execution_history")
+    history = store.apply(fact_source(fact, day), [FACT_KEY], FACT_TRACKED, f"day_{day}", str(day))
+    return history.select(*FACT_COLUMNS, "is_current", "load_date")
 
 
 def test_execution_latest_run_result(spark: SparkSession, data_dir: str) -> DataFrame:

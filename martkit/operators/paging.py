@@ -55,13 +55,14 @@ def walk_listings(listings: DataFrame, pages: DataFrame, list_key: str) -> tuple
         "ok",
         F.posexplode_outer(page_items(F.col("result"), list_key)).alias("pos", "item"),
     )
-    item_id = F.try_variant_get(F.col("item"), "$.id", "bigint")
+    with_id = exploded.withColumn("_id", F.try_variant_get(F.col("item"), "$.id", "bigint"))
+    # Only items with an id need the first-occurrence window; items without one are
+    # always new, and keeping them out of the window keeps a listing full of id-less
+    # items from landing in a single window group.
     first_w = Window.partitionBy(*LISTING, "_id").orderBy("page_no", "pos")
-    items = exploded.withColumn("_id", item_id).withColumn(
-        "_new",
-        F.col("item").isNotNull()
-        & (F.col("_id").isNull() | (F.row_number().over(first_w) == 1)),
-    )
+    identified = with_id.where(F.col("_id").isNotNull()).withColumn("_new", F.row_number().over(first_w) == 1)
+    anonymous = with_id.where(F.col("_id").isNull()).withColumn("_new", F.col("item").isNotNull())
+    items = identified.unionByName(anonymous)
     per_page = items.groupBy(*LISTING, "page_no").agg(
         F.first("page_size").alias("page_size"),
         F.bool_and("ok").alias("ok"),

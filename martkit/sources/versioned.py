@@ -20,20 +20,29 @@ COMMIT_SCHEMA = "name string, tag string"
 
 
 class CommitLog:
-    """Names of the folders that finished writing, appended one row per commit."""
+    """Names of the folders that finished writing, appended one row per commit.
+
+    The log is read once per object and then kept up to date by :meth:`add`; one
+    job writes a given table at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.path = spark, f"{root}/_commits"
+        self._entries: set[tuple[str, str]] | None = None
 
     def add(self, name: str, tag: str = "") -> None:
         self.spark.createDataFrame([(name, tag)], COMMIT_SCHEMA).write.mode("append").parquet(self.path)
+        if self._entries is not None:
+            self._entries.add((name, tag))
 
     def entries(self) -> list[tuple[str, str]]:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path).distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted((r.name, r.tag) for r in rows)
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path).collect()
+                self._entries = {(r.name, r.tag) for r in rows}
+            except AnalysisException:
+                self._entries = set()
+        return sorted(self._entries)
 
 
 class StagedRows:

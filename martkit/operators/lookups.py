@@ -35,3 +35,26 @@ def checked_lookup(
     if stats["n"] <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def checked_lookups(
+    specs: list[tuple[DataFrame, list[str]]], max_rows: int = MAX_BROADCAST_ROWS
+) -> list[DataFrame]:
+    """:func:`checked_lookup` for several unique lookups, counted together in one job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("k")).select(
+            F.lit(i).alias("i"), "n", "k"
+        )
+        for i, (df, keys) in enumerate(specs)
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    stats = {r.i: r for r in union.collect()}
+    out = []
+    for i, (df, keys) in enumerate(specs):
+        n, k = stats[i].n, stats[i].k
+        if n != k:
+            raise DuplicateLookupKey(f"lookup key {keys} is not unique ({n} rows, {k} keys)")
+        out.append(F.broadcast(df) if n <= max_rows else df)
+    return out

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martkit.functions import milestones as ms
 from martkit.functions import money
 from martkit.operators.hierarchy import resolve_roots, subtree_totals
-from martkit.operators.lookups import checked_lookup
+from martkit.operators.lookups import checked_lookup, checked_lookups
 from martkit.session import new_run_dir
 from martkit.sources.tables import input_table, publish_with_log, scan_table
 
@@ -197,17 +197,21 @@ def scoped_projects(
     Every test rejects NULL, so a project with an unmatched lookup drops out; the
     joins are therefore inner joins against pre-filtered lookups.
     """
-    practices = checked_lookup(
-        practice.where(F.col("Practice_Name").isin(list(scope.practices))).select(
-            F.col("practice_id").alias("lk_practice_id"), "Practice_Name"
-        ),
-        ["lk_practice_id"],
-    )
-    regions = checked_lookup(
-        subtree_regions(region_hierarchy, scope.region_suffix).select(
-            F.col("region_id").alias("lk_region_id"), "Region_ID_Chain"
-        ),
-        ["lk_region_id"],
+    practices, regions = checked_lookups(
+        [
+            (
+                practice.where(F.col("Practice_Name").isin(list(scope.practices))).select(
+                    F.col("practice_id").alias("lk_practice_id"), "Practice_Name"
+                ),
+                ["lk_practice_id"],
+            ),
+            (
+                subtree_regions(region_hierarchy, scope.region_suffix).select(
+                    F.col("region_id").alias("lk_region_id"), "Region_ID_Chain"
+                ),
+                ["lk_region_id"],
+            ),
+        ]
     )
     booked = opportunity.where(F.col("StageName") == F.lit(scope.stage)).select(
         "OpportunityID", "StageName", "Expected_Order_Date"

@@ -152,3 +152,13 @@ def test_read_workbooks_in_parallel(spark, tmp_path):
     rows = read_workbooks(spark, str(tmp_path))
     assert rows.count() == 6
     assert sorted(r[0] for r in sheets.work_list(rows).collect()) == [10, 11, 12]
+
+
+def test_unreadable_workbook_fails_the_load(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "good.xlsx").write_bytes(_xlsx({"Sheet1": [["A", "B", "C", "Test Project ID"], ["p", "n", "a", "1"]]}))
+    # a deliberately corrupted file, made up for the test
+    (tmp_path / "broken.xlsx").write_bytes(b"PK\x03\x04 not really a workbook")
+    with pytest.raises(Exception):
+        read_workbooks(spark, str(tmp_path)).collect()

@@ -20,10 +20,10 @@ SCHEMA = (
 D1, D2, D3 = dt.date(2026, 12, 1), dt.date(2026, 12, 2), dt.date(2026, 12, 3)
 T0 = dt.datetime(2026, 11, 1, 9, 0)
 T1 = dt.datetime(2026, 11, 2, 9, 0)
-U1, U2 = dt.datetime(2026, 12, 1, 1, 0), dt.datetime(2026, 12, 1, 2, 0)
+EARLY, LATE = dt.datetime(2026, 12, 1, 1, 0), dt.datetime(2026, 12, 1, 2, 0)
 
 
-def row(number, day, notes="n", priority="3 - Moderate", resolved=None, active=True, updated=U1, company="Acme"):
+def row(number, day, notes="n", priority="3 - Moderate", resolved=None, active=True, updated=EARLY, company="Acme"):
     return (number, day, notes, priority, "email", company, T0, resolved, active, updated)
 
 
@@ -49,7 +49,7 @@ def extract_rows():
         # NULL numbers never enter
         row(None, D1), row(None, D2),
         # same-day newer row wins
-        row("INC8", D2, priority="2 - High", updated=U1), row("INC8", D2, priority="4 - Low", updated=U2),
+        row("INC8", D2, priority="2 - High", updated=EARLY), row("INC8", D2, priority="4 - Low", updated=LATE),
     ]
 
 
@@ -167,9 +167,9 @@ def fingerprint_py(r):
 
 def test_row_hash_matches_python(spark):
     rows = [
-        ("INC1", D1, "notes ü", "1 - Critical", "email", "Acme", dt.datetime(2026, 1, 2, 3, 4, 5, 120000), None, True, U1),
-        ("INC2", D1, None, None, None, None, None, None, None, U1),
-        ("INC3", D1, "", "p", "c", "x", dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3, 0, 0, 0, 1), False, U1),
+        ("INC1", D1, "notes ü", "1 - Critical", "email", "Acme", dt.datetime(2026, 1, 2, 3, 4, 5, 120000), None, True, EARLY),
+        ("INC2", D1, None, None, None, None, None, None, None, EARLY),
+        ("INC3", D1, "", "p", "c", "x", dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3, 0, 0, 0, 1), False, EARLY),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     got = [r[0] for r in df.select(inc.fingerprint()).collect()]

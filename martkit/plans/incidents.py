@@ -509,3 +509,40 @@ SELECT extract_date, priority, CAST(COUNT(*) AS BIGINT) AS incidents,
        CAST(COUNT(*) FILTER (WHERE is_active) AS BIGINT) AS active
 FROM ({_DAY_SOURCES_SQL}) GROUP BY extract_date, priority
 """
+
+INCIDENT_CHANGE_CAPTURE_SQL = f"""
+WITH src AS (
+    SELECT *, md5(concat_ws('||', close_notes, priority, contact_type,
+                            {_TS_TEXT_SQL.format(c="opened_on_timestamp")},
+                            {_TS_TEXT_SQL.format(c="resolved_on_timestamp")}, company)) AS fp
+    FROM ({_DAY_SOURCES_SQL})
+), marked AS (
+    SELECT *, lag(fp) OVER (PARTITION BY incident_number ORDER BY extract_date) AS prev FROM src
+)
+SELECT incident_number, close_notes, priority, contact_type, company, opened_on_timestamp,
+       resolved_on_timestamp, is_active, extract_date AS load_date
+FROM marked WHERE prev IS NULL OR prev <> fp
+"""
+
+INCIDENT_DUPLICATE_QUARANTINE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY incident_number, extract_date
+        ORDER BY updated_on DESC NULLS LAST, close_notes NULLS FIRST, priority NULLS FIRST,
+                 contact_type NULLS FIRST, company NULLS FIRST, opened_on_timestamp NULLS FIRST,
+                 resolved_on_timestamp NULLS FIRST, is_active NULLS FIRST) AS rn
+    FROM incident_extract WHERE incident_number IS NOT NULL
+), kept AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT incident_number, extract_date, updated_on, 'null_key' AS reason FROM incident_extract
+WHERE incident_number IS NULL
+UNION ALL
+SELECT r.incident_number, r.extract_date, r.updated_on,
+       CASE WHEN r.close_notes IS NOT DISTINCT FROM k.close_notes AND r.priority IS NOT DISTINCT FROM k.priority
+             AND r.contact_type IS NOT DISTINCT FROM k.contact_type AND r.company IS NOT DISTINCT FROM k.company
+             AND r.opened_on_timestamp IS NOT DISTINCT FROM k.opened_on_timestamp
+             AND r.resolved_on_timestamp IS NOT DISTINCT FROM k.resolved_on_timestamp
+             AND r.is_active IS NOT DISTINCT FROM k.is_active AND r.updated_on IS NOT DISTINCT FROM k.updated_on
+            THEN 'repeat' ELSE 'superseded' END AS reason
+FROM ranked r JOIN kept k ON r.incident_number = k.incident_number AND r.extract_date = k.extract_date
+WHERE r.rn > 1
+"""

@@ -181,3 +181,44 @@ GROUP BY priority
 ACCOUNT_LOOKUP_SQL = """
 SELECT DISTINCT system_id, account_name FROM customer_account
 """
+
+ACCOUNT_SERVICE_ACTIVITY_SQL = """
+WITH src AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY incident_number, extract_date
+                                     ORDER BY updated_on DESC NULLS LAST) AS rn
+        FROM incident_extract
+        WHERE incident_number IS NOT NULL AND extract_date = (SELECT MAX(extract_date) FROM incident_extract))
+    WHERE rn = 1
+), names AS (SELECT DISTINCT system_id, account_name FROM customer_account WHERE account_name IS NOT NULL),
+inc AS (SELECT n.system_id, COUNT(*) AS incidents FROM names n JOIN src s ON s.company = n.account_name GROUP BY n.system_id),
+prob AS (SELECT company_id, COUNT(*) AS problems, COUNT(*) FILTER (WHERE resolved_on_timestamp IS NULL) AS open_problems
+         FROM problem GROUP BY company_id)
+SELECT a.system_id, CAST(COALESCE(p.problems, 0) AS BIGINT) AS problems,
+       CAST(COALESCE(p.open_problems, 0) AS BIGINT) AS open_problems,
+       CAST(COALESCE(i.incidents, 0) AS BIGINT) AS incidents
+FROM (SELECT DISTINCT system_id FROM customer_account) a
+LEFT JOIN prob p ON p.company_id = a.system_id
+LEFT JOIN inc i ON i.system_id = a.system_id
+"""
+
+HYPERCARE_INCIDENT_COUNTS_SQL = """
+WITH src AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY incident_number, extract_date
+                                     ORDER BY updated_on DESC NULLS LAST) AS rn
+        FROM incident_extract
+        WHERE incident_number IS NOT NULL AND extract_date = (SELECT MAX(extract_date) FROM incident_extract))
+    WHERE rn = 1
+), hc AS (
+    SELECT project_id, opportunity_account_name AS account, CAST(actual_gld_date AS DATE) AS gld FROM project
+    WHERE CAST(actual_gld_date AS DATE) < DATE '2026-12-01'
+      AND (actual_tts_date IS NULL OR CAST(actual_tts_date AS DATE) > DATE '2026-12-01')
+)
+SELECT hc.project_id,
+       CAST(COUNT(s.incident_number) FILTER (WHERE s.priority = '1 - Critical') AS BIGINT) AS p1_incidents,
+       CAST(COUNT(s.incident_number) FILTER (WHERE s.priority = '2 - High') AS BIGINT) AS p2_incidents
+FROM hc LEFT JOIN src s ON s.company = hc.account
+     AND CAST(s.opened_on_timestamp AS DATE) BETWEEN hc.gld AND DATE '2026-12-01'
+GROUP BY hc.project_id
+"""

@@ -46,6 +46,13 @@ CASES = {
     "crawl_work_list": (sheets.crawl_work_list, sheets.CRAWL_WORK_LIST_SQL),
     "incident_backlog_trend": (incidents.incident_backlog_trend, incidents.INCIDENT_BACKLOG_TREND_SQL),
     "milestone_slippage_summary": (delivery.milestone_slippage_summary, delivery.MILESTONE_SLIPPAGE_SQL),
+    "incident_change_capture": (incidents.incident_change_capture, incidents.INCIDENT_CHANGE_CAPTURE_SQL),
+    "incident_duplicate_quarantine": (
+        incidents.incident_duplicate_quarantine,
+        incidents.INCIDENT_DUPLICATE_QUARANTINE_SQL,
+    ),
+    "account_service_activity": (service.account_service_activity, service.ACCOUNT_SERVICE_ACTIVITY_SQL),
+    "hypercare_incident_counts": (service.hypercare_incident_counts, service.HYPERCARE_INCIDENT_COUNTS_SQL),
 }
 
 

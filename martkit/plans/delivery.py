@@ -823,3 +823,78 @@ SELECT milestone, CAST(COUNT(*) AS BIGINT) AS projects, CAST(COUNT(*) FILTER (WH
        AVG(slip) AS mean_slip_days, CAST(MAX(slip) AS INTEGER) AS max_slip_days
 FROM s WHERE slip IS NOT NULL GROUP BY milestone
 """
+
+_DATE_SQL = "CAST({c} AS DATE)"
+
+
+def _delivery_sql() -> str:
+    def d(m: str, kind: str) -> str:
+        return _DATE_SQL.format(c=f"p.{kind}_{m.lower()}_date")
+
+    def status(m: str) -> str:
+        a, p = d(m, "actual"), d(m, "planned")
+        return (
+            f"CASE WHEN {a} IS NULL THEN 'Not Started' WHEN {a} <= {p} THEN 'On Time' "
+            f"WHEN {p} IS NULL THEN 'Not Planned' ELSE 'Delayed' END"
+        )
+
+    cols = {
+        "Project_ID": "p.project_id", "Project_Name": "p.project_name", "Project_Site_ID": "p.site_name",
+        "Project_Status": "COALESCE(p.project_status, 'Missing')", "Project_Stage": "p.stage",
+        "Project_Number": "p.project_number", "Project_Record_Type": "p.project_record_type",
+        "Project_SOW_Final_Available": "p.sow_final_available", "Region_Name": "p.region_name",
+        "Project_Country": "p.country_name", "Project_Milestone": "COALESCE(p.project_milestone, 'Missing')",
+        "Net_Value": _WHOLE_SQL.format(amount="v.s", rate="COALESCE(v.rate, CASE WHEN v.pid IS NULL THEN 1 END)",
+                                       unit="COALESCE(v.unit, CASE WHEN v.pid IS NULL THEN 1 END)"),
+        "Contact_Manager": "p.project_manager_name",
+        "SOW_Status": "CASE WHEN p.sow_final_available IS NULL THEN 'Missing' "
+                      "WHEN p.sow_final_available = 'Available, and approved by Customer' THEN 'On Target' "
+                      "ELSE 'Off Target' END",
+        "Project_Planned_Hours": "TRY_CAST(ROUND(p.planned_hours, 0) AS DECIMAL(10,0))",
+        "Expected_Order_Date": "CAST(o.Expected_Order_Date AS DATE)", "OpportunityStageName": "o.StageName",
+        "OpportunityId": "o.OpportunityID",
+        "HTD_Lead_Time": f"CAST({d('HTD', 'actual')} - CAST(o.Expected_Order_Date AS DATE) AS INTEGER)",
+        "TTS_Lead_Time": f"CAST({d('TTS', 'actual')} - {d('GLD', 'actual')} AS INTEGER)",
+        "Project_Is_Active": "p.is_active",
+        "Is_In_Hypercare": f"CASE WHEN {d('GLD', 'actual')} < DATE '2026-12-01' AND ({d('TTS', 'actual')} IS NULL "
+                           f"OR {d('TTS', 'actual')} > DATE '2026-12-01') THEN 'Yes' ELSE 'No' END",
+        "Project_End_Date": "CAST(p.end_date AS DATE)", "Project_Start_Date": "CAST(p.start_date AS DATE)",
+        "Project_Parent_Project": "p.parent_project_id", "Not_Milestone_Relevant": "p.is_milestone_relevant",
+        "Project_Account_Name": "p.opportunity_account_name", "curr_Net_Value": "CAST(v.s AS DECIMAL(28,2))",
+        "Currency_Code": "v.code",
+        "Project_Region": "CASE WHEN p.country_name IN ('Germany', 'Austria', 'Switzerland', 'Netherlands', 'Belgium') "
+                          "THEN 'Central Europe' WHEN p.country_name IN ('Jersey', 'United Kingdom', 'Ireland', "
+                          "'Gibraltar', 'Finland', 'Sweden', 'Norway', 'Iceland', 'Denmark') THEN 'North Europe' "
+                          "WHEN p.country_name IN ('Portugal', 'Andorra', 'Spain', 'France', 'Réunion', "
+                          "'Holy See (Vatican City State)', 'Italy', 'Cyprus', 'Israel', 'Greece') THEN 'South Europe' END",
+        "UAT_Risk": f"CAST({d('GLD', 'planned')} - {d('UAT', 'planned')} AS INTEGER)",
+        "load_timestamp": "TIMESTAMP '2026-12-01 08:00:00'", "isActive": "true",
+        "Project": "concat_ws(', ', p.project_number, p.project_name)",
+        "Project_Status_Notes": "p.project_status_notes", "Domain": "p.domain",
+    }
+    for m in ("PLA", "HTD", "UAT", "GLD", "TTS"):
+        cols[f"Project_{m}_Planned_Date"] = d(m, "planned")
+        cols[f"Project_Latest_{m}_Date"] = d(m, "latest")
+        cols[f"Project_{m}_Actual_Date"] = d(m, "actual")
+    for m in ("HTD", "UAT", "GLD", "TTS"):
+        cols[f"{m}_Status"] = status(m)
+    select = ",\n       ".join(f"{cols[name]} AS {name}" for name in DELIVERY_COLUMNS)
+    return f"""
+WITH v AS (
+    SELECT pid, SUM(amount) AS s, MAX(rate) AS rate, MAX(unit) AS unit, MAX(matched) AS code
+    FROM ({_RATED_LINES_SQL}) GROUP BY pid
+)
+SELECT {select}
+FROM project p
+JOIN opportunity o ON p.opportunity_id = o.OpportunityID
+JOIN region_hierarchy r ON p.region_id = r.region_id
+JOIN practice pr ON p.practice_id = pr.practice_id
+LEFT JOIN v ON v.pid = p.project_id
+WHERE pr.Practice_Name IN ('RI', 'HCIS')
+  AND suffix(r.Region_ID_Chain, 'RGN00000EUROPE01,RGN0000000ROOT01')
+  AND o.StageName = 'Order Booked'
+  AND p.solid_complexity_level IN ('Advanced', 'Integrated')
+"""
+
+
+PROJECT_DELIVERY_SQL = _delivery_sql()

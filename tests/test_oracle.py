@@ -47,6 +47,7 @@ CASES = {
     "incident_backlog_trend": (incidents.incident_backlog_trend, incidents.INCIDENT_BACKLOG_TREND_SQL),
     "milestone_slippage_summary": (delivery.milestone_slippage_summary, delivery.MILESTONE_SLIPPAGE_SQL),
     "incident_change_capture": (incidents.incident_change_capture, incidents.INCIDENT_CHANGE_CAPTURE_SQL),
+    "project_delivery_refresh": (delivery.project_delivery_refresh, delivery.PROJECT_DELIVERY_SQL),
     "incident_duplicate_quarantine": (
         incidents.incident_duplicate_quarantine,
         incidents.INCIDENT_DUPLICATE_QUARANTINE_SQL,

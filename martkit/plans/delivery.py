@@ -898,3 +898,10 @@ WHERE pr.Practice_Name IN ('RI', 'HCIS')
 
 
 PROJECT_DELIVERY_SQL = _delivery_sql()
+
+DELIVERY_REGION_SUMMARY_SQL = f"""
+SELECT Project_Region, CAST(COUNT(*) AS BIGINT) AS projects, CAST(SUM(Net_Value) AS DECIMAL(38,0)) AS net_value_total,
+       CAST(COUNT(*) FILTER (WHERE HTD_Status = 'Delayed') AS BIGINT) AS htd_delayed,
+       CAST(COUNT(*) FILTER (WHERE Is_In_Hypercare = 'Yes') AS BIGINT) AS in_hypercare
+FROM ({PROJECT_DELIVERY_SQL}) GROUP BY Project_Region
+"""

@@ -546,3 +546,41 @@ SELECT r.incident_number, r.extract_date, r.updated_on,
 FROM ranked r JOIN kept k ON r.incident_number = k.incident_number AND r.extract_date = k.extract_date
 WHERE r.rn > 1
 """
+
+INCIDENT_HISTORY_AS_OF_SQL = f"""
+SELECT * EXCLUDE (is_current, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_number ORDER BY load_date DESC) AS rn
+    FROM ({INCIDENT_HISTORY_SQL})
+    WHERE load_date <= (SELECT MAX(extract_date) FROM incident_extract) - INTERVAL 1 DAY)
+WHERE rn = 1
+"""
+
+INCIDENT_CHANGE_FLAGS_SQL = f"""
+WITH days AS (
+    SELECT extract_date, lag(extract_date) OVER (ORDER BY extract_date) AS previous_day
+    FROM (SELECT DISTINCT extract_date FROM incident_extract)
+), src AS (
+    SELECT *, lag(extract_date) OVER w AS prev_day,
+           lag(close_notes) OVER w AS p_close_notes, lag(priority) OVER w AS p_priority,
+           lag(contact_type) OVER w AS p_contact_type, lag(company) OVER w AS p_company,
+           lag(opened_on_timestamp) OVER w AS p_opened, lag(resolved_on_timestamp) OVER w AS p_resolved,
+           lag(is_active) OVER w AS p_active
+    FROM ({_DAY_SOURCES_SQL}) WINDOW w AS (PARTITION BY incident_number ORDER BY extract_date)
+), flags AS (
+    SELECT s.incident_number, s.extract_date,
+           list_filter([
+               CASE WHEN COALESCE(close_notes, '') <> COALESCE(p_close_notes, '') THEN 'close_notes' END,
+               CASE WHEN COALESCE(priority, '') <> COALESCE(p_priority, '') THEN 'priority' END,
+               CASE WHEN COALESCE(contact_type, '') <> COALESCE(p_contact_type, '') THEN 'contact_type' END,
+               CASE WHEN COALESCE(company, '') <> COALESCE(p_company, '') THEN 'company' END,
+               CASE WHEN COALESCE(opened_on_timestamp, TIMESTAMP '1900-01-01') <> COALESCE(p_opened, TIMESTAMP '1900-01-01')
+                    THEN 'opened_on_timestamp' END,
+               CASE WHEN COALESCE(resolved_on_timestamp, TIMESTAMP '1900-01-01') <> COALESCE(p_resolved, TIMESTAMP '1900-01-01')
+                    THEN 'resolved_on_timestamp' END,
+               CASE WHEN COALESCE(is_active, false) <> COALESCE(p_active, false) THEN 'is_active' END
+           ], lambda x: x IS NOT NULL) AS changed_columns
+    FROM src s JOIN days d ON s.extract_date = d.extract_date
+    WHERE s.prev_day IS NOT NULL AND s.prev_day = d.previous_day
+)
+SELECT incident_number, extract_date, len(changed_columns) > 0 AS changed, changed_columns FROM flags
+"""

@@ -48,6 +48,9 @@ CASES = {
     "milestone_slippage_summary": (delivery.milestone_slippage_summary, delivery.MILESTONE_SLIPPAGE_SQL),
     "incident_change_capture": (incidents.incident_change_capture, incidents.INCIDENT_CHANGE_CAPTURE_SQL),
     "project_delivery_refresh": (delivery.project_delivery_refresh, delivery.PROJECT_DELIVERY_SQL),
+    "delivery_region_summary": (delivery.delivery_region_summary, delivery.DELIVERY_REGION_SUMMARY_SQL),
+    "incident_history_as_of": (incidents.incident_history_as_of, incidents.INCIDENT_HISTORY_AS_OF_SQL),
+    "incident_change_flags": (incidents.incident_change_flags, incidents.INCIDENT_CHANGE_FLAGS_SQL),
     "incident_duplicate_quarantine": (
         incidents.incident_duplicate_quarantine,
         incidents.INCIDENT_DUPLICATE_QUARANTINE_SQL,

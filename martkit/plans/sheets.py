@@ -240,3 +240,63 @@ c AS (SELECT trim(d.cells[h.pos]) AS t FROM r d JOIN h ON d.file_path = h.file_p
 SELECT DISTINCT CAST(trunc(TRY_CAST(t AS DOUBLE)) AS BIGINT) AS project_id FROM c
 WHERE regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
 """
+
+_NUMBER_SQL = "regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+_OK_SQL = (
+    "COALESCE(" + _NUMBER_SQL + " AND TRY_CAST(trim({c}) AS DOUBLE) = floor(TRY_CAST(trim({c}) AS DOUBLE))"
+    " AND TRY_CAST(trim({c}) AS DOUBLE) BETWEEN -2147483648 AND 2147483647, false)"
+)
+_VALUE_SQL = "CASE WHEN " + _OK_SQL + " THEN CAST(TRY_CAST(trim({c}) AS DOUBLE) AS INTEGER) END"
+_REJECT_SQL = "(COALESCE(" + _NUMBER_SQL + ", false) AND NOT " + _OK_SQL + ")"
+
+
+def _typed_sheet_sql(sheet: str, text_columns: list[str], int_columns: list[str]) -> str:
+    width = len(text_columns) + len(int_columns)
+    def cell(i: int) -> str:
+        return f"d.cells[{i + 1}]"  # DuckDB lists start at 1
+
+    texts = [f"NULLIF({cell(i)}, '') AS {n}" for i, n in enumerate(text_columns)]
+    ints = [_VALUE_SQL.format(c=cell(len(text_columns) + j)) + f" AS {n}" for j, n in enumerate(int_columns)]
+    rejects = " OR ".join(_REJECT_SQL.format(c=cell(len(text_columns) + j)) for j in range(len(int_columns)))
+    return f"""
+WITH r AS (SELECT DISTINCT file_path, row_no, cells, modified_at FROM workbook_row WHERE sheet_name = '{sheet}'),
+h AS (SELECT file_path, len(cells) AS width FROM r WHERE row_no = 0),
+d AS (SELECT r.*, h.width FROM r LEFT JOIN h ON h.file_path = r.file_path WHERE r.row_no >= 1),
+verdict AS (
+    SELECT file_path, MAX(COALESCE(width, -1)) AS width, MAX(CASE WHEN {rejects} THEN 1 ELSE 0 END) AS reject,
+           MAX(modified_at) AS modified_at
+    FROM d GROUP BY file_path
+)
+SELECT d.file_path, d.row_no, v.modified_at, {", ".join(texts + ints)}
+FROM d JOIN verdict v ON v.file_path = d.file_path
+WHERE v.width = {width} AND v.reject = 0
+  AND NOT list_bool_and(list_transform(d.cells, lambda c: c IS NULL OR trim(c) = ''))
+"""
+
+
+_MAPPING_SQL = _typed_sheet_sql(MAPPING_SHEET, MAPPING_TEXT_COLUMNS, ["test_project_id"])
+_THRESHOLD_SQL = _typed_sheet_sql(THRESHOLD_SHEET, [], THRESHOLD_COLUMNS)
+
+ACCOUNT_MAPPING_LOAD_SQL = f"SELECT file_path, row_no, {', '.join(MAPPING_COLUMNS)} FROM ({_MAPPING_SQL})"
+KPI_THRESHOLD_LOAD_SQL = f"SELECT file_path, row_no, {', '.join(THRESHOLD_COLUMNS)} FROM ({_THRESHOLD_SQL})"
+MAPPING_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {', '.join(MAPPING_COLUMNS)} FROM ({_MAPPING_SQL})"
+ACCOUNT_MAPPING_LATEST_SQL = f"""
+SELECT {', '.join(MAPPING_COLUMNS)}, file_path, row_no, modified_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY psa_project_id
+                                 ORDER BY modified_at DESC, file_path DESC, row_no DESC) AS rn
+    FROM ({_MAPPING_SQL}) WHERE psa_project_id IS NOT NULL)
+WHERE rn = 1
+"""
+KPI_THRESHOLDS_LATEST_SQL = f"""
+SELECT file_path, modified_at, {', '.join(THRESHOLD_COLUMNS)} FROM ({_THRESHOLD_SQL})
+ORDER BY modified_at DESC, file_path DESC, row_no DESC LIMIT 1
+"""
+THRESHOLD_CELL_COERCION_SQL = f"""
+WITH r AS (SELECT DISTINCT file_path, row_no, cells FROM workbook_row WHERE sheet_name = 'Thresholds' AND row_no >= 1),
+c AS (SELECT file_path, row_no, unnest(range(1, len(cells) + 1)) AS position, cells FROM r)
+SELECT file_path, row_no, CAST(position AS INTEGER) AS position, cells[position] AS cell,
+       {_VALUE_SQL.format(c="cells[position]")} AS value,
+       CASE WHEN {_OK_SQL.format(c="cells[position]")} THEN 'ok'
+            WHEN COALESCE({_NUMBER_SQL.format(c="cells[position]")}, false) THEN 'reject' ELSE 'null' END AS outcome
+FROM c
+"""

@@ -48,6 +48,12 @@ CASES = {
     "milestone_slippage_summary": (delivery.milestone_slippage_summary, delivery.MILESTONE_SLIPPAGE_SQL),
     "incident_change_capture": (incidents.incident_change_capture, incidents.INCIDENT_CHANGE_CAPTURE_SQL),
     "project_delivery_refresh": (delivery.project_delivery_refresh, delivery.PROJECT_DELIVERY_SQL),
+    "account_mapping_load": (sheets.account_mapping_load, sheets.ACCOUNT_MAPPING_LOAD_SQL),
+    "kpi_threshold_load": (sheets.kpi_threshold_load, sheets.KPI_THRESHOLD_LOAD_SQL),
+    "mapping_distinct_rows": (sheets.mapping_distinct_rows, sheets.MAPPING_DISTINCT_ROWS_SQL),
+    "account_mapping_latest": (sheets.account_mapping_latest, sheets.ACCOUNT_MAPPING_LATEST_SQL),
+    "kpi_thresholds_latest": (sheets.kpi_thresholds_latest, sheets.KPI_THRESHOLDS_LATEST_SQL),
+    "threshold_cell_coercion": (sheets.threshold_cell_coercion, sheets.THRESHOLD_CELL_COERCION_SQL),
     "delivery_region_summary": (delivery.delivery_region_summary, delivery.DELIVERY_REGION_SUMMARY_SQL),
     "incident_history_as_of": (incidents.incident_history_as_of, incidents.INCIDENT_HISTORY_AS_OF_SQL),
     "incident_change_flags": (incidents.incident_change_flags, incidents.INCIDENT_CHANGE_FLAGS_SQL),

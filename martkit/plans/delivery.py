@@ -827,7 +827,9 @@ FROM s WHERE slip IS NOT NULL GROUP BY milestone
 _DATE_SQL = "CAST({c} AS DATE)"
 
 
-def _delivery_sql() -> str:
+def _delivery_sql(as_of: str = "2026-12-01 08:00:00") -> str:
+    """The delivery table as DuckDB SQL for a load stamp ``as_of`` ('YYYY-MM-DD HH:MM:SS')."""
+    day = as_of[:10]
     def d(m: str, kind: str) -> str:
         return _DATE_SQL.format(c=f"p.{kind}_{m.lower()}_date")
 
@@ -856,8 +858,8 @@ def _delivery_sql() -> str:
         "HTD_Lead_Time": f"CAST({d('HTD', 'actual')} - CAST(o.Expected_Order_Date AS DATE) AS INTEGER)",
         "TTS_Lead_Time": f"CAST({d('TTS', 'actual')} - {d('GLD', 'actual')} AS INTEGER)",
         "Project_Is_Active": "p.is_active",
-        "Is_In_Hypercare": f"CASE WHEN {d('GLD', 'actual')} < DATE '2026-12-01' AND ({d('TTS', 'actual')} IS NULL "
-                           f"OR {d('TTS', 'actual')} > DATE '2026-12-01') THEN 'Yes' ELSE 'No' END",
+        "Is_In_Hypercare": f"CASE WHEN {d('GLD', 'actual')} < DATE '{day}' AND ({d('TTS', 'actual')} IS NULL "
+                           f"OR {d('TTS', 'actual')} > DATE '{day}') THEN 'Yes' ELSE 'No' END",
         "Project_End_Date": "CAST(p.end_date AS DATE)", "Project_Start_Date": "CAST(p.start_date AS DATE)",
         "Project_Parent_Project": "p.parent_project_id", "Not_Milestone_Relevant": "p.is_milestone_relevant",
         "Project_Account_Name": "p.opportunity_account_name", "curr_Net_Value": "CAST(v.s AS DECIMAL(28,2))",
@@ -868,7 +870,7 @@ def _delivery_sql() -> str:
                           "WHEN p.country_name IN ('Portugal', 'Andorra', 'Spain', 'France', 'Réunion', "
                           "'Holy See (Vatican City State)', 'Italy', 'Cyprus', 'Israel', 'Greece') THEN 'South Europe' END",
         "UAT_Risk": f"CAST({d('GLD', 'planned')} - {d('UAT', 'planned')} AS INTEGER)",
-        "load_timestamp": "TIMESTAMP '2026-12-01 08:00:00'", "isActive": "true",
+        "load_timestamp": f"TIMESTAMP '{as_of}'", "isActive": "true",
         "Project": "concat_ws(', ', p.project_number, p.project_name)",
         "Project_Status_Notes": "p.project_status_notes", "Domain": "p.domain",
     }
@@ -905,3 +907,27 @@ SELECT Project_Region, CAST(COUNT(*) AS BIGINT) AS projects, CAST(SUM(Net_Value)
        CAST(COUNT(*) FILTER (WHERE Is_In_Hypercare = 'Yes') AS BIGINT) AS in_hypercare
 FROM ({PROJECT_DELIVERY_SQL}) GROUP BY Project_Region
 """
+
+
+def _log_sql(runs: list) -> str:
+    return " UNION ALL ".join(f"({_delivery_sql(r.strftime('%Y-%m-%d %H:%M:%S'))})" for r in runs)
+
+
+DELIVERY_LOG_LOADED_ON_SQL = f"""
+SELECT Project_ID, load_timestamp, Is_In_Hypercare, Net_Value FROM ({_log_sql(LOG_RUNS)})
+WHERE CAST(load_timestamp AS DATE) = DATE '{DEFAULT_LOG_DAY.isoformat()}'
+"""
+
+DELIVERY_LOG_LATEST_PER_DAY_SQL = f"""
+SELECT Project_ID, load_day, load_timestamp, Is_In_Hypercare, Net_Value FROM (
+    SELECT Project_ID, CAST(load_timestamp AS DATE) AS load_day, load_timestamp, Is_In_Hypercare, Net_Value,
+           row_number() OVER (PARTITION BY Project_ID, CAST(load_timestamp AS DATE) ORDER BY load_timestamp DESC) AS rn
+    FROM ({_log_sql(LOG_RUNS + [LOG_EXTRA_RUN])}))
+WHERE rn = 1
+"""
+
+PROJECT_DELIVERY_TREND_SQL = f"""
+SELECT load_timestamp, Is_In_Hypercare, CAST(COUNT(*) AS BIGINT) AS projects,
+       CAST(SUM(Net_Value) AS DECIMAL(38,0)) AS net_value_total
+FROM ({_log_sql(LOG_RUNS)}) GROUP BY load_timestamp, Is_In_Hypercare
+"""

@@ -300,3 +300,25 @@ SELECT file_path, row_no, CAST(position AS INTEGER) AS position, cells[position]
             WHEN COALESCE({_NUMBER_SQL.format(c="cells[position]")}, false) THEN 'reject' ELSE 'null' END AS outcome
 FROM c
 """
+
+UNMAPPED_DELIVERY_PROJECTS_SQL = f"""
+WITH scoped AS (
+    SELECT p.project_id FROM project p
+    JOIN opportunity o ON p.opportunity_id = o.OpportunityID
+    JOIN region_hierarchy r ON p.region_id = r.region_id
+    JOIN practice pr ON p.practice_id = pr.practice_id
+    WHERE pr.Practice_Name IN ('RI', 'HCIS') AND suffix(r.Region_ID_Chain, 'RGN00000EUROPE01,RGN0000000ROOT01')
+      AND o.StageName = 'Order Booked' AND p.solid_complexity_level IN ('Advanced', 'Integrated')
+), m AS (
+    SELECT psa_project_id,
+           COALESCE(list_sort(list_distinct(list(snow_account_id) FILTER (WHERE snow_account_id IS NOT NULL))),
+                    CAST([] AS VARCHAR[])) AS account_ids,
+           COALESCE(list_sort(list_distinct(list(test_project_id) FILTER (WHERE test_project_id IS NOT NULL))),
+                    CAST([] AS INTEGER[])) AS test_project_ids
+    FROM ({_MAPPING_SQL}) GROUP BY psa_project_id
+)
+SELECT s.project_id, m.psa_project_id IS NOT NULL AS mapped,
+       COALESCE(m.account_ids, CAST([] AS VARCHAR[])) AS account_ids,
+       COALESCE(m.test_project_ids, CAST([] AS INTEGER[])) AS test_project_ids
+FROM scoped s LEFT JOIN m ON m.psa_project_id = s.project_id
+"""

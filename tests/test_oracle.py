@@ -48,6 +48,10 @@ CASES = {
     "milestone_slippage_summary": (delivery.milestone_slippage_summary, delivery.MILESTONE_SLIPPAGE_SQL),
     "incident_change_capture": (incidents.incident_change_capture, incidents.INCIDENT_CHANGE_CAPTURE_SQL),
     "project_delivery_refresh": (delivery.project_delivery_refresh, delivery.PROJECT_DELIVERY_SQL),
+    "delivery_log_loaded_on": (delivery.delivery_log_loaded_on, delivery.DELIVERY_LOG_LOADED_ON_SQL),
+    "delivery_log_latest_per_day": (delivery.delivery_log_latest_per_day, delivery.DELIVERY_LOG_LATEST_PER_DAY_SQL),
+    "project_delivery_trend": (delivery.project_delivery_trend, delivery.PROJECT_DELIVERY_TREND_SQL),
+    "unmapped_delivery_projects": (sheets.unmapped_delivery_projects, sheets.UNMAPPED_DELIVERY_PROJECTS_SQL),
     "account_mapping_load": (sheets.account_mapping_load, sheets.ACCOUNT_MAPPING_LOAD_SQL),
     "kpi_threshold_load": (sheets.kpi_threshold_load, sheets.KPI_THRESHOLD_LOAD_SQL),
     "mapping_distinct_rows": (sheets.mapping_distinct_rows, sheets.MAPPING_DISTINCT_ROWS_SQL),

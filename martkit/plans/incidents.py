@@ -584,3 +584,28 @@ WITH days AS (
 )
 SELECT incident_number, extract_date, len(changed_columns) > 0 AS changed, changed_columns FROM flags
 """
+
+INCIDENT_DAILY_CHANGE_COUNTS_SQL = f"""
+WITH src AS (SELECT *, {_COMPARABLE_SQL} AS cmp FROM ({_DAY_SOURCES_SQL})),
+m AS (
+    SELECT extract_date, cmp, lag(extract_date) OVER w AS prev_day, lag(cmp) OVER w AS prev
+    FROM src WINDOW w AS (PARTITION BY incident_number ORDER BY extract_date)
+), per_day AS (
+    SELECT extract_date, COUNT(*) FILTER (WHERE prev_day IS NULL) AS new,
+           COUNT(*) FILTER (WHERE prev_day IS NOT NULL AND prev <> cmp) AS changed,
+           COUNT(*) FILTER (WHERE prev_day IS NOT NULL AND prev = cmp) AS unchanged
+    FROM m GROUP BY extract_date
+), days AS (
+    SELECT d.extract_date, COALESCE(p.new, 0) AS new, COALESCE(p.changed, 0) AS changed,
+           COALESCE(p.unchanged, 0) AS unchanged
+    FROM (SELECT DISTINCT extract_date FROM incident_extract) d LEFT JOIN per_day p ON p.extract_date = d.extract_date
+), c AS (
+    SELECT *, COALESCE(SUM(new) OVER (ORDER BY extract_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                  AS seen_before,
+           row_number() OVER (ORDER BY extract_date) AS rn
+    FROM days
+)
+SELECT extract_date, CAST(new AS BIGINT) AS new, CAST(changed AS BIGINT) AS changed,
+       CAST(unchanged AS BIGINT) AS unchanged, CAST(seen_before - changed - unchanged AS BIGINT) AS absent
+FROM c WHERE rn > 1
+"""

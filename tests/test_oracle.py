@@ -61,6 +61,10 @@ CASES = {
     "delivery_region_summary": (delivery.delivery_region_summary, delivery.DELIVERY_REGION_SUMMARY_SQL),
     "incident_history_as_of": (incidents.incident_history_as_of, incidents.INCIDENT_HISTORY_AS_OF_SQL),
     "incident_change_flags": (incidents.incident_change_flags, incidents.INCIDENT_CHANGE_FLAGS_SQL),
+    "incident_daily_change_counts": (
+        incidents.incident_daily_change_counts,
+        incidents.INCIDENT_DAILY_CHANGE_COUNTS_SQL,
+    ),
     "incident_duplicate_quarantine": (
         incidents.incident_duplicate_quarantine,
         incidents.INCIDENT_DUPLICATE_QUARANTINE_SQL,

@@ -117,3 +117,41 @@ def test_matches_reference_sql(spark, folder, name):
 def test_dates_are_dates(spark, small_dir):
     row = delivery.milestone_status_board(spark, small_dir).where("actual_date is not null").first()
     assert isinstance(row.actual_date, dt.date)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_companies_within_five_percent(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    exact = dict(
+        duck(folder).execute(
+            "SELECT extract_date, COUNT(DISTINCT company) FROM incident_extract GROUP BY extract_date"
+        ).fetchall()
+    )
+    for r in incidents.incident_company_distinct_approx(spark, folder).collect():
+        assert abs(r.companies - exact[r.extract_date]) <= 0.05 * exact[r.extract_date]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1"])
+def test_resolution_quantiles_within_rank_bounds(spark, data_root, folder_name):
+    import math
+
+    folder = f"{data_root}/{folder_name}"
+    rows = duck(folder).execute(
+        "SELECT priority, (epoch_us(resolved_on_timestamp) - epoch_us(opened_on_timestamp)) / 3600000000.0 "
+        "FROM problem WHERE opened_on_timestamp IS NOT NULL AND resolved_on_timestamp IS NOT NULL "
+        "AND resolved_on_timestamp >= opened_on_timestamp"
+    ).fetchall()
+    groups = {}
+    for priority, hours in rows:
+        groups.setdefault(priority, []).append(hours)
+
+    def nearest_rank(values, q):
+        values = sorted(values)
+        return values[max(0, min(len(values) - 1, math.ceil(q * len(values)) - 1))]
+
+    for r in service.problem_resolution_quantiles(spark, folder).collect():
+        values = groups[r.priority]
+        assert r.resolved == len(values)
+        for q, got in ((0.5, r.median_hours), (0.9, r.p90_hours)):
+            low, high = nearest_rank(values, q - 0.001), nearest_rank(values, q + 0.001)
+            assert low - 1e-9 <= got <= high + 1e-9

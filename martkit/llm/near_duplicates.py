@@ -4,8 +4,8 @@ Every distinct shingle set is posted under each (coordinate, value) pair of its
 signature. Two sets whose similarity reaches the threshold agree on at least
 ``least_matches`` coordinates, so they must meet among the rarest
 ``coordinates - least_matches + 1`` pairs of either set. Only those prefixes are
-merged; the long posting lists of common passages are skipped. Pairs with enough
-collisions are confirmed on the full shingle sets.
+merged; the long posting lists of common passages are skipped. Sets with enough
+collisions form clusters, in which links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from martkit.llm.words import hashed_words, shingle_set
 
 COORDINATES = 64
 MISS_PROBABILITY = 1e-5
+BLOCK_SHINGLES = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 _multipliers = np.random.default_rng(7).integers(0, 2**31, 1024, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -69,17 +71,34 @@ def _describe(batches, shingle_words: int, coordinates: int):
         )
 
 
-def _confirm(batches, shingle_words: int, percent: int):
-    for batch in batches:
-        sides = [
-            [shingle_set(words[a:b], shingle_words) for _, words, firsts in hashed_words(batch.column(name)) for a, b in zip(firsts[:-1], firsts[1:])]
-            for name in ("text_a", "text_b")
-        ]
-        linked = []
-        for x, y in zip(*sides):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * both >= percent * (len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+def _confirm(key, cluster: pa.Table, shingle_words: int, percent: int) -> pa.Table:
+    """Links between sets of one cluster, or between two of its blocks; no link closes a circle."""
+    _, low, high = (k.as_py() for k in key)
+    cluster = cluster.combine_chunks()
+    nodes, block = cluster.column("node").to_numpy(), cluster.column("block").to_numpy()
+    texts = cluster.column("text").combine_chunks()
+    sets = [shingle_set(words[a:b], shingle_words) for _, words, firsts in hashed_words(texts) for a, b in zip(firsts[:-1], firsts[1:])]
+    order = np.argsort(block, kind="stable")
+    nodes, block, sets = nodes[order], block[order], [sets[k] for k in order]
+    sizes = np.array([len(x) for x in sets])
+    begin = np.concatenate([[0], np.cumsum(sizes)])
+    distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(distinct), dtype=bool)
+    root, links = np.arange(len(nodes)), []
+    for k in range(len(nodes) if low == high else int((block == low).sum())):
+        first = k + 1 if low == high else int((block == low).sum())
+        if first == len(nodes):
+            break
+        own = number[begin[k] : begin[k + 1]]
+        held[own] = True
+        both = np.add.reduceat(held[number[begin[first] :]], begin[first:-1] - begin[first], dtype=np.int64)
+        held[own] = False
+        for other in first + np.flatnonzero(100 * both >= percent * (sizes[k] + sizes[first:] - both)):
+            if root[k] != root[other]:
+                root[root == root[other]] = root[k]
+                links.append((nodes[k], nodes[other]))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def near_duplicates(
@@ -113,18 +132,18 @@ def near_duplicates(
     nodes = stored(
         described.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min("row_key").alias("row_key"), F.first("signature").alias("signature")),
+        .agg(*(F.min(c).alias(c) for c in ("row_key", "n_shingles")), F.first("signature").alias("signature")),
         "shingle-sets",
     )
     postings = _postings(nodes, coordinates, coordinates - matches + 1)
-    confirm = partial(_confirmed_links, rows, nodes, matches, shingle_words, percent)
 
-    # first every set against one other of each posting list, which joins large groups
-    # with a number of pairs in proportion to their size; then only what is still apart
+    # clusters of sets with enough collisions: first every set against one other of each
+    # posting list, which joins large groups with a number of pairs in proportion to
+    # their size; then all pairs of sets that are still apart
     hubs = postings.groupBy("pair").agg(F.min("node").alias("a"))
-    links = confirm(postings.join(hubs, "pair").where("a < node").select("a", F.col("node").alias("b")).distinct())
-    labels = components(links)
-    apart = postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    met = postings.join(hubs, "pair").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    met = _collisions(met, nodes, matches)
+    apart = postings.join(components(met), "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = apart.groupBy("pair").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = apart.join(mixed.select("pair"), "pair")
     left, right = (apart.select("pair", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "prefix"))) for x in "ab")
@@ -132,8 +151,8 @@ def near_duplicates(
         # each pair once, at the first posting that both prefixes hold
         "node_a < node_b and label_a <> label_b and pair = array_min(array_intersect(prefix_a, prefix_b))"
     )
-    links = links.union(confirm(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))))
-    labels = components(links)
+    met = met.union(_collisions(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), nodes, matches))
+    labels = components(_confirmed_links(rows, nodes, components(met), shingle_words, percent))
 
     named = described.join(labels, "node", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node"))
@@ -166,22 +185,27 @@ def _postings(nodes: DataFrame, coordinates: int, prefix: int) -> DataFrame:
     return stored(rest.select(F.explode("prefix").alias("pair"), "node", "prefix"), "postings")
 
 
-def _confirmed_links(
-    rows: DataFrame, nodes: DataFrame, matches: int, shingle_words: int, percent: int, pairs: DataFrame
-) -> DataFrame:
-    """The pairs (a, b) with enough collisions whose full shingle sets reach the threshold."""
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.struct("row_key", "signature").alias(f"of_{side}")), side)
-    collisions = F.size(F.filter(F.zip_with("of_a.signature", "of_b.signature", lambda x, y: x == y), lambda same: same))
-    pairs = pairs.where(collisions >= matches).select(
-        "a", "b", F.col("of_a.row_key").alias("row_a"), F.col("of_b.row_key").alias("row_b")
-    )
-    pairs = stored(pairs, "collisions")
-    wanted = pairs.select(F.col("row_a").alias("row_key")).union(pairs.select("row_b")).distinct()
-    texts = rows.select("row_key", "text").join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"])
+def _collisions(pairs: DataFrame, nodes: DataFrame, matches: int) -> DataFrame:
+    """The pairs (a, b) whose signatures agree on enough coordinates."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("row_key").alias(f"row_{side}"), F.col("text").alias(f"text_{side}")), f"row_{side}")
-    links = pairs.select("a", "b", "text_a", "text_b").mapInArrow(
-        partial(_confirm, shingle_words=shingle_words, percent=percent), "a long, b long"
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"of_{side}")), side)
+    same = F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda equal: equal)
+    return stored(pairs.where(F.size(same) >= matches).select("a", "b"), "collisions")
+
+
+def _confirmed_links(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all sets of a cluster whose full shingle sets reach the threshold.
+
+    Clusters with more than BLOCK_SHINGLES are split into blocks, and every two blocks
+    are compared in a task of their own.
+    """
+    clusters = stored(clusters.join(nodes.select("node", "row_key", "n_shingles"), "node"), "clusters")
+    sizes = clusters.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = clusters.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    few = placed.count() <= BROADCAST_ROWS
+    texts = rows.select("row_key", "text").join(F.broadcast(placed) if few else placed, "row_key").dropDuplicates(["node"])
+    compared = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text"
     )
-    return stored(links, "links")
+    confirm = partial(_confirm, shingle_words=shingle_words, percent=percent)
+    return stored(compared.groupBy("label", "low", "high").applyInArrow(lambda key, cluster: confirm(key, cluster), "a long, b long"), "links")

@@ -51,12 +51,17 @@ def made_up_documents():
     passage = " ".join(rng.choice(words) for _ in range(50))
     docs += [f"{passage} {' '.join(rng.choice(words) for _ in range(20))}" for _ in range(30)]
     docs += [None, "", " \n\t ", "one", "ONE", "one two", "Ünï ünï", "ünï ünï", "x" * 700_000, "x" * 700_000 + "y"]
+    big = [rng.choice(words) for _ in range(4000)]
+    for _ in range(12):
+        big[rng.randrange(4000)] = rng.choice(words)
+        docs.append(" ".join(big))
     docs += ["a b c d " * 30_000, "A B\nC\tD " * 30_000]
     return [(10_000 - k, text) for k, text in enumerate(docs)]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_groups_equal_brute_force(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 85, 2_000_000), (5, 80, 10_000)])
+def test_groups_equal_brute_force(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr("martkit.llm.near_duplicates.BLOCK_SHINGLES", block)
     docs = made_up_documents()
     df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("node", F.lit("clash"))
     found = near_duplicates(df, shingle_words=size, percent=percent).collect()

@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.tables import components, stored
+from martkit.llm.tables import components, small, stored
 from martkit.llm.words import hashed_words, shingle_set
 
 COORDINATES = 64
 MISS_PROBABILITY = 1e-5
 BLOCK_SHINGLES = 2_000_000
-BROADCAST_ROWS = 1_000_000
 
 _multipliers = np.random.default_rng(7).integers(0, 2**31, 1024, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -202,8 +201,7 @@ def _confirmed_links(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, shi
     clusters = stored(clusters.join(nodes.select("node", "row_key", "n_shingles"), "node"), "clusters")
     sizes = clusters.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    few = placed.count() <= BROADCAST_ROWS
-    texts = rows.select("row_key", "text").join(F.broadcast(placed) if few else placed, "row_key").dropDuplicates(["node"])
+    texts = rows.select("row_key", "text").join(small(placed), "row_key").dropDuplicates(["node"])
     compared = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text"
     )

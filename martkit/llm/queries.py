@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import decontamination, mixing, near_duplicates, quality
+from martkit.llm import chat, decontamination, mixing, near_duplicates, neighbours, quality, token_counts, token_files, warc
 
 GRADES = 3
 
@@ -52,3 +54,46 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(_documents(spark, data_dir)).select(
         "row.doc_id", "source", "weight", "pass_no", "block", "place"
     )
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json") -> str:
+    """Definition of a public tokenizer from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 1,024."""
+    counts = token_counts.count_tokens(_documents(spark, data_dir), tokenizer_definition())
+    return counts.select(counts.id.alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def document_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's ids stand in the token files, read back from them."""
+    segments = token_files.write_token_files(_documents(spark, data_dir), tokenizer_definition(), end_id=0)
+    return token_files.read_token_index(segments)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest neighbours of every hundredth embedding among all embeddings."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from freshly written archives."""
+    return warc.read_archives(warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet")))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of formatted conversations and of the text under their loss mask."""
+    chats = chat.format_conversations(turns).withColumn("learned", chat.masked_text(F.col("formatted"), F.col("loss_spans")))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

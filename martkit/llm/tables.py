@@ -41,3 +41,14 @@ def components(links: DataFrame) -> DataFrame:
         labels = step.select("node", "label")
         if step.where("old <> label").isEmpty():
             return labels
+
+
+SMALL_ROWS = 1_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Broadcast a stored table of a few short columns if it has at most SMALL_ROWS rows.
+
+    Beyond that, Spark shuffles both sides of the join as usual.
+    """
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df

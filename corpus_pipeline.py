@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from martkit.llm.decontamination import find_leaks, question_and_answer
 from martkit.llm.mixing import mix_sources
 from martkit.llm.near_duplicates import near_duplicates
-from martkit.llm.queries import graded_documents
+from martkit.llm.queries import graded_documents, tokenizer_definition
 from martkit.llm.tables import stored
+from martkit.llm.token_files import read_token_index, write_token_files
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,11 +41,17 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_sources(docs).select("row.*")
 
 
+def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Write the token files and return the place of every document in them."""
+    return read_token_index(write_token_files(docs, tokenizer_definition(), end_id=0))
+
+
 STAGES = [
     ("quality", keep_good),
     ("near duplicates", keep_one_copy),
     ("benchmark leaks", drop_benchmark_leaks),
     ("mixture", mix),
+    ("token files", write_tokens),
 ]
 
 

@@ -19,6 +19,10 @@ from martkit.llm.words import span_hashes, text_slices
 LETTER, NUMBER, SYMBOL, SPACE = 1, 2, 3, 0
 MAX_KEPT_PIECES = 1_500_000
 
+# byte-level BPE writes printable Latin-1 bytes as themselves and the others from U+0100 on
+_printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_byte_letters = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - _printable))}
+
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -102,6 +106,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.special = Tokenizer.from_str(tokenizer_json), special
+        self.model = self.tokenizer.model
         self.forget()
 
     def forget(self) -> None:
@@ -110,8 +115,10 @@ class PieceEncoder:
         self.ids = np.array([self.tokenizer.token_to_id(self.special) or 0], np.uint32)
         self.lengths = np.ones(1, np.int64)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of pre-tokens; the tokenizer's model reads bytes as letters."""
+        letters = (None if p == self.special else p.encode().decode("latin-1").translate(_byte_letters) for p in pieces)
+        return [[int(self.ids[0])] if word is None else [token.id for token in self.model.tokenize(word)] for word in letters]
 
     def tokens(self, points, starts, ends, hashes) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and the number of ids of each piece."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import chat, decontamination, mixing, near_duplicates, neighbours, quality, token_counts, token_files, warc
+from martkit.llm import chat, decontamination, language_model, mixing, near_duplicates, neighbours, quality, token_counts, token_files, warc
 
 GRADES = 3
 
@@ -97,3 +97,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = language_model.score_documents(_documents(spark, data_dir), held_out)
+    return scores.withColumnRenamed("id", "doc_id")

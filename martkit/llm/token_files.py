@@ -294,5 +294,5 @@ def _read(batches):
 
 def read_token_index(segments: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Decode all segments: doc_id, start, n_tokens and checksum of the ids of every document."""
-    spread = segments.repartition(F.col("path"), F.col("segment"))
+    spread = segments.repartition(max(segments.count(), 1))  # a task per segment, whatever the size of these rows
     return spread.mapInArrow(_read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")

@@ -100,7 +100,7 @@ def _write_archive(batches, folder: str, date: str):
         out.close()
 
 
-def _write_index(batches, folder: str):
+def _write_index(batches, folder: str, block_captures: int):
     path, at, held, out = f"{folder}/{uuid.uuid4().hex}.cdx", 0, [], None
     directory: list[tuple] = []
 
@@ -115,7 +115,7 @@ def _write_index(batches, folder: str):
     for batch in batches:
         for row in batch.to_pylist():
             held.append(row)
-            if len(held) >= BLOCK_CAPTURES:
+            if len(held) >= block_captures:
                 flush()
     if held:
         flush()
@@ -126,13 +126,13 @@ def _write_index(batches, folder: str):
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["first_key", "path", "offset", "size"])
 
 
-def write_archives(pages: DataFrame, date: str = "2026-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, date: str = "2026-01-01T00:00:00Z", least_bytes: int = 0, block_captures: int = BLOCK_CAPTURES) -> DataFrame:
     """Archive pages (page_id, url, html) and return the directory of their capture index.
 
     Of pages with equal payloads of at least ``least_bytes`` the one with the largest id is
     written in full and the others refer to it. A NULL html is an empty payload. Repeated
     rows of one id are all written in full unless a larger id has their payload. Directory
-    columns: first_key, path, offset, size; one row per BLOCK_CAPTURES captures.
+    columns: first_key, path, offset, size; one row per ``block_captures`` captures.
     """
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     digests = stored(pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha1("html").alias("sha1")), "digests")
@@ -143,7 +143,7 @@ def write_archives(pages: DataFrame, date: str = "2026-01-01T00:00:00Z", least_b
     captures = pages.join(small(revisits), "page_id", "left").mapInArrow(partial(_write_archive, folder=folder, date=date), CAPTURE)
     captures = stored(captures, "captures")
     index = captures.repartitionByRange("key").sortWithinPartitions("key", "page_id")
-    return stored(index.mapInArrow(partial(_write_index, folder=folder), "first_key string, path string, offset long, size long"), "directory")
+    return stored(index.mapInArrow(partial(_write_index, folder=folder, block_captures=block_captures), "first_key string, path string, offset long, size long"), "directory")
 
 
 def _block(entry) -> list[list]:
@@ -183,4 +183,4 @@ def _read(batches):
 
 def read_archives(directory: DataFrame) -> DataFrame:
     """One row per record, read from the archives by way of the index."""
-    return directory.repartition(F.col("path"), F.col("offset")).mapInArrow(_read, RECORD)
+    return directory.repartition(max(directory.count(), 1)).mapInArrow(_read, RECORD)  # a task per index block

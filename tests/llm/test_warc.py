@@ -8,12 +8,11 @@ import hashlib
 from martkit.llm import warc
 
 
-def test_round_trip_and_look_up(spark, monkeypatch):
-    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 7)
+def test_round_trip_and_look_up(spark):
     rows = [(k, f"http://h{k % 9}.example.org/p/{k % 40}?q=é", f"<p>{k % 23}</p>\r\n\r\n🙂", "clash") for k in range(200)]
     rows += [(300, None, None, ""), (301, "", "", ""), (302, "http://[bad", "x" * 300_000, ""), (303, "a\r\nb", "once", "")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, key string")
-    directory = warc.write_archives(df)
+    directory = warc.write_archives(df, block_captures=7)
     largest: dict[str, int] = {}
     for page, _, html, _ in rows:
         largest[html or ""] = max(page, largest.get(html or "", -1))

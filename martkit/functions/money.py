@@ -13,6 +13,8 @@ BASE_CURRENCY = "EUR"
 AMOUNT_TYPE = "decimal(18,2)"
 RATE_TYPE = "decimal(18,6)"
 WHOLE_TYPE = "decimal(10,0)"
+# 14 decimals hold a rate of 6, an amount of 2 and a unit of up to a million
+VALUE_TYPE = "decimal(38,14)"
 
 
 def parse_money(value: Column) -> Column:
@@ -44,26 +46,31 @@ def line_unit(quotation_per: Column) -> Column:
     return F.coalesce(quotation_per.cast("int"), F.lit(1))
 
 
+def _quotient(amount: Column, unit: Column, rate: Column) -> tuple[Column, Column, Column]:
+    """``amount * rate / unit`` as a whole number and a remainder, with the unit used.
+
+    The product of a decimal(18,2) and a decimal(18,6) fits a decimal exactly, so no
+    amount is too large. A unit of 0 and NULL operands give NULL.
+    """
+    unit = F.nullif(unit.cast("decimal(10,0)"), F.lit(0))
+    product = amount.cast(AMOUNT_TYPE) * rate.cast(RATE_TYPE)
+    rest = product % unit
+    return ((product - rest) / unit).cast("decimal(38,0)"), rest, unit
+
+
 def convert_to_whole(amount: Column, unit: Column, rate: Column) -> Column:
     """``amount / unit * rate`` rounded half away from zero to decimal(10,0).
 
-    The product is formed before the division so no digits are lost for amounts
-    up to 10^14; larger amounts fall back to plain decimal arithmetic. Results
-    wider than 10 digits, and NULL operands, give NULL.
+    Results wider than 10 digits, and NULL operands, give NULL.
     """
-    exact = F.try_divide(
-        amount.try_cast("decimal(16,2)") * rate.cast(RATE_TYPE), unit.cast("decimal(10,0)")
-    )
-    approximate = F.try_multiply(F.try_divide(amount, unit), rate.cast(RATE_TYPE))
-    value = F.coalesce(exact, approximate)
-    return F.round(value, 0).try_cast(WHOLE_TYPE)
+    whole, rest, unit = _quotient(amount, unit, rate)
+    return (whole + F.when(F.abs(rest) * 2 >= unit, F.signum(rest).cast("int")).otherwise(0)).try_cast(WHOLE_TYPE)
 
 
 def line_value(amount: Column, unit: Column, rate: Column) -> Column:
     """Exact ``amount / unit * rate`` of one line, before any rounding."""
-    return F.try_divide(
-        amount.try_cast("decimal(14,2)") * rate.cast(RATE_TYPE), unit.cast("decimal(10,0)")
-    )
+    whole, rest, unit = _quotient(amount, unit, rate)
+    return whole.try_cast(VALUE_TYPE) + (rest.cast("decimal(18,8)") / unit).cast(VALUE_TYPE)
 
 
 def round_whole(value: Column) -> Column:

@@ -22,6 +22,17 @@ def _parsed(cell: Column) -> tuple[Column, Column]:
     return exact, numeric
 
 
+def _integral(text: Column) -> Column:
+    """Whether a number's text has no fraction, told from its digits and exponent alone."""
+    mantissa = F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1)
+    exponent = F.coalesce(F.nullif(F.regexp_extract(text, r"[eE](.+)$", 1), F.lit("")), F.lit("0")).try_cast("int")
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    decimals = F.when(F.instr(mantissa, ".") > 0, F.length(mantissa) - F.instr(mantissa, ".")).otherwise(0)
+    significant = F.length(F.regexp_replace(digits, "0+$", ""))
+    ends_in_zeros = F.length(digits) - significant
+    return (significant == 0) | (ends_in_zeros.cast("long") >= decimals.cast("long") - exponent.cast("long"))
+
+
 def cell_int(cell: Column) -> Column:
     """Read a cell as a 32-bit integer: ``struct(value int, outcome string)``.
 
@@ -31,7 +42,7 @@ def cell_int(cell: Column) -> Column:
     gives NULL and ``reject``.
     """
     exact, numeric = _parsed(cell)
-    integral = exact.isNotNull() & (exact == F.floor(exact))
+    integral = exact.isNotNull() & F.coalesce(_integral(F.trim(cell)), F.lit(False))
     in_range = exact.isNotNull() & (exact >= F.lit(INT_MIN)) & (exact <= F.lit(INT_MAX))
     outcome = (
         F.when(integral & in_range, F.lit("ok"))

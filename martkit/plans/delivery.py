@@ -52,7 +52,7 @@ DEFAULT_SCOPE = Scope()
 
 
 def _ts(value: dt.datetime | str) -> Column:
-    return F.lit(value).cast("timestamp")
+    return F.lit(str(value)).cast("timestamp")  # as text, read in the session's time zone
 
 
 # ---------------------------------------------------------------------------

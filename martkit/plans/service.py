@@ -45,7 +45,7 @@ def problem_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_problems(problem: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Problems open at ``as_of``; a resolution before the opening counts as resolved then."""
-    at = F.lit(as_of).cast(problem.schema["opened_on_timestamp"].dataType)
+    at = F.lit(str(as_of)).cast(problem.schema["opened_on_timestamp"].dataType)
     resolved = F.greatest(F.col("resolved_on_timestamp"), F.col("opened_on_timestamp"))
     return problem.where(
         (F.col("opened_on_timestamp") <= at) & (F.col("resolved_on_timestamp").isNull() | (resolved > at))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path and spark.sparkContext.master.partition("[")[0] == "local":
+        # one machine runs everything, so a folder of its own is shared by all
+        path = tempfile.mkdtemp(prefix="martkit-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
-        # the session's warehouse is shared storage too; it is used only when no
-        # checkpoint folder is named (for example on a Spark Connect session)
-        path = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return path.rstrip("/")
 
 

@@ -144,11 +144,13 @@ def near_duplicates(
     met = _collisions(met, nodes, matches)
     apart = postings.join(components(met), "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = apart.groupBy("pair").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("pair"), "pair")
-    left, right = (apart.select("pair", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "prefix"))) for x in "ab")
+    apart = apart.join(mixed.select("pair"), "pair").join(nodes.select("node", F.col("n_shingles").alias("size")), "node")
+    left, right = (apart.select("pair", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "prefix", "size"))) for x in "ab")
     pairs = left.join(right, "pair").where(
         # each pair once, at the first posting that both prefixes hold
-        "node_a < node_b and label_a <> label_b and pair = array_min(array_intersect(prefix_a, prefix_b))"
+        "node_a < node_b and label_a <> label_b and pair = array_min(array_intersect(prefix_a, prefix_b)) "
+        # sets that differ more in size than the threshold allows cannot reach it
+        f"and 100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b)"
     )
     met = met.union(_collisions(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), nodes, matches))
     labels = components(_confirmed_links(rows, nodes, components(met), shingle_words, percent))

@@ -87,6 +87,21 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], what: str = "source") ->
     return counted.withColumn(first, guarded.cast(df.schema[first].dataType)).drop("_n")
 
 
+def _not_before_stored(rows: DataFrame, part: list[Column]) -> DataFrame:
+    """Leave out source rows of days before the key's newest stored row.
+
+    Those days are part of the stored state already, so applying one again must not
+    compare its values with what came later.
+    """
+    in_order = Window.partitionBy(*part).orderBy("_origin", "load_date")
+    stored_day = F.first(F.when(F.col("_origin") == 0, F.col("load_date"))).over(in_order)
+    return (
+        rows.withColumn("_stored_day", stored_day)
+        .where((F.col("_origin") == 0) | F.col("_stored_day").isNull() | (F.col("load_date") >= F.col("_stored_day")))
+        .drop("_stored_day")
+    )
+
+
 def _partition_key(df: DataFrame, keys: list[str], is_union: bool) -> list[Column]:
     """Window partitioning for a key, safe over a union of two inputs.
 
@@ -116,7 +131,9 @@ def scd2_merge(
     a current version gains one; a current version whose tracked values differ
     (NULL compared as its type's sentinel, see :func:`comparable`) is expired and a
     new current version is added; otherwise nothing happens. Keys missing from a
-    day stay current and nothing is deleted. Versions keep the source values.
+    day stay current and nothing is deleted. Versions keep the source values. Days
+    before a key's current version are taken as applied, so applying any day again
+    changes nothing.
     """
     keys, tracked = list(keys), list(tracked)
     value_cols = keys + tracked
@@ -130,6 +147,8 @@ def scd2_merge(
         expired = history.where(~F.col("is_current")).select(*value_cols, "is_current", "load_date")
 
     part = _partition_key(union, keys, history is not None)
+    if history is not None:
+        union = _not_before_stored(union, part)
     ordered = Window.partitionBy(*part).orderBy("_origin", "load_date")
     marked = union.withColumn("_cmp", comparable(union, tracked, strict)).withColumn(
         "_prev", F.lag("_cmp").over(ordered)
@@ -155,7 +174,8 @@ def capture_changes(
     differs from that of the key's latest logged row.
 
     ``sources`` may hold several days (one row per key and day), applied in
-    ascending order; ``log`` rows carry ``load_date``. Returns only the new rows.
+    ascending order; ``log`` rows carry ``load_date``. Days before a key's latest
+    logged row are taken as applied. Returns only the new rows.
     """
     keys = list(keys)
     cols = [c for c in sources.columns if c != day_col]
@@ -167,7 +187,10 @@ def capture_changes(
         newest = latest_per_key(log, keys, [F.col("load_date").desc()])
         union = newest.select(*cols, "load_date").withColumn("_origin", F.lit(0)).withColumn("_fp", fingerprint)
         union = union.unionByName(src)
-    w = Window.partitionBy(*_partition_key(union, keys, log is not None)).orderBy("_origin", "load_date")
+    part = _partition_key(union, keys, log is not None)
+    if log is not None:
+        union = _not_before_stored(union, part)
+    w = Window.partitionBy(*part).orderBy("_origin", "load_date")
     prev = F.lag("_fp").over(w)
     marked = union.withColumn("_prev", prev)
     return marked.where(

@@ -24,13 +24,15 @@ from martkit.functions.hashing import row_hash
 from martkit.operators.history import capture_changes, comparable, latest_per_key, scd2_merge
 from martkit.operators.lookups import checked_lookup
 from martkit.session import new_run_dir
-from martkit.sources.history_store import HistoryStore
 from martkit.sources.tables import (
     add_columns,
+    append_table,
     input_table,
+    merge_history,
+    new_table_name,
     overwrite_table,
-    register_path_table,
     scan_table,
+    switch_table,
 )
 
 KEY = "incident_number"
@@ -132,16 +134,9 @@ def apply_extract_day(history: DataFrame, extract: DataFrame, day: dt.date | str
     return history_from_extracts(rows, history)
 
 
-def write_history(history: DataFrame, path: str) -> DataFrame:
-    """Store a history in one commit and return it read back."""
-    overwrite_table(history, path)
-    return scan_table(history.sparkSession, path)
-
-
-def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the incident history from all extracts and store it in a fresh folder."""
-    history = history_from_extracts(extract_table(spark, data_dir))
-    return write_history(history, f"{new_run_dir(spark, 'incident-history')}/incident_history")
+def full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of all extracts as a lazy frame, so reports move only their columns."""
+    return history_from_extracts(extract_table(spark, data_dir))
 
 
 def fingerprint() -> Column:
@@ -171,7 +166,7 @@ def extract_days(extract: DataFrame) -> DataFrame:
 
 
 def incident_snapshot_refresh(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
     """Replace the current incident table with the latest extract, stamped with the load date."""
     extract = extract_table(spark, data_dir)
@@ -180,30 +175,35 @@ def incident_snapshot_refresh(
     rows = extract.where(F.col("extract_date") == F.lit(day)).select(
         *INCIDENT_COLUMNS, load_date.alias("load_date")
     )
-    target = f"{new_run_dir(spark, 'incident-snapshot')}/incident_snapshot"
+    target = target or f"{new_run_dir(spark, 'incident-snapshot')}/incident_snapshot"
     overwrite_table(rows, target)
     return scan_table(spark, target)
 
 
-def incident_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 incident history after applying every extract day in date order.
+def history_sources(extract: DataFrame) -> DataFrame:
+    """The day sources of ``extract`` in the columns of the history."""
+    added = [c for c in extract.columns if c not in ALL_COLUMNS]
+    return day_sources(extract).select(*INCIDENT_COLUMNS, *added, F.col("extract_date").alias("load_date"))
 
-    The days are merged into a :class:`HistoryStore` in one pass and one commit;
-    later days are applied to the same store one at a time, each rewriting only the
-    current versions.
+
+def incident_history_refresh(
+    spark: SparkSession, data_dir: str, table: str | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Apply the extract days in date order to the type-2 history ``table``.
+
+    ``table`` is a catalog table, created when missing. All days are merged in one
+    pass, or ``day`` alone; applying a day again changes nothing.
     """
     extract = extract_table(spark, data_dir)
-    store = HistoryStore(spark, f"{new_run_dir(spark, 'incident-history')}/incident_history")
-    through = latest_day(extract)
-    sources = day_sources(extract).select(*INCIDENT_COLUMNS, F.col("extract_date").alias("load_date"))
-    label = through.isoformat() if through else "empty"
-    history = store.apply(sources, [KEY], TRACKED, f"through_{label}", label)
+    if day is not None:
+        extract = extract.where(F.col("extract_date") == F.lit(day))
+    history = merge_history(spark, table or new_table_name("incident_history"), history_sources(extract), [KEY], TRACKED)
     return history.select(*INCIDENT_COLUMNS, "is_current", "load_date")
 
 
 def incident_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every incident."""
-    history = stored_history(spark, data_dir)
+    history = full_history(spark, data_dir)
     return history.where("is_current").select(*INCIDENT_COLUMNS, "load_date")
 
 
@@ -215,7 +215,7 @@ def history_as_of(history: DataFrame, day: dt.date | str) -> DataFrame:
 
 def incident_history_as_of(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Reconstruct the incident table of a past day (by default the day before the last)."""
-    history = stored_history(spark, data_dir)
+    history = full_history(spark, data_dir)
     if day is None:
         last = latest_day(extract_table(spark, data_dir))
         day = last - dt.timedelta(days=1) if last else dt.date(1900, 1, 1)
@@ -224,7 +224,7 @@ def incident_history_as_of(spark: SparkSession, data_dir: str, day: dt.date | No
 
 def incident_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions per incident with the first and last load dates."""
-    history = stored_history(spark, data_dir)
+    history = full_history(spark, data_dir)
     return history.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("load_date").alias("first_load"),
@@ -234,7 +234,7 @@ def incident_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_reopen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive versions going from resolved to unresolved."""
-    history = stored_history(spark, data_dir)
+    history = full_history(spark, data_dir)
     w = Window.partitionBy(KEY).orderBy("load_date")
     prev = F.lag("resolved_on_timestamp").over(w)
     return (
@@ -290,14 +290,14 @@ def incident_daily_change_counts(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def incident_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append-only change log: a row whenever a number is new or its fingerprint changes."""
+def incident_change_capture(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append to the change log ``table`` whenever a number is new or its fingerprint changes."""
     extract = extract_table(spark, data_dir)
     sources = day_sources(extract).select(*INCIDENT_COLUMNS, F.col("extract_date").alias("load_date"))
-    changes = capture_changes(None, sources, [KEY], fingerprint())
-    target = f"{new_run_dir(spark, 'incident-changes')}/incident_change_log"
-    changes.write.mode("append").parquet(target)
-    return scan_table(spark, target)
+    if table and spark.catalog.tableExists(table):
+        append_table(capture_changes(spark.table(table), sources, [KEY], fingerprint()), table)
+        return spark.table(table)
+    return switch_table(capture_changes(None, sources, [KEY], fingerprint()), table or new_table_name("incident_change_log"))
 
 
 def incident_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,12 +332,16 @@ def incident_duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def history_add_column(
-    spark: SparkSession, data_dir: str, column: str = "assignment_group", sql_type: str = "string"
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "assignment_group",
+    sql_type: str = "string",
+    table: str | None = None,
 ) -> DataFrame:
-    """Add a nullable tracked column to a stored incident history, in place."""
-    history = stored_history(spark, data_dir)
-    path = history.inputFiles()[0].rsplit("/", 1)[0]
-    table = register_path_table(spark, path)
+    """Add a nullable tracked column to the stored incident history ``table``, in place."""
+    table = table or new_table_name("incident_history")
+    if not spark.catalog.tableExists(table):
+        incident_history_refresh(spark, data_dir, table)
     return add_columns(spark, table, {column: sql_type})
 
 

@@ -35,10 +35,10 @@ def read_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PROBLEM_SCHEMA).parquet(f"{data_dir.rstrip('/')}/problem.parquet")
 
 
-def problem_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the problem snapshot with the six reporting columns of every problem."""
+def problem_snapshot_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the problem snapshot ``target`` with the six reporting columns of every problem."""
     problems = read_problems(spark, data_dir).select(*PROBLEM_COLUMNS)
-    target = f"{new_run_dir(spark, 'problem-snapshot')}/problem_snapshot"
+    target = target or f"{new_run_dir(spark, 'problem-snapshot')}/problem_snapshot"
     overwrite_table(problems, target)
     return scan_table(spark, target)
 
@@ -77,10 +77,10 @@ def problem_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def account_lookup_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_lookup_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export distinct (system_id, account_name) pairs as header-first CSV and read it back."""
     accounts = input_table(spark, data_dir, "customer_account")
-    target = f"{new_run_dir(spark, 'account-lookup')}/account_lookup"
+    target = target or f"{new_run_dir(spark, 'account-lookup')}/account_lookup"
     return export_lookup(accounts, ["system_id", "account_name"], target)
 
 

@@ -94,8 +94,8 @@ def threshold_rows(workbook_row: DataFrame) -> DataFrame:
     return typed_sheet(workbook_row, THRESHOLD_SHEET, [], THRESHOLD_COLUMNS)
 
 
-def _append_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    target = f"{new_run_dir(spark, job)}/{job}"
+def _append_and_read(spark: SparkSession, df: DataFrame, job: str, target: str | None) -> DataFrame:
+    target = target or f"{new_run_dir(spark, job)}/{job}"
     append_table(df, target)
     return scan_table(spark, target)
 
@@ -110,16 +110,16 @@ def workbook_sheet_rows(spark: SparkSession, data_dir: str, sheet: str = MAPPING
     return sheet_rows(rows_table(spark, data_dir), sheet).select("file_path", "row_no", "header", "cells")
 
 
-def account_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every accepted mapping sheet to the typed mapping table."""
+def account_mapping_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every accepted mapping sheet to the typed mapping table ``target``."""
     rows = mapping_rows(rows_table(spark, data_dir)).select("file_path", "row_no", *MAPPING_COLUMNS)
-    return _append_and_read(spark, rows, "account_mapping")
+    return _append_and_read(spark, rows, "account_mapping", target)
 
 
-def kpi_threshold_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every accepted threshold sheet to the 22-integer threshold table."""
+def kpi_threshold_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every accepted threshold sheet to the 22-integer threshold table ``target``."""
     rows = threshold_rows(rows_table(spark, data_dir)).select("file_path", "row_no", *THRESHOLD_COLUMNS)
-    return _append_and_read(spark, rows, "kpi_thresholds")
+    return _append_and_read(spark, rows, "kpi_thresholds", target)
 
 
 def threshold_cell_coercion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,8 @@ from martkit.operators.history import scd2_merge, one_row_per_key
 from martkit.operators.paging import walk_listings
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
-from martkit.sources.history_store import HistoryStore
 from martkit.sources.api import fetch_listings, fetch_requests, json_text, probe_status, resolve_requests
-from martkit.sources.tables import input_table, replace_path, scan_table, row_counts
+from martkit.sources.tables import input_table, merge_history, new_table_name, replace_path, row_counts, scan_table
 
 FACT_COLUMNS = [
     "project_id",
@@ -364,10 +363,10 @@ def crawl_listing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_from(spark, data_dir).listing_stats()
 
 
-def test_execution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def test_execution_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Crawl and publish the test-execution fact, refusing an empty result."""
     fact = crawl_from(spark, data_dir).fact
-    target = f"{new_run_dir(spark, 'test-execution')}/test_execution"
+    target = target or f"{new_run_dir(spark, 'test-execution')}/test_execution"
     published, _ = publish_fact(fact, target)
     return published
 
@@ -405,14 +404,12 @@ def fact_history(fact: DataFrame, history: DataFrame | None, as_of) -> DataFrame
     )
 
 
-def test_execution_history_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Type-2 history of the fact, merged into a history store in one commit."""
+def test_execution_history_refresh(spark: SparkSession, data_dir: str, as_of=None, table: str | None = None) -> DataFrame:
+    """Merge the fact into its type-2 history, the catalog table ``table``."""
     import datetime as dt
 
-    day = as_of or dt.date.today()
-    fact = test_execution_refresh(spark, data_dir)
-    store = HistoryStore(spark, f"{new_run_dir(spark, 'test-execution-history')}/test_execution_history")
-    history = store.apply(fact_source(fact, day), [FACT_KEY], FACT_TRACKED, f"day_{day}", str(day))
+    source = fact_source(test_execution_refresh(spark, data_dir), as_of or dt.date.today())
+    history = merge_history(spark, table or new_table_name("test_execution_history"), source, [FACT_KEY], FACT_TRACKED)
     return history.select(*FACT_COLUMNS, "is_current", "load_date")
 
 

@@ -8,11 +8,14 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.history import scd2_merge
+from martkit.session import new_run_dir
+
 
 def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
@@ -88,6 +91,48 @@ def publish_with_log(
     return written
 
 
+def new_table_name(job: str) -> str:
+    """A catalog name no other run uses, for jobs that are given no table."""
+    return f"{job}_{uuid.uuid4().hex}"
+
+
+def switch_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` to a fresh folder, then point the catalog table ``table`` at it.
+
+    ``df`` may read the table it replaces: its old folder is left as it is, so a write
+    that fails changes nothing and running readers finish on the old rows.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, table)
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.read.schema(spark.table(table).schema).parquet(path)
+
+
+def merge_history(
+    spark: SparkSession, table: str, sources: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+) -> DataFrame:
+    """Apply source days to the type-2 history stored as the catalog table ``table``.
+
+    The table is created by the first call. Columns added to it since are tracked too;
+    a source without them leaves them NULL. See :func:`scd2_merge` for the rules.
+    """
+    if not spark.catalog.tableExists(table):
+        return switch_table(scd2_merge(None, sources, keys, tracked), table)
+    stored = spark.table(table)
+    known = {*keys, *tracked, "is_current", "load_date"}
+    added = [field for field in stored.schema if field.name not in known]
+    for field in added:
+        if field.name not in sources.columns:
+            sources = sources.withColumn(field.name, F.lit(None).cast(field.dataType))
+    merged = scd2_merge(stored, sources, keys, [*tracked, *(field.name for field in added)])
+    return switch_table(merged.select(*stored.columns), table)
+
+
 def export_lookup(df: DataFrame, cols: list[str], path: str) -> DataFrame:
     """Publish the distinct ``cols`` rows as header-first CSV, replacing the last export.
 
@@ -126,13 +171,6 @@ def read_lookup_export(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def register_path_table(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
-    """Register an existing table folder in the catalog under a fresh name."""
-    name = f"t_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    return name
-
-
 def add_columns(spark: SparkSession, table: str, fields: dict[str, str]) -> DataFrame:
     """Add nullable columns to a catalog table without rewriting its files.
 

@@ -1,28 +1,24 @@
 """Structured Streaming versions of the incremental jobs.
 
-Each job reads its input table as a file stream, keeps its state either in Spark's
-state store (latest row per incident, distinct order lines, per-project aggregates)
-or in staged micro-batches, and publishes a table per micro-batch through
-:class:`~martkit.sources.versioned.VersionedTable`. The streaming checkpoint and the
-batch-keyed writes make a restart from the checkpoint give the same final table.
+Each job reads its input table as a file stream. A micro-batch writes only the rows it
+changed, to a partition named by its batch id, and the current table is the newest of
+them per key. A batch replayed after a failure replaces its own partition with the same
+rows and reads none that it writes, so a restart from the checkpoint gives the same table.
 ``trigger(availableNow=True)`` processes what has arrived and stops; a long-running
 deployment uses a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.operators.history import latest_per_key
 from martkit.plans import delivery, incidents, testing
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
-from martkit.sources.history_store import HistoryStore
-from martkit.sources.tables import input_table
-from martkit.sources.versioned import StagedRows, VersionedTable, max_value
+from martkit.sources.tables import input_table, merge_history, new_table_name
 
 
 def _stream(spark: SparkSession, source: tuple[str, str], max_files: int | None) -> DataFrame:
@@ -48,6 +44,23 @@ def _folders(spark: SparkSession, job: str, state_dir: str | None) -> str:
     return state_dir.rstrip("/") if state_dir else new_run_dir(spark, job)
 
 
+def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write the rows of one micro-batch, replacing those of an earlier attempt."""
+    rows.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{root}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of all micro-batches with their ``batch`` id."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(root)
+
+
+def newest_batch(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the rows that its newest micro-batch wrote."""
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_batch"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch") == F.col("_batch"))
+    return rows.join(newest, same, "left_semi").drop("batch")
+
+
 # ---------------------------------------------------------------------------
 # Newest row per incident, late rows included
 # ---------------------------------------------------------------------------
@@ -64,25 +77,18 @@ def stream_incident_latest(
 ) -> DataFrame:
     """Upsert the newest extracted row of every incident from a stream of extract files.
 
-    The state store keeps one row per number: the greatest (extract_date, updated_on);
-    older rows arriving late never replace it. Each micro-batch merges the numbers it
-    changed into the current table.
+    A micro-batch is reduced to its newest row per number; the greatest
+    (extract_date, updated_on) over all batches wins, however late a row arrives.
     """
     root = _folders(spark, "incident-latest-stream", state_dir)
-    table = VersionedTable(spark, f"{root}/incident_current")
-    rows = _stream(spark, source, max_files).where(F.col(incidents.KEY).isNotNull())
-    newest = rows.groupBy(incidents.KEY).agg(
-        F.max(F.struct("extract_date", "updated_on", *incidents.TRACKED)).alias("row")
-    ).select(incidents.KEY, "row.*")
+    rows = _stream(spark, source, max_files).where(F.col(incidents.KEY).isNotNull()).select(*incidents.ALL_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*incidents.ALL_COLUMNS)
-        current = table.read()
-        merged = changed if current is None else latest_per_key(current.unionByName(changed), [incidents.KEY], latest_order())
-        table.write(merged, f"v{batch_id:012d}")
+        write_batch(latest_per_key(batch, [incidents.KEY], latest_order()), f"{root}/changes", batch_id)
 
-    _run(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint")
-    return table.read()
+    _run(rows.writeStream.foreachBatch(upsert), f"{root}/_checkpoint")
+    changes = read_batches(spark, f"{root}/changes", rows.schema).drop("batch")
+    return latest_per_key(changes, [incidents.KEY], latest_order())
 
 
 def incident_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,49 +108,30 @@ def stream_incident_history(
     state_dir: str | None = None,
     max_files: int | None = None,
     ends: bool = True,
+    table: str | None = None,
 ) -> DataFrame:
-    """Maintain the type-2 incident history from extract rows arriving in day order.
-
-    Rows are staged per micro-batch. A day is complete once a later day's rows have
-    arrived, or when the stream ends (``ends``; pass False when the run only stops
-    and more rows of the last day may follow). Complete days not yet applied are
-    applied in one pass into a :class:`HistoryStore`, which rewrites only the current
-    versions; the committed version records the last day it covers, so each day is
-    applied exactly once, also after a restart.
+    """Maintain the type-2 incident history ``table`` from extract rows arriving in day order.
+
+    Spark's file sink stages every row once, by extract day. A day is complete once a
+    later day's rows have arrived, or when the stream ends (``ends``; pass False when
+    the run only stops and more rows of the last day may follow). Complete days after
+    the newest version of the history are merged in one pass. Where the catalog has no
+    such table, it is built from all staged days.
     """
     root = _folders(spark, "incident-history-stream", state_dir)
+    table = table or new_table_name("incident_history")
     stream = _stream(spark, source, max_files)
-    staged = StagedRows(spark, f"{root}/staged", stream.schema)
-    history = HistoryStore(spark, f"{root}/incident_history")
-
-    def apply_complete(final: bool) -> None:
-        rows = staged.read()
-        latest = history.latest()
-        applied = dt.date.fromisoformat(latest[1]) if latest else None
-        newest = max_value(rows, "extract_date")
-        if newest is None:
-            return
-        ready = rows.where(F.col("extract_date") <= F.lit(newest)) if final else rows.where(
-            F.col("extract_date") < F.lit(newest)
-        )
+    staging = stream.writeStream.format("parquet").partitionBy("extract_date").option("path", f"{root}/staged")
+    _run(staging, f"{root}/_checkpoint")
+
+    ready = spark.read.schema(stream.schema).parquet(f"{root}/staged")
+    if not ends:
+        ready = ready.where(F.col("extract_date") < F.lit(incidents.latest_day(ready)))
+    if spark.catalog.tableExists(table):
+        applied = spark.table(table).agg(F.max("load_date")).first()[0]
         if applied is not None:
             ready = ready.where(F.col("extract_date") > F.lit(applied))
-        through = max_value(ready, "extract_date")
-        if through is None:
-            return
-        sources = incidents.day_sources(ready).select(
-            *incidents.INCIDENT_COLUMNS, F.col("extract_date").alias("load_date")
-        )
-        history.apply(sources, [incidents.KEY], incidents.TRACKED, f"through_{through.isoformat()}", through.isoformat())
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staged.write(batch, batch_id)
-        apply_complete(final=False)
-
-    _run(stream.writeStream.foreachBatch(on_batch), f"{root}/_checkpoint")
-    if ends:
-        apply_complete(final=True)
-    return history.read()
+    return merge_history(spark, table, incidents.history_sources(ready), [incidents.KEY], incidents.TRACKED)
 
 
 def incident_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +157,10 @@ def stream_order_values(
 
     Repeated copies of an order line are dropped by the state store (keyed by
     order id), lines are rated against the static rate lookup, and the per-project
-    sum and maxima are streaming aggregates; each micro-batch replaces the changed
-    projects in the aggregate table. Values are converted when read.
+    sum and maxima are streaming aggregates; each micro-batch writes the aggregates of
+    the projects it changed. Values are converted when read.
     """
     root = _folders(spark, "order-value-stream", state_dir)
-    table = VersionedTable(spark, f"{root}/project_line_aggregates")
     lines = _stream(spark, source, max_files).select("order_id", "Project_ID", "Project_Order_Net_Value")
     distinct = lines.dropDuplicates(["order_id"])
     parsed = distinct.select(
@@ -185,18 +171,10 @@ def stream_order_values(
     aggregates = delivery.line_aggregates(delivery.rated_lines(parsed, exchange_rate))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        if current is None:
-            merged = batch
-        else:
-            kept = current.join(batch.select("line_project_id"), current["line_project_id"].eqNullSafe(batch["line_project_id"]), "left_anti")
-            merged = kept.unionByName(batch)
-        table.write(merged, f"v{batch_id:012d}")
+        write_batch(batch, f"{root}/changes", batch_id)
 
     _run(aggregates.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint")
-    per_project = table.read()
-    if per_project is None:
-        per_project = spark.createDataFrame([], aggregates.schema)
+    per_project = newest_batch(read_batches(spark, f"{root}/changes", aggregates.schema), "line_project_id")
     return delivery.finish_order_values(projects, per_project)
 
 
@@ -221,37 +199,26 @@ def stream_test_execution(
 ) -> DataFrame:
     """Build the test-execution fact from API responses arriving as a stream.
 
-    Responses are staged per micro-batch. After each batch only the projects that
-    batch touched are crawled again, over all their staged responses, and their rows
-    replace the earlier ones in the published fact. A listing yields rows only once
+    Responses are staged per micro-batch, partitioned by project. After each batch only
+    the projects that batch touched are crawled again, over all their staged responses,
+    and their rows take the place of earlier ones in the fact. A listing yields rows only once
     its stop rule is reached, so rows published mid-stream are final, and when the
     stream ends the fact equals the batch crawl over the same responses.
     """
     root = _folders(spark, "test-execution-stream", state_dir)
     stream = _stream(spark, source, max_files)
-    staged = StagedRows(spark, f"{root}/staged", stream.schema)
-    fact = VersionedTable(spark, f"{root}/test_execution")
+    fact_schema = testing.Crawl(spark.createDataFrame([], stream.schema), projects).fact.schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staged.write(batch, batch_id)
-        touched = staged.read().join(
-            batch.select("project_id").distinct(), "project_id", "left_semi"
-        )
-        touched_projects = projects.join(batch.select("project_id").distinct(), "project_id", "left_semi")
-        fresh = testing.Crawl(touched, touched_projects).fact
-        current = fact.read()
-        if current is None:
-            merged = fresh
-        else:
-            kept = current.join(batch.select("project_id").distinct(), "project_id", "left_anti")
-            merged = kept.unionByName(fresh)
-        fact.write(merged, f"v{batch_id:012d}")
+        write_batch(batch, f"{root}/staged", batch_id, ["project_id"])
+        staged = read_batches(spark, f"{root}/staged", stream.schema)
+        touched = staged.where(F.col("batch") == batch_id).select("project_id").distinct()
+        responses = staged.where(F.col("batch") <= batch_id).drop("batch").join(touched, "project_id", "left_semi")
+        fresh = testing.Crawl(responses, projects.join(touched, "project_id", "left_semi")).fact
+        write_batch(fresh, f"{root}/fact", batch_id)
 
     _run(stream.writeStream.foreachBatch(on_batch), f"{root}/_checkpoint")
-    published = fact.read()
-    if published is None:
-        return testing.Crawl(staged.read(), projects).fact
-    return published
+    return newest_batch(read_batches(spark, f"{root}/fact", fact_schema), "project_id")
 
 
 def test_execution_stream(spark: SparkSession, data_dir: str) -> DataFrame:

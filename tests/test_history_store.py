@@ -1,39 +1,85 @@
-"""A history applied day by day into the store equals the history built in one pass."""
+"""A type-2 history stored as a catalog table: day by day, day again, failed and widened."""
 
 from __future__ import annotations
 
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_as_tuples
+from martkit.operators.history import capture_changes
 from martkit.plans import incidents as inc
-from martkit.sources.history_store import HistoryStore
+from martkit.plans import testing
+from martkit.sources.tables import add_columns, merge_history, scan_table
+
+
+@pytest.fixture
+def table(spark):
+    name = f"history_{uuid.uuid4().hex}"
+    yield name
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
+def merge(spark, table, rows):
+    return merge_history(spark, table, inc.history_sources(rows), [inc.KEY], inc.TRACKED)
 
-def test_store_day_by_day_equals_bulk(spark, small_dir, tmp_path):
-    extract = inc.extract_table(spark, small_dir)
-    store = HistoryStore(spark, str(tmp_path / "history"))
-    days = sorted(r[0] for r in extract.select("extract_date").distinct().collect())
+
+def test_day_by_day_equals_bulk_and_any_day_again_changes_nothing(spark, tiny_dir, table):
+    extract = inc.extract_table(spark, tiny_dir)
+    days = sorted(r[0] for r in extract.select("extract_date").distinct().collect() if r[0])
     for day in days:
-        rows = inc.day_sources(extract.where(F.col("extract_date") == F.lit(day))).select(
-            *inc.INCIDENT_COLUMNS, F.col("extract_date").alias("load_date")
-        )
-        store.apply(rows, [inc.KEY], inc.TRACKED, version=day.isoformat(), tag=day.isoformat())
-    assert rows_as_tuples(store.read()) == rows_as_tuples(inc.history_from_extracts(extract))
-    # applying the last day again commits a version that changes nothing
-    last = inc.day_sources(extract.where(F.col("extract_date") == F.lit(days[-1]))).select(
-        *inc.INCIDENT_COLUMNS, F.col("extract_date").alias("load_date")
-    )
-    again = store.apply(last, [inc.KEY], inc.TRACKED, version="9999-rerun")
-    assert rows_as_tuples(again) == rows_as_tuples(inc.history_from_extracts(extract))
-
-
-def test_unfinished_apply_is_invisible(spark, small_dir, tmp_path):
-    extract = inc.extract_table(spark, small_dir)
-    store = HistoryStore(spark, str(tmp_path / "history"))
-    first = inc.day_sources(extract.where(F.col("extract_date") == F.lit(extract.agg(F.min("extract_date")).first()[0])))
-    rows = first.select(*inc.INCIDENT_COLUMNS, F.col("extract_date").alias("load_date"))
-    store.apply(rows, [inc.KEY], inc.TRACKED, version="a")
-    before = rows_as_tuples(store.read())
-    # a folder written without its commit entry is ignored
-    rows.withColumn("is_current", F.lit(False)).write.partitionBy("is_current").parquet(str(tmp_path / "history" / "v" / "version=b"))
-    assert rows_as_tuples(store.read()) == before
+        stored = inc.incident_history_refresh(spark, tiny_dir, table, day)
+    want = rows_as_tuples(inc.full_history(spark, tiny_dir))
+    assert rows_as_tuples(stored) == want
+    for day in [*days, None]:
+        inc.incident_history_refresh(spark, tiny_dir, table, day)
+        assert rows_as_tuples(spark.table(table)) == want
+
+
+def test_change_log_ignores_days_it_holds(spark, tiny_dir, table):
+    want = rows_as_tuples(inc.incident_change_capture(spark, tiny_dir, table))
+    assert rows_as_tuples(inc.incident_change_capture(spark, tiny_dir, table)) == want
+    first = inc.extract_table(spark, tiny_dir)
+    first = first.where(F.col("extract_date") == F.lit(inc.first_day(first)))
+    again = capture_changes(spark.table(table), inc.history_sources(first), [inc.KEY], inc.fingerprint())
+    assert again.count() == 0
+
+
+def test_failed_merge_leaves_the_history(spark, tiny_dir, table):
+    extract = inc.extract_table(spark, tiny_dir)
+    before = rows_as_tuples(merge(spark, table, extract))
+    broken = extract.withColumn("company", F.raise_error(F.lit("unreadable row")).cast("string"))
+    with pytest.raises(Exception, match="unreadable row"):
+        merge(spark, table, broken)
+    assert rows_as_tuples(spark.table(table)) == before
+
+
+def test_refresh_after_a_column_was_added(spark, tiny_dir, table):
+    extract = inc.extract_table(spark, tiny_dir)
+    last = inc.latest_day(extract)
+    merge(spark, table, extract)
+    add_columns(spark, table, {"assignment_group": "string"})
+    later = extract.where(F.col("extract_date") == F.lit(last)).withColumn("extract_date", F.date_add("extract_date", 1))
+    unchanged = spark.table(table).count()
+    assert merge(spark, table, later).count() == unchanged
+    merged = merge(spark, table, later.withColumn("assignment_group", F.lit("network")))
+    numbers = later.where(F.col(inc.KEY).isNotNull()).select(inc.KEY).distinct().count()
+    assert merged.where("is_current and assignment_group = 'network'").count() == numbers
+    assert merged.count() == unchanged + numbers
+
+
+def test_execution_history_rerun(spark, tiny_dir, table):
+    first = rows_as_tuples(testing.test_execution_history_refresh(spark, tiny_dir, "2026-12-01", table))
+    for day in ["2026-12-01", "2026-12-02", "2026-11-30"]:
+        assert rows_as_tuples(testing.test_execution_history_refresh(spark, tiny_dir, day, table)) == first
+
+
+def test_second_run_on_one_target(spark, tiny_dir, tmp_path):
+    from martkit.plans import service, sheets
+
+    mapping, problems = str(tmp_path / "mapping"), str(tmp_path / "problems")
+    once = sheets.account_mapping_load(spark, tiny_dir, mapping).count()
+    assert sheets.account_mapping_load(spark, tiny_dir, mapping).count() == 2 * once
+    service.problem_snapshot_refresh(spark, tiny_dir, problems)
+    assert service.problem_snapshot_refresh(spark, tiny_dir, problems).count() == scan_table(spark, f"{tiny_dir}/problem.parquet").count()

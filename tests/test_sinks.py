@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import rows_as_tuples
 from martkit.plans import incidents
-from martkit.sources.tables import add_columns, export_lookup, publish_with_log, register_path_table, scan_table
+from martkit.sources.tables import add_columns, export_lookup, new_table_name, publish_with_log, scan_table
 
 
 def test_lookup_export_round_trip(spark, tmp_path):
@@ -34,11 +34,10 @@ def test_publish_with_log_appends_the_same_rows(spark, tmp_path):
 
 
 def test_added_column_reads_null_without_rewrite(spark, small_dir):
-    history = incidents.stored_history(spark, small_dir)
-    path = history.inputFiles()[0].rsplit("/", 1)[0]
+    table = new_table_name("incident_history")
+    history = incidents.incident_history_refresh(spark, small_dir, table)
     before = rows_as_tuples(history)
     files = sorted(history.inputFiles())
-    table = register_path_table(spark, path)
     widened = add_columns(spark, table, {"assignment_group": "string"})
     assert widened.columns[-1] == "assignment_group"
     assert widened.where("assignment_group is not null").count() == 0

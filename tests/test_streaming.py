@@ -81,6 +81,44 @@ def test_history_stream_matches_batch_and_restarts(spark, small_dir, tmp_path):
     assert rows_as_tuples(got) == rows_as_tuples(want)
 
 
+def forget_last_commit(state):
+    """Leave the checkpoint as a stop between writing a batch and recording it would."""
+    folder = os.path.join(state, "_checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(folder) if name.isdigit())
+    os.remove(os.path.join(folder, str(last)))
+    crc = os.path.join(folder, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize(
+    "name, job, batch_job",
+    [
+        ("incident_extract", jobs.stream_incident_latest, incidents.incident_latest_per_key),
+        ("incident_extract", jobs.stream_incident_history, incidents.incident_history_refresh),
+        ("project_order", jobs.stream_order_values, delivery.project_order_value),
+        ("api_page", jobs.stream_test_execution, testing.test_execution_refresh),
+    ],
+)
+def test_restart_after_an_unrecorded_batch(spark, tiny_dir, tmp_path, name, job, batch_job):
+    table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+    rows = list(range(table.num_rows))
+    if name == "incident_extract":
+        rows.sort(key=lambda i: str(table["extract_date"][i].as_py()))
+    size = len(rows) // 3 + 1
+    source = write_chunks(table, str(tmp_path / "in"), name, [rows[i : i + size] for i in range(0, len(rows), size)])
+    static = {
+        "project_order": lambda: [input_table(spark, tiny_dir, "project"), input_table(spark, tiny_dir, "exchange_rate")],
+        "api_page": lambda: [work_list(rows_table(spark, tiny_dir))],
+    }.get(name, list)()
+    state = str(tmp_path / "state")
+    job(spark, source, *static, state_dir=state, max_files=1)
+    forget_last_commit(state)
+    got = job(spark, source, *static, state_dir=state, max_files=1)
+    want = batch_job(spark, tiny_dir)
+    assert rows_as_tuples(got.select(*want.columns)) == rows_as_tuples(want)
+
+
 def test_order_value_stream_counts_copies_once(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/project_order.parquet")
     chunks = split(table.num_rows, 3)

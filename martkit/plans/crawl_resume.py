@@ -1,24 +1,25 @@
 """A test-management crawl that can be stopped at any point and started again.
 
-Each level of the crawl is written to the state folder and recorded in a progress
-log once the write has finished: the probes, the run listings, then the content
-listings in buckets of runs (hash of project and run id). A restart skips recorded
-steps and re-does an unrecorded one from scratch (its folder is overwritten), so no
-work is doubled or lost. The fact is published once, after the last bucket, from
-the recorded levels only.
+Every step writes to a folder of its own and counts once a row naming that folder is in
+the progress table: the run listing, then content listings some runs at a time, then the
+fact. A restart takes up the listings that no recorded step holds, however the earlier
+run had divided them, so no listing is lost or doubled.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from martkit.operators.paging import walk_listings
 from martkit.plans import testing
 from martkit.session import new_run_dir
 
-PROGRESS_SCHEMA = "step string"
+PROGRESS_SCHEMA = "step string, folder string"
+LISTING = ["project_id", "parent_id"]
 DEFAULT_BUCKETS = 4
 
 
@@ -26,18 +27,13 @@ class Interrupted(RuntimeError):
     """Raised by ``stop_after`` to simulate a crawl stopped between two steps."""
 
 
-class _Progress:
-    def __init__(self, spark: SparkSession, state: str):
-        self.spark, self.path = spark, f"{state}/_progress"
-
-    def done(self) -> set[str]:
-        try:
-            return {r.step for r in self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect()}
-        except AnalysisException:
-            return set()
-
-    def record(self, step: str) -> None:
-        self.spark.createDataFrame([(step,)], PROGRESS_SCHEMA).write.mode("append").parquet(self.path)
+def _recorded(spark: SparkSession, state: str, step: str) -> list[str]:
+    """Folders of the finished writes of one step."""
+    try:
+        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state}/_progress").where(F.col("step") == step).collect()
+    except AnalysisException:  # nothing recorded yet
+        return []
+    return [r.folder for r in rows]
 
 
 def resumable_crawl(
@@ -49,64 +45,62 @@ def resumable_crawl(
 ) -> DataFrame:
     """Run (or resume) the crawl recorded under ``state`` and return the published fact.
 
-    ``stop_after`` stops the run with :class:`Interrupted` after that many new steps.
+    The open content listings are read in ``buckets`` steps. ``stop_after`` stops the run
+    with :class:`Interrupted` after that many steps. An empty fact is returned but not
+    published.
     """
     state = state.rstrip("/")
     crawl = testing.crawl_from(spark, data_dir)
-    progress = _Progress(spark, state)
-    done = progress.done()
-    performed = [0]
-
-    def step(name: str, build) -> None:
-        if name in done:
-            return
-        if stop_after is not None and performed[0] >= stop_after:
-            raise Interrupted(f"stopped before {name}")
-        build().write.mode("overwrite").parquet(f"{state}/{name}")
-        progress.record(name)
-        performed[0] += 1
-
-    step("probes", lambda: crawl.probes)
-    probes = spark.read.parquet(f"{state}/probes")
-    recorded = testing.Crawl(crawl.pages, crawl.projects)
-    found = probes.where(F.col("status") == "found").select("project_id")
-
-    def runs() -> DataFrame:
-        listings = found.select(
-            "project_id", F.lit("testruns").alias("endpoint"), F.lit(None).cast("bigint").alias("parent_id")
+    performed = 0
+
+    def write(step: str, **frames: DataFrame) -> str:
+        nonlocal performed
+        if performed == stop_after:
+            raise Interrupted(f"stopped before {step}")
+        performed += 1
+        folder = f"{state}/{step}-{uuid.uuid4().hex}"
+        for name, frame in frames.items():
+            frame.write.parquet(f"{folder}/{name}")
+        return folder
+
+    def record(step: str, folder: str) -> None:
+        spark.createDataFrame([(step, folder)], PROGRESS_SCHEMA).write.mode("append").parquet(f"{state}/_progress")
+
+    published = _recorded(spark, state, "fact")
+    if published:
+        return spark.read.parquet(f"{published[0]}/rows")
+
+    if not _recorded(spark, state, "runs"):
+        record("runs", write("runs", rows=crawl.runs))
+    runs = spark.read.parquet(f"{_recorded(spark, state, 'runs')[0]}/rows")
+
+    wanted = runs.where(F.col("id").isNotNull()).select("project_id", F.col("id").alias("parent_id")).distinct()
+    finished = _recorded(spark, state, "contents")
+    if finished:
+        wanted = wanted.join(spark.read.parquet(*[f"{folder}/listings" for folder in finished]), LISTING, "left_anti")
+    for bucket in range(buckets):
+        listings = wanted.where(F.pmod(F.hash(*LISTING), F.lit(buckets)) == bucket)
+        if listings.isEmpty():
+            continue
+        pages = crawl.pages.join(listings, LISTING, "left_semi")
+        resolved = testing.Crawl(pages, crawl.projects).resolved("contents")
+        items, _ = walk_listings(listings.withColumn("endpoint", F.lit("contents")), resolved, "contents")
+        rows = testing.flatten(
+            items, testing.CONTENT_FIELDS, [F.col("project_id"), F.col("parent_id").alias("testrun_id")]
         )
-        items, _ = walk_listings(listings, recorded.resolved("testruns"), "testruns")
-        return testing.flatten(items, testing.RUN_FIELDS, [F.col("project_id")])
+        record("contents", write("contents", listings=listings, rows=rows))
 
-    step("runs", runs)
-    run_rows = spark.read.parquet(f"{state}/runs")
-    keyed_runs = run_rows.where(F.col("id").isNotNull()).withColumn(
-        "_bucket", F.pmod(F.hash("project_id", "id"), F.lit(buckets))
+    finished = _recorded(spark, state, "contents")
+    contents = (
+        spark.read.parquet(*[f"{folder}/rows" for folder in finished])
+        if finished
+        else spark.createDataFrame([], crawl.contents.schema)
     )
-    for bucket in range(buckets):
-
-        def contents(b=bucket) -> DataFrame:
-            listings = keyed_runs.where(F.col("_bucket") == b).select(
-                "project_id", F.lit("contents").alias("endpoint"), F.col("id").alias("parent_id")
-            )
-            items, _ = walk_listings(listings, recorded.resolved("contents"), "contents")
-            return testing.flatten(
-                items, testing.CONTENT_FIELDS, [F.col("project_id"), F.col("parent_id").alias("testrun_id")]
-            )
-
-        step(f"contents_{bucket:04d}", contents)
-
-    if stop_after is not None and performed[0] >= stop_after and "published" not in done:
-        raise Interrupted("stopped before publishing")
-    contents_rows = spark.read.parquet(*[f"{state}/contents_{b:04d}" for b in range(buckets)])
-    fact = testing.fact_from(run_rows, contents_rows)
-    target = f"{state}/test_execution"
-    if "published" not in done:
-        published, ok = testing.publish_fact(fact, target)
-        progress.record("published")
-        if not ok:
-            return published
-    return spark.read.parquet(target)
+    folder = write("fact", rows=testing.fact_from(runs, contents))
+    fact = spark.read.parquet(f"{folder}/rows")
+    if not fact.isEmpty():
+        record("fact", folder)
+    return fact
 
 
 def test_crawl_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,6 +161,27 @@ def test_crawl_resume_equals_uninterrupted(spark, small_dir, tmp_path, stop_afte
     assert rows_as_tuples(again) == rows_as_tuples(want)
 
 
+def test_crawl_resumed_with_other_buckets(spark, small_dir, tmp_path):
+    from martkit.plans import crawl_resume
+
+    state = str(tmp_path / "state")
+    with pytest.raises(crawl_resume.Interrupted):
+        crawl_resume.resumable_crawl(spark, small_dir, state, buckets=4, stop_after=3)
+    got = crawl_resume.resumable_crawl(spark, small_dir, state, buckets=3)
+    assert rows_as_tuples(got) == rows_as_tuples(testing.crawl_from(spark, small_dir).fact)
+
+
+def test_empty_crawl_restarted(spark, tiny_dir, tmp_path):
+    from martkit.plans import crawl_resume
+
+    data, state = tmp_path / "data", str(tmp_path / "state")
+    data.mkdir()
+    pq.write_table(pq.read_table(f"{tiny_dir}/api_page.parquet").slice(0, 0), data / "api_page.parquet")
+    pq.write_table(pq.read_table(f"{tiny_dir}/workbook_row.parquet"), data / "workbook_row.parquet")
+    for _ in range(2):
+        assert crawl_resume.resumable_crawl(spark, str(data), state).count() == 0
+
+
 def test_test_execution_stream_restart(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/api_page.parquet")
     order = sorted(range(table.num_rows), key=lambda i: table["fetched_at"][i].as_py())

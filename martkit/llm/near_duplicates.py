@@ -71,7 +71,7 @@ def _describe(batches, shingle_words: int, coordinates: int):
 
 
 def _confirm(key, cluster: pa.Table, shingle_words: int, percent: int) -> pa.Table:
-    """Links between sets of one cluster, or between two of its blocks; no link closes a circle."""
+    """Sets of one cluster, or of two of its blocks, that links connect: each with one that stands for all."""
     _, low, high = (k.as_py() for k in key)
     cluster = cluster.combine_chunks()
     nodes, block = cluster.column("node").to_numpy(), cluster.column("block").to_numpy()
@@ -83,7 +83,7 @@ def _confirm(key, cluster: pa.Table, shingle_words: int, percent: int) -> pa.Tab
     begin = np.concatenate([[0], np.cumsum(sizes)])
     distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
     held = np.zeros(len(distinct), dtype=bool)
-    root, links = np.arange(len(nodes)), []
+    root = np.arange(len(nodes))
     for k in range(len(nodes) if low == high else int((block == low).sum())):
         first = k + 1 if low == high else int((block == low).sum())
         if first == len(nodes):
@@ -95,9 +95,8 @@ def _confirm(key, cluster: pa.Table, shingle_words: int, percent: int) -> pa.Tab
         for other in first + np.flatnonzero(100 * both >= percent * (sizes[k] + sizes[first:] - both)):
             if root[k] != root[other]:
                 root[root == root[other]] = root[k]
-                links.append((nodes[k], nodes[other]))
-    a, b = zip(*links) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    linked = root != np.arange(len(nodes))
+    return pa.table({"a": nodes[root[linked]], "b": nodes[linked]})
 
 
 def near_duplicates(
@@ -142,7 +141,8 @@ def near_duplicates(
     hubs = postings.groupBy("pair").agg(F.min("node").alias("a"))
     met = postings.join(hubs, "pair").where("a < node").select("a", F.col("node").alias("b")).distinct()
     met = _collisions(met, nodes, matches)
-    apart = postings.join(components(met), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    near = components(met)
+    apart = postings.join(near, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = apart.groupBy("pair").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = apart.join(mixed.select("pair"), "pair").join(nodes.select("node", F.col("n_shingles").alias("size")), "node")
     left, right = (apart.select("pair", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "prefix", "size"))) for x in "ab")
@@ -152,7 +152,8 @@ def near_duplicates(
         # sets that differ more in size than the threshold allows cannot reach it
         f"and 100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b)"
     )
-    met = met.union(_collisions(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), nodes, matches))
+    met = _collisions(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), nodes, matches)
+    met = met.union(near.where("node <> label").select("label", "node"))
     labels = components(_confirmed_links(rows, nodes, components(met), shingle_words, percent))
 
     named = described.join(labels, "node", "left").withColumn(

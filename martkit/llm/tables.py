@@ -20,27 +20,27 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Smallest node reachable from every linked node: (node, label).
+    """One node of each component as the label of all its nodes: (node, label).
 
-    ``links`` has columns a and b. Each round takes the smallest label among a node's
-    neighbours and then the label of that label, so the rounds grow with the logarithm
-    of the longest chain rather than with its length.
+    ``links`` has columns a and b, whose values should be hashes. Each round merges every
+    node into the smallest of its neighbours and itself, and keeps the links between
+    nodes still apart. With hashes as ids, about half of the nodes vanish per round, so
+    long chains take few rounds; a group around one node takes one or two.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(both.distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
-    while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        step = labels.join(near, labels.node == near.a).select(
-            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
-        )
-        above = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
-        step = stored(
-            step.join(above, "label").select("node", "old", F.least("label", "top").alias("label")), "labels"
-        )
-        labels = step.select("node", "label")
-        if step.where("old <> label").isEmpty():
-            return labels
+    labels = None
+    while labels is None or not links.isEmpty():
+        both = links.select("a", "b").union(links.select("b", "a"))
+        near = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
+        if labels is None:
+            labels = near
+        else:
+            further = near.select(F.col("node").alias("label"), F.col("label").alias("next"))
+            labels = labels.join(further, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+        for side in "ab":
+            merged = near.select(F.col("node").alias(side), F.col("label").alias(f"to_{side}"))
+            links = links.join(merged, side)
+        links = stored(links.where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "links")
+    return stored(labels, "components")
 
 
 SMALL_ROWS = 1_000_000

@@ -547,6 +547,13 @@ def delivery_log_loaded_on(
     )
 
 
+def delivery_log_partitioned_read(
+    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 12, 2)
+) -> DataFrame:
+    """All columns of one load day of the log; other days' partitions are not read."""
+    return loaded_on(build_delivery_log(spark, data_dir, LOG_RUNS), "load_timestamp", day, LOG_DAY)
+
+
 def delivery_log_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the last log row per project and load day, when a day holds several loads."""
     log = build_delivery_log(spark, data_dir, LOG_RUNS + [LOG_EXTRA_RUN])

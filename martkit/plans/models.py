@@ -11,6 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     IDF,
     IndexToString,
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import milestones as ms
-from martkit.plans import incidents, sheets, testing
+from martkit.plans import delivery, incidents, sheets, testing
 from martkit.sources.tables import input_table
 
 HOLDOUT_PERCENT = 20
@@ -47,22 +48,17 @@ def _days(end: str, start: str) -> F.Column:
 
 SLIP_CATEGORIES = ["solid_complexity_level", "stage", "practice_id", "region_id", "project_record_type", "StageName"]
 SLIP_NUMBERS = [
-    "planned_hours_d", "order_amount", "order_lines", "pla_slip", "htd_slip", "uat_slip",
+    "planned_hours_d", "order_value", "order_lines", "pla_slip", "htd_slip", "uat_slip",
     "plan_htd_to_uat", "plan_uat_to_gld", "order_to_start",
 ]
 
 
-def slip_features(project: DataFrame, opportunity: DataFrame, project_order: DataFrame) -> DataFrame:
+def slip_features(project: DataFrame, opportunity: DataFrame, project_order: DataFrame, exchange_rate: DataFrame) -> DataFrame:
     """One row per project: attributes, earlier milestone slips and the go-live slip."""
-    orders = (
-        project_order.select("order_id", "Project_ID", "Project_Order_Net_Value")
-        .distinct()
-        .select(
-            F.col("Project_ID").alias("o_project_id"),
-            F.trim(F.substring_index("Project_Order_Net_Value", "*", 1)).try_cast("double").alias("amount"),
-        )
-        .groupBy("o_project_id")
-        .agg(F.sum("amount").alias("order_amount"), F.count(F.lit(1)).cast("double").alias("order_lines"))
+    orders = delivery.order_values_per_line(project, project_order, exchange_rate).select(
+        F.col("project_id").alias("o_project_id"),
+        F.col("net_value").cast("double").alias("order_value"),
+        F.col("line_count").cast("double").alias("order_lines"),
     )
     opp = opportunity.select("OpportunityID", "StageName", "Expected_Order_Date")
     p = project.join(opp, project["opportunity_id"] == opp["OpportunityID"], "left").join(
@@ -72,7 +68,7 @@ def slip_features(project: DataFrame, opportunity: DataFrame, project_order: Dat
         "project_id",
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in SLIP_CATEGORIES],
         F.col("planned_hours").cast("double").alias("planned_hours_d"),
-        "order_amount",
+        "order_value",
         "order_lines",
         _days("actual_pla_date", "planned_pla_date").alias("pla_slip"),
         _days("actual_htd_date", "planned_htd_date").alias("htd_slip"),
@@ -93,10 +89,8 @@ def milestone_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     it). The penalty keeps predictions near the mean where the attributes carry
     little signal. Trained on projects with a known slip in the ``train`` split.
     """
-    project, opportunity, orders = (
-        input_table(spark, data_dir, n) for n in ("project", "opportunity", "project_order")
-    )
-    rows = slip_features(project, opportunity, orders).withColumn("split", hash_split(F.col("project_id")))
+    inputs = [input_table(spark, data_dir, n) for n in ("project", "opportunity", "project_order", "exchange_rate")]
+    rows = slip_features(*inputs).withColumn("split", hash_split(F.col("project_id")))
     rows = rows.select(
         "*", *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in SLIP_NUMBERS]
     ).na.fill(0.0, SLIP_NUMBERS)
@@ -128,13 +122,13 @@ def milestone_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted priority of every incident in the latest extract, with the held-out split.
+    """Predicted priority of every incident, from its newest row, with the held-out split.
 
     Multinomial logistic regression over TF-IDF of the close notes (whole text,
-    hashed to 2^14 features) and one-hot contact type and company.
+    hashed to 2^14 features; letters of any alphabet belong to words) and the hashed
+    contact type and company.
     """
-    source = incidents.latest_day_source(incidents.extract_table(spark, data_dir))
-    rows = source.select(
+    rows = incidents.incident_latest_per_key(spark, data_dir).select(
         incidents.KEY,
         "priority",
         F.coalesce("close_notes", F.lit("")).alias("notes"),
@@ -143,13 +137,11 @@ def incident_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("split", hash_split(F.col(incidents.KEY)))
     label = StringIndexer(inputCol="priority", outputCol="label", handleInvalid="skip")
     stages = [
-        RegexTokenizer(inputCol="notes", outputCol="tokens", pattern="\\W+", minTokenLength=2),
+        RegexTokenizer(inputCol="notes", outputCol="tokens", pattern=r"(?U)\W+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        StringIndexer(inputCol="contact_type", outputCol="contact_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="company", outputCol="company_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["contact_ix", "company_ix"], outputCols=["contact_oh", "company_oh"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["tfidf", "contact_oh", "company_oh"], outputCol="features"),
+        FeatureHasher(inputCols=["contact_type", "company"], outputCol="origin", numFeatures=1 << 14),
+        VectorAssembler(inputCols=["tfidf", "origin"], outputCol="features"),
     ]
     train = rows.where((F.col("split") == "train") & F.col("priority").isNotNull())
     label_model = label.fit(train)
@@ -178,16 +170,15 @@ def uat_pass_rate_vs_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pass rate is the share of executed items of the project's API test project
     whose result is exactly ``Passed``, in percent. The threshold is ``uat_pass_rate``
-    of the row in force (the last row of the newest accepted threshold file); a
+    of the row in force (the last row of the newest accepted threshold file), the test
+    project that of the project's latest mapping; a
     project breaches when its rate is below it. Without a threshold or executed
     items the flag is NULL.
     """
-    workbook = sheets.rows_table(spark, data_dir)
     mappings = (
-        sheets.mapping_rows(workbook)
-        .where(F.col("psa_project_id").isNotNull() & F.col("test_project_id").isNotNull())
+        sheets.account_mapping_latest(spark, data_dir)
+        .where(F.col("test_project_id").isNotNull())
         .select("psa_project_id", F.col("test_project_id").cast("bigint").alias("test_project_id"))
-        .distinct()
     )
     fact = testing.crawl_from(spark, data_dir).fact
     rates = fact.groupBy(F.col("project_id").alias("test_project_id")).agg(

@@ -1,13 +1,15 @@
 """Word-pair language model with Katz backoff, counted and applied by joins.
 
-Words are lower-cased; every text ends with an end token. The VOCABULARY most used
-words are classes of their own, all others share one class and are told apart by their
-own counts. A pair seen in training keeps its count but for a Good-Turing discount; the
-mass that the discounts free goes to the unseen successors in proportion to their
-single-word probability, scaled so that all successors of a word sum to 1 exactly.
-
-Every token is first scored as if its pair were unseen. The stored tables then hold, for
-every pair and every rare word of the training texts, what it gains over that.
+Words are lower-cased; every text ends with an end token, which also stands before the
+first word of a text. Every word has pair counts of its own. A pair seen in training
+keeps its count but for a Good-Turing discount; the mass that the discounts free goes to
+the unseen successors in proportion to their single-word probability, scaled so that all
+successors of a word, the unknown word among them, sum to 1 exactly.
+
+Every token is first scored as if its pair were unseen, or seen once in a training text,
+and its word as unknown unless it is common. The stored tables then hold what other pairs
+and words gain over that. The most used words and pairs are also held in memory, which
+only saves looking them up in the tables.
 """
 
 from __future__ import annotations
@@ -20,14 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.tables import stored
-from martkit.llm.words import hashed_words
+from martkit.llm.words import hashed_words, mix
 
-VOCABULARY = 1 << 14
-COMMON_WORDS = 1 << 17
+COMMON_WORDS = 1 << 20
 COMMON_PAIRS = 1 << 20
 DISCOUNTED = 5
 END = np.uint64(1 << 63)
-_WORD = np.uint64(1 << 63)  # word items are negative longs, pair items are not
+# items: words are negative longs, pairs of common words are below 2**61, documents
+# begin at 2**61, and hashes of other pairs at 2**62
+_WORD = np.uint64(1 << 63)
+_DOCUMENT = 1 << 61
+_PAIR = np.uint64(1 << 62)
+GAINS = ["item", "uses", "gain", "trained"]
 
 
 def _items(column: pa.Array):
@@ -49,113 +55,127 @@ def discounts(by_count: dict[int, int]) -> np.ndarray:
     return keep
 
 
-class Unigrams:
-    """Training counts: the common words themselves, and the sums that the others need."""
-
-    def __init__(self, common: pa.Table, total: int, distinct: int, single: int, vocabulary: int):
-        words, uses = (common.column(c).to_numpy() for c in ("item", "uses"))
-        order = np.argsort(words.view(np.uint64))
-        self.words, self.uses = words.view(np.uint64)[order], uses[order]
-        self.classes = np.minimum(order, vocabulary)  # rows came by use
-        self.total, self.distinct, self.rare_class = total, distinct, vocabulary
-        named = uses[:vocabulary]
-        rare = total - int(named.sum())
-        # the shared class also holds the unknown word; it gets the share of words seen once
-        self.share = np.zeros(vocabulary + 1)
-        self.share[: len(named)] = named
-        self.share[vocabulary] = rare + 1
-        self.share /= self.share.sum()
-        self.rare, self.unknown = max(rare, 1), min(max(single, 1) / (rare + 1), 0.5) if rare else 1.0
-
-    def word_scores(self, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of a rare word's probability: additive baseline, and within the shared class."""
-        base = np.log10((uses + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-        return base, np.log10(np.where(uses > 0, (1 - self.unknown) * uses / self.rare if self.unknown < 1 else 1.0, self.unknown))
-
-    def look_up(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class and training count of word items, and which of them are common."""
-        if not len(self.words):
-            return np.full(len(items), self.rare_class), np.zeros(len(items), np.int64), np.zeros(len(items), bool)
-        place = np.minimum(np.searchsorted(self.words, items), len(self.words) - 1)
-        common = self.words[place] == items
-        return np.where(common, self.classes[place], self.rare_class), np.where(common, self.uses[place], 0), common
-
-
-def _pairs(classes: np.ndarray, firsts: np.ndarray, start: int) -> np.ndarray:
-    """Pair items: the class before (``start`` for a text's first word) and the word's own."""
-    before = np.empty(len(classes), np.int64)
-    before[1:] = classes[:-1]
-    before[firsts[:-1]] = start
-    return (before << 32) | classes
+def _least_common(by_count: dict[int, int], limit: int) -> int:
+    """The smallest count that at most ``limit`` entries reach."""
+    edge = max(by_count, default=0) + 1
+    for count in sorted(by_count, reverse=True):
+        limit -= by_count[count]
+        if limit < 0:
+            break
+        edge = count
+    return edge
 
 
-def _count_words(batches):
-    for batch in batches:
-        for _, items, _ in _items(batch.column("text")):
-            item, uses = np.unique(items, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), pa.array(uses)], ["item", "uses"])
+class Words:
+    """Single-word probabilities, and the common words with their counts.
 
+    A common word's key is its place here; any other word's key is its item.
+    """
 
-def _count_pairs(batches, words: Unigrams):
-    for batch in batches:
-        for _, items, firsts in _items(batch.column("text")):
-            pair, uses = np.unique(_pairs(words.look_up(items)[0], firsts, words.rare_class + 1), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(uses)], ["item", "uses"])
+    def __init__(self, common: pa.Table, by_count: dict[int, int]):
+        items, uses = (common.column(c).to_numpy() for c in ("item", "uses"))
+        order = np.argsort(items.view(np.uint64))
+        self.items, self.uses = items.view(np.uint64)[order], uses[order]
+        self.total, self.distinct = sum(c * n for c, n in by_count.items()), sum(by_count.values())
+        # the unknown word gets the share of words seen once
+        self.unknown = min(max(by_count.get(1, 0), 1) / (self.total + 1), 0.5) if self.total else 1.0
+        self.totals, self.follow = np.ones(len(items)), np.zeros(len(items))
+
+    def look_up(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of word items, and which of them are common."""
+        if not len(self.items):
+            return items.view(np.int64), np.zeros(len(items), bool)
+        place = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
+        common = self.items[place] == items
+        return np.where(common, place, items.view(np.int64)), common
+
+    def base(self, uses: np.ndarray) -> np.ndarray:
+        """log10 of additively smoothed single-word probabilities."""
+        return np.log10((uses + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
 
+    def share(self, uses: np.ndarray) -> np.ndarray:
+        """Probability of words by their counts; 0 is the unknown word."""
+        return np.where(uses > 0, (1 - self.unknown) * uses / max(self.total, 1), self.unknown)
 
-class Backoff:
-    """Per class before: the total that pair counts are shares of, and the backoff weight."""
+    def of(self, keys: np.ndarray, known: np.ndarray, others: pa.Array) -> np.ndarray:
+        """Values of words: of common ones from ``known``, of others as joined to them."""
+        values = others.fill_null(0).to_numpy(zero_copy_only=False)
+        return np.where(keys >= 0, known[np.maximum(keys, 0)], values) if len(known) else values
 
-    def __init__(self, contexts: pa.Table, words: Unigrams, keep: np.ndarray):
-        size = words.rare_class + 2
-        before, kept, uses, covered, successors = (contexts.column(c).to_numpy() for c in ("before", "kept", "uses", "covered", "successors"))
-        self.keep, self.total, self.weight = keep, np.ones(size), np.ones(size)
-        every = successors == np.count_nonzero(words.share)
-        # a class that every other follows has nothing unseen to give mass to
-        total = np.where(every, kept, np.where(kept < uses, uses, uses + 1.0))
-        self.total[before] = total
-        self.weight[before] = np.where(every, 1.0, (1 - kept / total) / np.maximum(1 - covered, 1e-15))
 
-    def unseen(self, pairs: np.ndarray, words: Unigrams) -> np.ndarray:
-        return np.log10(self.weight[pairs >> 32] * words.share[pairs & 0xFFFFFFFF])
+def _before(keys: np.ndarray, firsts: np.ndarray, end: np.int64) -> np.ndarray:
+    """Key of the word before each; the end token stands before a text's first word."""
+    before = np.empty_like(keys)
+    before[1:] = keys[:-1]
+    before[firsts[:-1]] = end
+    return before
 
-    def gain(self, pairs: np.ndarray, uses: np.ndarray, words: Unigrams) -> np.ndarray:
-        kept = uses * self.keep[np.minimum(uses, DISCOUNTED + 1)]
-        return np.log10(kept / self.total[pairs >> 32]) - self.unseen(pairs, words)
 
+def _pair_items(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    hashed = mix(mix(before.view(np.uint64)) + word.view(np.uint64)) >> np.uint64(2) | _PAIR
+    return np.where((before >= 0) & (word >= 0), before << 30 | word, hashed.view(np.int64))
 
-def _pair_gains(batches, words: Unigrams, backoff: Backoff):
+
+def _count_words(batches):
     for batch in batches:
-        pairs, uses = batch.column("item").to_numpy(), batch.column("uses").to_numpy()
-        gain = pa.array(backoff.gain(pairs, uses, words))
-        yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(np.zeros(len(pairs))), gain, pa.array(np.zeros(len(pairs), np.int64))], ["item", "base", "gain", "known"])
+        for _, items, _ in _items(batch.column("text")):
+            item, uses = np.unique(items, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), pa.array(uses)], ["item", "uses"])
 
 
-def _word_gains(batches, words: Unigrams):
+def _count_pairs(batches, words: Words):
+    end = words.look_up(np.array([END]))[0][0]
     for batch in batches:
-        uses = batch.column("uses").to_numpy()
-        (base, own), (none_base, none_own) = words.word_scores(uses), words.word_scores(np.zeros(1))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("item"), pa.array(base - none_base), pa.array(own - none_own), pa.array(np.ones(len(uses), np.int64))], ["item", "base", "gain", "known"]
-        )
+        held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+        for row, items, firsts in _items(batch.column("text")):
+            word = words.look_up(items)[0]
+            before = _before(word, firsts, end)
+            _, first, place = np.unique(_pair_items(before, word), return_index=True, return_inverse=True)
+            held = np.repeat(held_out[row : row + len(firsts) - 1], np.diff(firsts))
+            uses, asked = (np.bincount(place[x], minlength=len(first)) for x in (~held, held))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], uses, np.minimum(asked, 1))], ["before", "word", "uses", "asked"])
+
+
+def _sum_contexts(batches, words: Words, keep: np.ndarray):
+    for batch in batches:
+        before, word, uses = (batch.column(c).to_numpy() for c in ("before", "word", "uses"))
+        share = words.share(words.of(word, words.uses, batch.column("word_uses")))
+        keys, place = np.unique(before, return_inverse=True)
+        sums = [np.bincount(place, x, len(keys)) for x in (uses * keep[np.minimum(uses, DISCOUNTED + 1)], share)]
+        total = np.bincount(place, uses, len(keys)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, total, *sums)], ["word", "uses", "kept", "covered"])
 
 
-def _score(batches, words: Unigrams, backoff: Backoff, common_pairs: np.ndarray, common_gains: np.ndarray):
+def _pair_gains(batches, words: Words, keep: np.ndarray):
+    """What pairs gain over unseen ones, and over pairs seen once: (item, uses, gain, trained), without uses."""
+    for batch in batches:
+        before, word, uses = (batch.column(c).to_numpy() for c in ("before", "word", "uses"))
+        share = words.share(words.of(word, words.uses, batch.column("word_uses")))
+        kept = uses * keep[np.minimum(uses, DISCOUNTED + 1)]
+        gain = np.log10(kept / words.of(before, words.totals, batch.column("before_total")) / share) - words.of(before, words.follow, batch.column("before_follow"))
+        yield pa.RecordBatch.from_arrays([pa.array(_pair_items(before, word)), pa.nulls(len(uses), pa.int64()), pa.array(gain), pa.array(np.log10(kept / keep[1]))], GAINS)
+
+
+def _score(batches, words: Words, once: float, common_pairs: np.ndarray, common_gains: np.ndarray):
+    end = words.look_up(np.array([END]))[0][0]
+    # what a common word adds as a word and as the one before the next; the last entry is the unknown word
+    base = np.append(words.base(words.uses), words.base(np.zeros(1)))
+    own = np.append(np.log10(words.share(words.uses)) + words.follow, np.log10(words.unknown))
+    own = np.stack([own, np.log10(once) - np.append(np.log10(words.totals), 0)])
     for batch in batches:
-        rows = len(batch.column("text"))
+        rows, trained = len(batch.column("text")), ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         sums, rest = np.zeros((4, rows)), []
         for row, items, firsts in _items(batch.column("text")):
-            classes, uses, common = words.look_up(items)
-            pairs = _pairs(classes, firsts, words.rare_class + 1)
-            base, own = words.word_scores(uses)
-            score = backoff.unseen(pairs, words) + np.where(classes == words.rare_class, own, 0)
-            place = np.minimum(np.searchsorted(common_pairs, pairs), len(common_pairs) - 1)
-            found = common_pairs[place] == pairs
-            score += np.where(found, common_gains[place], 0)
-            for k, values in enumerate((np.ones(len(items)), common, base, score)):
+            keys, common = words.look_up(items)
+            pairs, place = _pair_items(_before(keys, firsts, end), keys), np.where(common, keys, -1)
+            at = np.minimum(np.searchsorted(common_pairs, pairs), len(common_pairs) - 1)
+            found = common_pairs[at] == pairs
+            kind = np.repeat(trained[row : row + len(firsts) - 1], np.diff(firsts)).astype(np.int64)
+            score = own[kind, place] + np.where(found, common_gains[kind, at], 0)
+            for k, values in enumerate((np.ones(len(items)), common, base[place], score)):
                 sums[k, row : row + len(firsts) - 1] = np.add.reduceat(values.astype(float), firsts[:-1])
             owner = np.repeat(np.arange(len(firsts) - 1) + row, np.diff(firsts))
-            rest += [(owner[~common], items[~common].view(np.int64)), (owner[~found], pairs[~found])]
+            rest += [(owner[~common], keys[~common]), (owner[~found], pairs[~found])]
         owner, item = (np.concatenate(x) if x else np.empty(0, np.int64) for x in zip(*rest)) if rest else (np.empty(0, np.int64),) * 2
         order = np.argsort(owner, kind="stable")
         offsets = pa.array(np.searchsorted(owner[order], np.arange(rows + 1)).astype(np.int32))
@@ -166,7 +186,77 @@ def _score(batches, words: Unigrams, backoff: Backoff, common_pairs: np.ndarray,
         yield pa.RecordBatch.from_arrays([figures, pa.ListArray.from_arrays(offsets, pa.array(item[order]))], ["figures", "rest"])
 
 
-def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
+def _stored_alone(df: DataFrame, name: str) -> DataFrame:
+    """Store a table and drop the shuffle files it was made from, which are as large as the texts."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
+
+
+def _by_count(table: DataFrame) -> dict[int, int]:
+    return {r["uses"]: r["count"] for r in table.groupBy("uses").count().collect()}
+
+
+def learn(rows: DataFrame) -> tuple[Words, float, tuple[np.ndarray, np.ndarray], DataFrame]:
+    """The model of texts (text, held_out): common words, what is kept of a pair seen once,
+    common pairs with their gains, and the table.
+
+    The table has the gains of the pairs and words that are not held in memory (item, uses,
+    gain in texts held out, gain in training texts); uses is NULL for pairs. Pairs seen once
+    are left out if no held-out text has them: for their training text they gain nothing.
+    """
+    training = rows.where("not held_out").select("text")
+    single = _stored_alone(training.mapInArrow(_count_words, "item long, uses long").groupBy("item").agg(F.sum("uses").alias("uses")), "words")
+    by_count = _by_count(single)
+    edge = _least_common(by_count, COMMON_WORDS)
+    words = Words(single.where(F.col("uses") >= edge).toArrow(), by_count)
+    others = single.where(F.col("uses") < edge).select(F.col("item").alias("word"), F.col("uses").alias("word_uses"))
+
+    pairs = rows.select("text", "held_out").mapInArrow(partial(_count_pairs, words=words), "before long, word long, uses long, asked long")
+    pairs = pairs.groupBy("before", "word").agg(F.sum("uses").alias("uses"), F.max("asked").alias("asked")).where("uses > 0")
+    pairs = _stored_alone(pairs.sortWithinPartitions("before", "word"), "pairs")
+    by_count = _by_count(pairs)
+    keep = discounts(by_count)
+
+    # only pairs with a word that is not in memory are joined to the tables of words
+    sized = pairs.where("word >= 0").withColumn("word_uses", F.lit(None).cast("long")).unionByName(pairs.where("word < 0").join(others, "word"))
+    contexts = sized.mapInArrow(partial(_sum_contexts, words=words, keep=keep), "word long, uses long, kept double, covered double")
+    contexts = contexts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("uses", "kept", "covered")))
+    # counts without any discount still leave one count to the unseen
+    contexts = contexts.withColumn("total", F.when(F.col("kept") < F.col("uses"), F.col("uses")).otherwise(F.col("uses") + 1).cast("double"))
+    contexts = _stored_alone(contexts.select("word", "uses", "total", F.log10((1 - F.col("kept") / F.col("total")) / (1 - F.col("covered"))).alias("follow")), "contexts")
+    common = contexts.where("word >= 0").toArrow()
+    place = common.column("word").to_numpy()
+    words.totals[place], words.follow[place] = (common.column(c).to_numpy() for c in ("total", "follow"))
+
+    others = contexts.where("word < 0")
+    after = others.select("word", F.col("uses").alias("word_uses"))
+    ahead = others.select(F.col("word").alias("before"), F.col("total").alias("before_total"), F.col("follow").alias("before_follow"))
+    none = {"word_uses": F.lit(None).cast("long"), "before_total": F.lit(None).cast("double"), "before_follow": F.lit(None).cast("double")}
+    gains = partial(_pair_gains, words=words, keep=keep)
+    result = "item long, uses long, gain double, trained double"
+    edge = _least_common(by_count, COMMON_PAIRS)
+    inner = pairs.where("before >= 0 and word >= 0").withColumns(none)
+    often = inner.where(F.col("uses") >= edge).mapInArrow(gains, result).toArrow()
+    item, *both = (often.column(c).to_numpy() for c in ("item", "gain", "trained"))
+    order = np.argsort(item)
+    often = (item[order], np.stack(both)[:, order]) if len(item) else (np.array([-1]), np.zeros((2, 1)))
+
+    pairs, inner = (x.where("uses > 1 or asked > 0") for x in (pairs, inner))
+    one = pairs.where("before >= 0 and word < 0").join(after, "word").withColumns({k: none[k] for k in ("before_total", "before_follow")})
+    two = pairs.where("before < 0").join(ahead, "before")
+    two = two.where("word >= 0").withColumn("word_uses", none["word_uses"]).unionByName(two.where("word < 0").join(after, "word"))
+    table = inner.where(F.col("uses") < edge).unionByName(one).unionByName(two).mapInArrow(gains, result)
+    share = F.col("uses") * float((1 - words.unknown) / max(words.total, 1))
+    gained = F.log10(share) + F.col("follow") - float(np.log10(words.unknown))
+    return words, float(keep[1]), often, table.union(others.select("word", "uses", gained, -F.log10("total")))
+
+
+def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learn from documents that are not ``held_out`` (a boolean column) and score all.
 
     One row per document: id, held_out, n_tokens, n_known (tokens that occur in training),
@@ -175,45 +265,19 @@ def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_c
     NULL ids are scored each. Without training texts only the unknown word has probability.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).cast("string").alias("text"))
-    training = rows.where("not held_out").select("text")
-    counts = "item long, uses long"
-    single = stored(training.mapInArrow(_count_words, counts).groupBy("item").agg(F.sum("uses").alias("uses")), "words")
-    common = single.orderBy(F.desc("uses"), "item").limit(COMMON_WORDS).toArrow()
-    edge = int(common.column("uses")[vocabulary - 1].as_py()) if common.num_rows >= vocabulary else 0
-    sums = single.agg(F.sum("uses"), F.count("*"), F.count_if((F.col("uses") == 1) & F.lit(edge != 1))).first()
-    words = Unigrams(common, sums[0] or 0, sums[1], sums[2], vocabulary)
-
-    pairs = training.mapInArrow(partial(_count_pairs, words=words), counts).groupBy("item").agg(F.sum("uses").alias("uses"))
-    pairs = stored(pairs.withColumn("shard", F.shiftright("item", 32) % 8), "pairs", partition_by=["shard"]).select("item", "uses")
-    by_count = pairs.where(f"uses <= {DISCOUNTED + 1}").groupBy("uses").count().collect()
-    keep = discounts({r["uses"]: r["count"] for r in by_count})
-    kept = F.col("uses") * F.lit(keep.tolist())[F.least("uses", F.lit(DISCOUNTED + 1)).cast("int")]
-    shares = docs.sparkSession.createDataFrame(pa.table({"word": np.arange(len(words.share)), "share": words.share}))
-    contexts = (
-        pairs.withColumn("word", F.col("item").bitwiseAND(0xFFFFFFFF))
-        .join(F.broadcast(shares), "word")
-        .groupBy(F.shiftright("item", 32).alias("before"))
-        .agg(F.sum(kept).alias("kept"), F.sum("uses").alias("uses"), F.sum("share").alias("covered"), F.count("*").alias("successors"))
-    )
-    backoff = Backoff(contexts.toArrow(), words, keep)
-
-    gains = "item long, base double, gain double, known long"
-    often = pairs.orderBy(F.desc("uses"), "item").limit(COMMON_PAIRS).toArrow()
-    item, uses = (often.column(c).to_numpy() for c in ("item", "uses"))
-    order = np.argsort(item)
-    item, gain = (item[order], backoff.gain(item, uses, words)[order]) if len(item) else (np.array([-1]), np.zeros(1))
-    table = pairs.mapInArrow(partial(_pair_gains, words=words, backoff=backoff), gains).union(
-        single.mapInArrow(partial(_word_gains, words=words), gains)
-    )
+    words, once, (pairs, gains), table = learn(rows)
     figures = f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     scored = rows.mapInArrow(
-        partial(_score, words=words, backoff=backoff, common_pairs=item, common_gains=gain), f"figures struct<{figures.replace(' ', ':').replace(',:', ',')}>, rest array<long>"
+        partial(_score, words=words, once=once, common_pairs=pairs, common_gains=gains), f"figures struct<{figures.replace(' ', ':').replace(',:', ',')}>, rest array<long>"
     ).withColumn("number", F.monotonically_increasing_id())
-    # item -1 stands for the document itself and carries its figures
-    items = scored.select("number", "figures", F.explode(F.concat(F.array(F.lit(-1).cast("long")), "rest")).alias("item"))
-    items = items.withColumn("figures", F.when(F.col("item") == -1, F.col("figures")))
+    # an item of its own stands for the document itself and carries its figures
+    own = F.col("number") + F.lit(_DOCUMENT)
+    items = scored.select("number", "figures", F.col("figures.held_out").alias("unseen"), F.explode(F.concat(F.array(own), "rest")).alias("item"))
+    items = items.withColumn("figures", F.when(F.col("item") == own, F.col("figures")))
+    gain = F.when(F.col("unseen"), F.col("gain")).otherwise(F.col("trained"))
+    base = F.log10((F.col("uses") + 0.1) / 0.1)  # over a word that was never seen
     total = items.join(table, "item", "left").groupBy("number").agg(
-        F.max(F.col("figures")).alias("f"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("base", "gain", "known"))
+        F.max(F.col("figures")).alias("f"), F.count("uses").alias("known"), *(F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in (("base", base), ("gain", gain)))
     )
     return total.select(
         "f.id", "f.held_out", "f.n_tokens", (F.col("f.n_known") + F.col("known")).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),

@@ -27,52 +27,76 @@ def made_up_documents():
     return [*docs, (1000, None), (1010, "never seen before"), (None, "w1 w2"), (1001, "w1 " * 100_000)]
 
 
-@pytest.mark.parametrize("vocabulary", [8, 40])
-def test_scores_equal_a_dictionary_model(spark, monkeypatch, vocabulary):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 60)
+def dictionary_model(train):
+    """log10 of a word's probability after another one, from plain dictionaries."""
+    words = Counter(w for t in train for w in t)
+    pairs = Counter(p for t in train for p in zip(["</s>", *t], t))
+    keep, total = discounts(Counter(pairs.values())), sum(words.values())
+    unknown = max(sum(n == 1 for n in words.values()), 1) / (total + 1)
+    kept, uses, covered = Counter(), Counter(), Counter()
+
+    def single(word):
+        return (1 - unknown) * words[word] / total if word in words else unknown
+
+    for (before, word), n in pairs.items():
+        kept[before] += n * keep[min(n, 6)]
+        uses[before] += n
+        covered[before] += single(word)
+
+    def chance(before, word):
+        if before not in uses:
+            return math.log10(single(word))
+        size = uses[before] + (kept[before] >= uses[before])
+        n = pairs[before, word]
+        return math.log10(n * keep[min(n, 6)] / size if n else (1 - kept[before] / size) / (1 - covered[before]) * single(word))
+
+    return chance
+
+
+@pytest.mark.parametrize("common", [0, 8, 40, 1 << 20])
+def test_scores_equal_a_dictionary_model(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
     monkeypatch.setattr(language_model, "COMMON_PAIRS", 30)
     docs = made_up_documents()
     df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item", F.lit("clash"))
-    found = score_documents(df, F.col("doc_id") % 10 == 0, vocabulary=vocabulary).collect()
+    found = score_documents(df, F.col("doc_id") % 10 == 0).collect()
     tokens = {k: [*(t or "").lower().split(), "</s>"] for k, t in docs}
     train = [t for k, t in tokens.items() if k is None or k % 10]
     words = Counter(w for t in train for w in t)
     total, known = sum(words.values()), len(words)
-    by_id = {r.id: r for r in found}
+    by_id, chance = {r.id: r for r in found}, dictionary_model(train)
     assert len(found) == len(docs)
     for k, t in tokens.items():
         assert by_id[k].n_tokens == len(t) and by_id[k].train_tokens == total
         assert by_id[k].n_known == sum(w in words for w in t)
         base = sum(math.log10((words[w] + 0.1) / (total + 0.1 * (known + 1))) for w in t)
         assert math.isclose(by_id[k].base_score, base, rel_tol=1e-9)
+        # rounding adds up over the tokens of a text
+        assert math.isclose(by_id[k].score, sum(map(chance, ["</s>", *t], t)), rel_tol=1e-9, abs_tol=1e-10 * len(t))
     held = [r for r in found if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_successors_sum_to_one(spark, monkeypatch):
-    kept = {}
+def test_pairs_of_rare_words_are_told_apart(spark):
+    """However many words there are, a pair that was seen is likelier than one that was not."""
+    many = [(k, " ".join(f"w{k}x{n} w{k}x{n}" for n in range(1000))) for k in range(1, 21)]
+    docs = [*many, (30, "left right"), (31, "up down"), (40, "left right"), (41, "left down")]
+    found = score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 40)
+    score = {r.id: r.score for r in found.where("id >= 40").collect()}
+    assert score[40] > score[41] + 1
 
-    class Watched(language_model.Backoff):
-        def __init__(self, contexts, words, keep):
-            super().__init__(contexts, words, keep)
-            kept.update(backoff=self, words=words)
 
-    monkeypatch.setattr(language_model, "Backoff", Watched)
+def test_successors_sum_to_one(spark):
     rng = random.Random(3)
     docs = [(k, " ".join(rng.choices("abcdefghijklmnop", range(1, 17), k=20))) for k in range(60)] + [(61, "a a zz"), (62, "qq a")]
-    df = spark.createDataFrame(docs, "doc_id long, text string")
-    score_documents(df, F.lit(False), vocabulary=12).count()
-    backoff, words = kept["backoff"], kept["words"]
-    pairs, size = Counter(), len(words.share)
-    for batch in language_model._count_pairs([pa.record_batch([pa.array([t for _, t in docs])], ["text"])], words):
-        pairs.update(dict(zip(*(batch.column(c).to_pylist() for c in ("item", "uses")))))
-    for before in {p >> 32 for p in pairs}:
-        every = np.array([(before << 32) | k for k in range(size)])
-        chance = 10 ** backoff.unseen(every, words)
-        seen = np.array([p in pairs for p in every.tolist()])
-        count = np.array([pairs[p] for p in every.tolist()])
-        chance[seen] *= 10 ** backoff.gain(every[seen], count[seen], words)
-        assert math.isclose(chance[seen].sum() if seen.all() else chance.sum(), 1, rel_tol=1e-9)
+    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("held_out", F.lit(False))
+    words, _, (pairs, (gains, _)), _ = language_model.learn(df)
+    keys, gain = np.arange(len(words.items)), dict(zip(pairs.tolist(), gains.tolist()))
+    assert len(keys) == 19
+    for before in keys:
+        seen = [gain.get(p, 0.0) for p in language_model._pair_items(np.full(len(keys), before), keys).tolist()]
+        chance = np.append(words.share(words.uses) * 10 ** np.array(seen), words.unknown) * 10 ** words.follow[before]
+        assert math.isclose(chance.sum(), 1, rel_tol=1e-9)
 
 
 def test_discounts_and_empty_table(spark):

@@ -135,12 +135,14 @@ def write_archives(pages: DataFrame, date: str = "2026-01-01T00:00:00Z", least_b
     columns: first_key, path, offset, size; one row per ``block_captures`` captures.
     """
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    digests = stored(pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha1("html").alias("sha1")), "digests")
+    pages = pages.withColumn("sha1", F.unhex(F.sha1("html")))
+    digests = stored(pages.where(F.octet_length("html") >= least_bytes).select("page_id", "sha1"), "digests")
     full = digests.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
-    revisits = digests.join(full, "sha1").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(full, "sha1").where("page_id < refers_to").select("page_id", "sha1", "refers_to").distinct()
     revisits = stored(revisits, "revisits")
     folder = new_folder(new_run_dir(pages.sparkSession, "warc"))
-    captures = pages.join(small(revisits), "page_id", "left").mapInArrow(partial(_write_archive, folder=folder, date=date), CAPTURE)
+    # one id may stand for several payloads, of which only some have copies
+    captures = pages.join(small(revisits), ["page_id", "sha1"], "left").drop("sha1").mapInArrow(partial(_write_archive, folder=folder, date=date), CAPTURE)
     captures = stored(captures, "captures")
     index = captures.repartitionByRange("key").sortWithinPartitions("key", "page_id")
     return stored(index.mapInArrow(partial(_write_index, folder=folder, block_captures=block_captures), "first_key string, path string, offset long, size long"), "directory")

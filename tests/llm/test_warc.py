@@ -32,6 +32,15 @@ def test_round_trip_and_look_up(spark):
     assert warc.url_key("http://www.a.org/x?y") == "org,a,www)/x?y"
 
 
+def test_payloads_of_a_repeated_id_are_all_kept(spark):
+    rows = [(1, "http://a.org/", "copied"), (1, "http://a.org/", "once"), (1, "http://a.org/", "twice"), (2, "http://b.org/", "copied"), (3, "http://c.org/", "twice")]
+    found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    digest = {html: base64.b32encode(hashlib.sha1(html.encode()).digest()).decode() for _, _, html in rows}
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in found) == sorted(
+        [(1, digest["copied"], 2), (1, digest["once"], 0), (1, digest["twice"], 3), (2, digest["copied"], 0), (3, digest["twice"], 0)]
+    )
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(empty)).count() == 0

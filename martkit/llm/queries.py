@@ -81,8 +81,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's record, read back from freshly written archives."""
-    return warc.read_archives(warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet")))
+    """Every page's record, looked up by its URL in freshly written archives."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return warc.fetch_records(warc.write_archives(pages), pages)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -166,10 +166,38 @@ def look_up(directory: list[dict], url: str) -> list[tuple[dict[str, str], bytes
     return found
 
 
+def _find_blocks(batches, directory: list[dict]):
+    firsts = [entry["first_key"] for entry in directory]
+    for batch in batches:
+        for key in {url_key(url) for url in batch.column("url").to_pylist()}:
+            entries = directory[max(bisect_left(firsts, key) - 1, 0) : bisect_right(firsts, key)]
+            columns = [[key] * len(entries), *([e[c] for e in entries] for c in ("path", "offset", "size"))]
+            types = (pa.string(), pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "path", "offset", "size"])
+
+
+def fetch_records(directory: DataFrame, urls: DataFrame) -> DataFrame:
+    """One row per record of the URLs in column ``url``, however often a URL is listed.
+
+    Tasks search the directory, which is sparse enough to be held by each, for the blocks
+    that may list a URL. Every such block is then read once, for all URLs sought in it.
+    """
+    # blocks that begin with the same key follow each other in one file
+    entries = directory.toArrow().sort_by([("first_key", "ascending"), ("offset", "ascending")]).to_pylist()
+    sought = urls.select(F.col("url").cast("string").alias("url")).distinct()
+    sought = sought.mapInArrow(partial(_find_blocks, directory=entries), "key string, path string, offset long, size long")
+    blocks = stored(sought.groupBy("path", "offset", "size").agg(F.collect_set("key").alias("keys")), "blocks")
+    return blocks.repartition(max(len(entries), 1)).mapInArrow(_read, RECORD)  # a task per index block
+
+
 def _read(batches):
     for batch in batches:
         for entry in batch.to_pylist():
-            records = [parse_record(read_range(*line[3:]))[0] for line in _block(entry)]
+            lines = _block(entry)
+            if "keys" in entry:
+                starts, keys = [line[0] for line in lines], sorted(entry["keys"])
+                lines = [line for key in keys for line in lines[bisect_left(starts, key) : bisect_right(starts, key)]]
+            records = [parse_record(read_range(*line[3:]))[0] for line in lines]
             refers = [r.get("X-Refers-To-Page") for r in records]
             yield pa.RecordBatch.from_arrays(
                 [

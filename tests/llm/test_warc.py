@@ -32,6 +32,17 @@ def test_round_trip_and_look_up(spark):
     assert warc.url_key("http://www.a.org/x?y") == "org,a,www)/x?y"
 
 
+def test_records_are_fetched_by_url(spark):
+    rows = [(k, f"http://h{k % 9}.example.org/{'same' if k % 3 else k}", f"page {k}") for k in range(300)] + [(400, None, "no address")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    directory = warc.write_archives(df, block_captures=7)
+    sought = [rows[0][1], rows[1][1], rows[1][1], None, "http://nowhere.example.org/"]
+    found = warc.fetch_records(directory, spark.createDataFrame([(u,) for u in sought], "url string"))
+    assert sorted(r.page_id for r in found.collect()) == [p for p, url, _ in rows if url in sought]
+    every = warc.fetch_records(directory, df)
+    assert sorted(map(str, every.collect())) == sorted(map(str, warc.read_archives(directory).collect()))
+
+
 def test_payloads_of_a_repeated_id_are_all_kept(spark):
     rows = [(1, "http://a.org/", "copied"), (1, "http://a.org/", "once"), (1, "http://a.org/", "twice"), (2, "http://b.org/", "copied"), (3, "http://c.org/", "twice")]
     found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()

@@ -37,13 +37,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, so that large ones weigh less."""
-    return mix_sources(docs).select("row.*")
+    """Repeat documents of small sources, up to twice, and give every copy its place in the mixture."""
+    return mix_sources(docs).select("row.*", "place")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token files and return the place of every document in them."""
-    return read_token_index(write_token_files(docs, tokenizer_definition(), end_id=0))
+    """Write the token files in the order of the mixture and return where every document stands in them."""
+    return read_token_index(write_token_files(docs, tokenizer_definition(), end_id=0, order_column="place"))
 
 
 STAGES = [

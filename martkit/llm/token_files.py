@@ -256,18 +256,26 @@ def _write(batches, folder: str, tokenizer_json: str, special: str, end_id: int)
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_json: str, end_id: int, special: str = "<|endoftext|>", id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_json: str,
+    end_id: int,
+    special: str = "<|endoftext|>",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    order_column: str | None = None,
 ) -> DataFrame:
     """Encode whole texts and write them in ascending order of their ids, ``end_id`` after each.
 
+    With an ``order_column`` they are written in its order, and by their ids where it is equal.
+
     Returns the segments: path, part, segment, offset, size in bytes, tokens, and start, the
     number of ids in all segments before. NULL texts are empty documents; NULL ids come
     first; rows with equal ids are ordered by their text.
     """
     folder = new_run_dir(docs.sparkSession, "token-files")
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), F.col(order_column or id_column).alias("order"))
     write = partial(_write, folder=new_folder(folder), tokenizer_json=tokenizer_json, special=special, end_id=end_id)
-    segments = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
+    segments = rows.repartitionByRange("order").sortWithinPartitions("order", "doc_id", "text").mapInArrow(
         write, "path string, part long, segment long, offset long, size long, tokens long"
     )
     segments = stored(segments, "token-segments")

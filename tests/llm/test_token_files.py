@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martkit.llm import token_files
 from martkit.llm.token_files import pack_segment, read_token_index, unpack_segment, write_token_files
 
@@ -54,6 +55,14 @@ def test_segment_round_trip_and_damage(size):
         unpack_segment(packed[:-12] + bytes(255 - b for b in packed[-12:-6]) + packed[-6:] if size > 1 else b"x" + packed[1:])
 
 
+def test_token_files_keep_the_order_of_the_mixture(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", "small" if k % 10 == 0 else "large") for k in range(300)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").localCheckpoint()
+    found = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == [r.doc_id for r in mixed.orderBy("place", "doc_id").collect()]
+    assert len(found) > 300 and [r.doc_id for r in found] != sorted(r.doc_id for r in found)
+
+
 def test_empty_table(spark):
     with open(TOKENIZER, encoding="utf-8") as file:
         segments = write_token_files(spark.createDataFrame([], "doc_id long, text string"), file.read(), end_id=0)

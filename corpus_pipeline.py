@@ -24,9 +24,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("row_key").distinct()
-    return docs.join(copies, F.xxhash64("doc_id", "text") == copies.row_key, "left_anti")
+    """Keep one document of every group of near-duplicates, and one of rows equal in id and text."""
+    rows = near_duplicates(docs).groupBy("row_key").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    rows = stored(rows.where("not kept or rows > 1"), "copies")
+    same = F.xxhash64("doc_id", "text") == rows.row_key
+    repeated = docs.join(rows.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(rows, same, "left_anti").union(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -110,9 +110,10 @@ def near_duplicates(
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per input row: id, row_key (hash of id and text), n_shingles,
-    component_id (smallest id reachable over links) and kept (the id is component_id).
-    NULL and blank texts have no shingles and are linked with nothing. Repeated rows
-    share a component; a NULL id is ignored as a smallest id unless the component has
+    component_id (smallest id reachable over links) and kept (of the rows with that id, the
+    one with the smallest row_key).
+    NULL and blank texts have no shingles and are linked with nothing. Rows equal in
+    id and text share a component and cannot be told apart, so they are all kept or none; a NULL id is ignored as a smallest id unless the component has
     no other.
     """
     matches = least_matches(percent, coordinates)
@@ -159,13 +160,15 @@ def near_duplicates(
     named = described.join(labels, "node", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node"))
     )
-    smallest = named.where("label is not null").groupBy("label").agg(F.min("id").alias("smallest"))
+    smallest = named.where("label is not null").groupBy("label").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", F.col("row_key").alias("key"))).alias("smallest")
+    )
     return named.join(smallest, "label", "left").select(
         "id",
         "row_key",
         "n_shingles",
-        F.coalesce("smallest", "id").alias("component_id"),
-        F.col("id").eqNullSafe(F.coalesce("smallest", "id")).alias("kept"),
+        F.coalesce("smallest.id", "id").alias("component_id"),
+        F.coalesce(F.col("row_key") == F.col("smallest.key"), F.lit(True)).alias("kept"),
     )
 
 

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martkit.llm.near_duplicates import near_duplicates
 
 
@@ -79,3 +80,12 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_a_group_is_kept(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (1, f"{text} more"), (2, text), (3, "alone"), (3, "alone"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [1, 3, 4]
+    unnamed = spark.createDataFrame([(None, text), (None, text), (None, f"{text} more")], "doc_id long, text string")
+    assert corpus_pipeline.keep_one_copy(spark, unnamed, "").count() == 1

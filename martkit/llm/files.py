@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -29,3 +33,12 @@ def read_range(path: str, offset: int, size: int) -> bytes:
     store, inner = _open(path)
     with store.open_input_file(inner) as file:
         return file.read_at(size, offset)
+
+
+def parquet_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all Parquet files of a folder, in batches of at most ``rows``."""
+    store, inner = _open(folder)
+    for file in sorted(store.get_file_info(fs.FileSelector(inner)), key=lambda f: f.path):
+        if file.base_name.endswith(".parquet"):
+            with store.open_input_file(file.path) as source:
+                yield from pq.ParquetFile(source).iter_batches(rows)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import chat, decontamination, language_model, mixing, near_duplicates, neighbours, quality, token_counts, token_files, warc
+from martkit.llm import chat, decontamination, language_model, mixing, near_duplicates, neighbours, page_articles, quality, token_counts, token_files, warc
 
 GRADES = 3
 
@@ -86,6 +86,11 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.fetch_records(warc.write_archives(pages), pages)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return page_articles.page_articles(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of formatted conversations and of the text under their loss mask."""
     chats = chat.format_conversations(turns).withColumn("learned", chat.masked_text(F.col("formatted"), F.col("loss_spans")))

@@ -24,11 +24,11 @@ from martkit.functions.hashing import row_hash
 from martkit.operators.history import capture_changes, comparable, latest_per_key, scd2_merge
 from martkit.operators.lookups import checked_lookup
 from martkit.session import new_run_dir
+from martkit.sources.histories import merge_history, read_history
 from martkit.sources.tables import (
     add_columns,
     append_table,
     input_table,
-    merge_history,
     new_table_name,
     overwrite_table,
     scan_table,
@@ -342,7 +342,54 @@ def history_add_column(
     table = table or new_table_name("incident_history")
     if not spark.catalog.tableExists(table):
         incident_history_refresh(spark, data_dir, table)
-    return add_columns(spark, table, {column: sql_type})
+    add_columns(spark, table, {column: sql_type})
+    return read_history(spark, table).select(*INCIDENT_COLUMNS, "is_current", "load_date", column)
+
+
+def stored_days(extract: DataFrame) -> list[dt.date]:
+    """The extract days in order, one small value each."""
+    days = extract.where(F.col("extract_date").isNotNull()).select("extract_date").distinct()
+    return [row[0] for row in days.orderBy("extract_date").collect()]
+
+
+def incident_history_compaction(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Keep the history day by day: one run per extract day, each on what the last one stored.
+
+    A run adds the versions it expires to the expired part of the table and replaces only
+    the buckets of current versions in which something changed.
+    """
+    table = table or new_table_name("incident_history")
+    for day in stored_days(extract_table(spark, data_dir)):
+        incident_history_refresh(spark, data_dir, table, day)
+    return read_history(spark, table).select(*INCIDENT_COLUMNS, "is_current", "load_date")
+
+
+def incident_history_column_upgrade(
+    spark: SparkSession, data_dir: str, upgrade_day: dt.date = dt.date(2026, 12, 4), table: str | None = None
+) -> DataFrame:
+    """Keep the history without ``is_active`` until ``upgrade_day``, then add and track it.
+
+    Versions from before that day have no value in it. An incident that is active then gets
+    a new version; one that is not keeps its old one, because NULL counts as false.
+    """
+    table, column = table or new_table_name("incident_history"), "is_active"
+    extract = extract_table(spark, data_dir)
+    earlier = [c for c in TRACKED if c != column]
+    days = stored_days(extract)
+    for day in days:
+        sources = history_sources(extract.where(F.col("extract_date") == F.lit(day)))
+        if day < upgrade_day:
+            merge_history(spark, table, sources.drop(column), [KEY], earlier)
+            continue
+        if spark.catalog.tableExists(table) and column not in spark.table(table).columns:
+            add_columns(spark, table, {column: "boolean"})
+        merge_history(spark, table, sources, [KEY], TRACKED)
+    if not days:
+        return full_history(spark, data_dir)
+    history = read_history(spark, table)
+    if column not in history.columns:
+        history = history.withColumn(column, F.lit(None).cast("boolean"))
+    return history.select(*INCIDENT_COLUMNS, "is_current", "load_date")
 
 
 def incident_top_companies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

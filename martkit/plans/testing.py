@@ -20,7 +20,8 @@ from martkit.operators.paging import walk_listings
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
 from martkit.sources.api import fetch_listings, fetch_requests, json_text, probe_status, resolve_requests
-from martkit.sources.tables import input_table, merge_history, new_table_name, replace_path, row_counts, scan_table
+from martkit.sources.histories import merge_history
+from martkit.sources.tables import input_table, new_table_name, replace_path, row_counts, scan_table
 
 FACT_COLUMNS = [
     "project_id",

@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.history import scd2_merge
 from martkit.session import new_run_dir
 
 
@@ -113,26 +112,6 @@ def switch_table(df: DataFrame, table: str) -> DataFrame:
     return spark.read.schema(spark.table(table).schema).parquet(path)
 
 
-def merge_history(
-    spark: SparkSession, table: str, sources: DataFrame, keys: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    """Apply source days to the type-2 history stored as the catalog table ``table``.
-
-    The table is created by the first call. Columns added to it since are tracked too;
-    a source without them leaves them NULL. See :func:`scd2_merge` for the rules.
-    """
-    if not spark.catalog.tableExists(table):
-        return switch_table(scd2_merge(None, sources, keys, tracked), table)
-    stored = spark.table(table)
-    known = {*keys, *tracked, "is_current", "load_date"}
-    added = [field for field in stored.schema if field.name not in known]
-    for field in added:
-        if field.name not in sources.columns:
-            sources = sources.withColumn(field.name, F.lit(None).cast(field.dataType))
-    merged = scd2_merge(stored, sources, keys, [*tracked, *(field.name for field in added)])
-    return switch_table(merged.select(*stored.columns), table)
-
-
 def export_lookup(df: DataFrame, cols: list[str], path: str) -> DataFrame:
     """Publish the distinct ``cols`` rows as header-first CSV, replacing the last export.
 

@@ -18,7 +18,8 @@ from martkit.operators.history import latest_per_key
 from martkit.plans import delivery, incidents, testing
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
-from martkit.sources.tables import input_table, merge_history, new_table_name
+from martkit.sources.histories import merge_history
+from martkit.sources.tables import input_table, new_table_name
 
 
 def _stream(spark: SparkSession, source: tuple[str, str], max_files: int | None) -> DataFrame:

@@ -11,7 +11,8 @@ from conftest import rows_as_tuples
 from martkit.operators.history import capture_changes
 from martkit.plans import incidents as inc
 from martkit.plans import testing
-from martkit.sources.tables import add_columns, merge_history, scan_table
+from martkit.sources.histories import merge_history, read_history
+from martkit.sources.tables import add_columns, scan_table
 
 
 @pytest.fixture
@@ -34,7 +35,60 @@ def test_day_by_day_equals_bulk_and_any_day_again_changes_nothing(spark, tiny_di
     assert rows_as_tuples(stored) == want
     for day in [*days, None]:
         inc.incident_history_refresh(spark, tiny_dir, table, day)
-        assert rows_as_tuples(spark.table(table)) == want
+        assert rows_as_tuples(read_history(spark, table)) == want
+
+
+def part_folders(spark, table):
+    """Folder of every partition of a stored history."""
+    files = spark.table(table).select("is_current", "part", F.col("_metadata.file_path").alias("file"))
+    return {(r.is_current, r.part): r.file.rsplit("/", 1)[0] for r in files.distinct().collect()}
+
+
+def test_one_change_rewrites_one_bucket(spark, tiny_dir, table):
+    extract = inc.extract_table(spark, tiny_dir)
+    day = inc.latest_day(extract)
+    merge(spark, table, extract)
+    before, versions = part_folders(spark, table), read_history(spark, table).count()
+    later = extract.where(F.col("extract_date") == F.lit(day)).withColumn("extract_date", F.date_add("extract_date", 1))
+    number = later.agg(F.max(inc.KEY)).first()[0]
+    # the time differs by a microsecond only
+    moved = F.coalesce(F.col("opened_on_timestamp"), F.lit("2026-01-01").cast("timestamp_ntz")) + F.expr("interval 1 microsecond")
+    later = later.withColumn("opened_on_timestamp", F.when(F.col(inc.KEY) == number, moved).otherwise(F.col("opened_on_timestamp")))
+    for _ in range(2):  # the second run changes nothing
+        merge(spark, table, later)
+        after = part_folders(spark, table)
+        assert read_history(spark, table).count() == versions + 1
+        changed = {part for part in after if after[part] != before.get(part)}
+        assert len({p for p in changed if p[0]}) == 1 and len({p for p in changed if not p[0]}) == 1 and before.keys() <= after.keys()
+
+
+def test_day_completed_after_an_end_between_both_parts(spark, tiny_dir, table):
+    extract = inc.extract_table(spark, tiny_dir)
+    days = inc.stored_days(extract)
+    merge(spark, table, extract.where(F.col("extract_date") < F.lit(days[-1])))
+    current = {part: folder for part, folder in part_folders(spark, table).items() if part[0]}
+    merge(spark, table, extract)
+    want = rows_as_tuples(read_history(spark, table))
+    # as if the last run had published the expired versions only
+    for (_, part), folder in current.items():
+        spark.sql(f"ALTER TABLE {table} PARTITION (is_current = true, part = '{part}') SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    assert rows_as_tuples(read_history(spark, table)) != want
+    merge(spark, table, extract.where(F.col("extract_date") == F.lit(days[-1])))
+    assert rows_as_tuples(read_history(spark, table)) == want
+
+
+def test_column_added_later(spark, tiny_dir, table):
+    full = inc.full_history(spark, tiny_dir)
+    first = inc.first_day(inc.extract_table(spark, tiny_dir))
+    assert rows_as_tuples(inc.incident_history_column_upgrade(spark, tiny_dir, first)) == rows_as_tuples(full)
+    rows = [(7, "a", None), (8, "a", False), (9, "a", True)]
+    days = [spark.createDataFrame([(*r, day) for r in rows], "k int, v string, flag boolean, load_date string") for day in ("2026-01-01", "2026-01-02")]
+    days = [d.withColumn("load_date", F.to_date("load_date")) for d in days]
+    merge_history(spark, table, days[0].drop("flag"), ["k"], ["v"])
+    add_columns(spark, table, {"flag": "boolean"})
+    got = merge_history(spark, table, days[1], ["k"], ["v", "flag"]).select("k", "flag", "is_current", F.day("load_date"))
+    assert rows_as_tuples(got) == [(7, None, True, 1), (8, None, True, 1), (9, None, False, 1), (9, True, True, 2)]
 
 
 def test_change_log_ignores_days_it_holds(spark, tiny_dir, table):
@@ -52,7 +106,7 @@ def test_failed_merge_leaves_the_history(spark, tiny_dir, table):
     broken = extract.withColumn("company", F.raise_error(F.lit("unreadable row")).cast("string"))
     with pytest.raises(Exception, match="unreadable row"):
         merge(spark, table, broken)
-    assert rows_as_tuples(spark.table(table)) == before
+    assert rows_as_tuples(read_history(spark, table)) == before
 
 
 def test_refresh_after_a_column_was_added(spark, tiny_dir, table):

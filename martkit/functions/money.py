@@ -49,13 +49,18 @@ def line_unit(quotation_per: Column) -> Column:
 def _quotient(amount: Column, unit: Column, rate: Column) -> tuple[Column, Column, Column]:
     """``amount * rate / unit`` as a whole number and a remainder, with the unit used.
 
-    The product of a decimal(18,2) and a decimal(18,6) fits a decimal exactly, so no
-    amount is too large. A unit of 0 and NULL operands give NULL.
+    Whole units are split off before multiplying, so that sums of up to 26 digits before
+    the point stay exact. A unit of 0, NULL operands and results beyond any decimal give NULL.
     """
     unit = F.nullif(unit.cast("decimal(10,0)"), F.lit(0))
-    product = amount.cast(AMOUNT_TYPE) * rate.cast(RATE_TYPE)
-    rest = product % unit
-    return ((product - rest) / unit).cast("decimal(38,0)"), rest, unit
+    amount, rate = amount.try_cast("decimal(28,2)"), rate.cast(RATE_TYPE)
+    left = amount % unit
+    of_units = F.try_multiply(((amount - left) / unit).cast("decimal(26,0)"), rate)
+    fraction = (of_units % F.lit(1)).cast("decimal(7,6)")
+    rest = fraction * unit + left.cast("decimal(12,2)") * rate
+    below = rest % unit
+    whole = (of_units - fraction).cast("decimal(38,0)") + ((rest - below) / unit).cast("decimal(30,0)")
+    return whole, below, unit
 
 
 def convert_to_whole(amount: Column, unit: Column, rate: Column) -> Column:

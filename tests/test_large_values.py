@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions.money import convert_to_whole, line_value
 from martkit.functions.numbers import cell_int
+from martkit.plans.delivery import order_values
 from martkit.session import shared_dir
-from martkit.sources.api import fetch_listings
+from martkit.sources.api import attempt_outcomes, fetch_listings, probe_reason
 
 
 def test_large_order_lines_keep_their_value(spark):
@@ -52,3 +53,26 @@ class _Cluster:
 def test_a_cluster_needs_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(_Cluster())
+
+
+def test_order_totals_beyond_a_single_line(spark):
+    rows = [("100000000000000000.00", 1, "1"), ("100000000000000000.01", 100, "0.000001"), ("-12345678901234567890123456.78", 1_000_000, "0.000001"), ("99999999999999999999999999.99", 1, "999999999999.999999")]
+    df = spark.createDataFrame(rows, "a string, u int, r string").select(F.col("a").cast("decimal(28,2)").alias("a"), "u", F.col("r").cast("decimal(18,6)").alias("r"))
+    assert [r[0] for r in df.select(convert_to_whole(F.col("a"), F.col("u"), F.col("r"))).collect()] == [None, 1_000_000_000, None, None]
+
+
+def test_two_order_lines_that_exceed_one_amount(spark):
+    projects = spark.createDataFrame([("p",), ("q",)], "project_id string")
+    orders = spark.createDataFrame([(f"o{k}", "p", "9000000000000000*EUR", None) for k in range(20)] + [("x", "q", "7*EUR", None)], "order_id string, Project_ID string, Project_Order_Net_Value string, created_date timestamp_ntz")
+    rates = spark.createDataFrame([("USD", 0.9, 1)], "ISOCode string, EUR double, QuotationPer int").withColumn("EUR", F.col("EUR").cast("decimal(18,6)"))
+    found = {r.project_id: (r.curr_net_value, r.net_value) for r in order_values(projects, orders, rates).collect()}
+    assert found == {"p": (Decimal(180_000_000_000_000_000), None), "q": (Decimal(7), 7)}
+
+
+def test_only_a_json_true_is_a_success(spark):
+    flags = ["true", "false", '"true"', "1", "null", None]
+    bodies = ['{"result": []' + (f', "isSuccess": {flag}' if flag else "") + "}" for flag in flags]
+    df = spark.createDataFrame([(k, 200, body) for k, body in enumerate(bodies)], "k int, http_status int, body string")
+    assert [bool(r.ok) for r in attempt_outcomes(df).orderBy("k").collect()] == [True] + [False] * 5
+    probes = df.select("k", probe_reason(F.col("http_status"), F.col("body"), F.lit(True)).alias("p")).orderBy("k").collect()
+    assert [bool(r.p.exists) for r in probes] == [True, False, False, False, True, True]

@@ -166,10 +166,15 @@ def extract_days(extract: DataFrame) -> DataFrame:
 
 
 def incident_snapshot_refresh(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, target: str | None = None, until: dt.date | None = None
 ) -> DataFrame:
-    """Replace the current incident table with the latest extract, stamped with the load date."""
+    """Replace the current incident table with the latest extract, stamped with the load date.
+
+    With ``until``, extracts of later days are left out.
+    """
     extract = extract_table(spark, data_dir)
+    if until is not None:
+        extract = extract.where(F.col("extract_date") <= F.lit(until))
     day = latest_day(extract)
     load_date = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     rows = extract.where(F.col("extract_date") == F.lit(day)).select(

@@ -8,6 +8,8 @@ per file and joined back, so a file holding many rows never lands in one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from martkit.functions.numbers import cell_int, cell_long_truncated
 from martkit.operators.history import latest_per_key
 from martkit.plans.delivery import scoped_projects
 from martkit.session import new_run_dir
-from martkit.sources.tables import append_table, input_table, scan_table
-from martkit.sources.workbooks import blank_row, header_widths, sheet_rows
+from martkit.sources.tables import append_table, input_table, overwrite_table, scan_table
+from martkit.sources.workbooks import blank_row, header_widths, read_workbooks, sheet_rows
 
 MAPPING_SHEET = "Sheet1"
 THRESHOLD_SHEET = "Thresholds"
@@ -122,6 +124,28 @@ def kpi_threshold_load(spark: SparkSession, data_dir: str, target: str | None =
     return _append_and_read(spark, rows, "kpi_thresholds", target)
 
 
+def load_workbook_folder(spark: SparkSession, folder: str, mapping: str | None = None, thresholds: str | None = None) -> DataFrame:
+    """Load a folder of ``.xlsx`` files into the mapping and the threshold table.
+
+    All files are read and stored before anything is appended, so an unreadable one stops
+    the load and leaves both tables as they were. Returns the appended rows: target,
+    file_path below the folder, row_no, and the loaded values as text.
+    """
+    staged = f"{new_run_dir(spark, 'workbooks')}/workbook_row"
+    overwrite_table(read_workbooks(spark, folder, list(SHEET_WIDTHS)), staged)
+    # Spark names local files file:/..., whichever way the folder is written
+    plain = re.sub("^file:/+", "/", folder).rstrip("/")
+    rows = scan_table(spark, staged).withColumn("file_path", F.substring_index("file_path", f"{plain}/", -1))
+    appended = None
+    loads = {"account_mapping": (mapping_rows(rows), MAPPING_COLUMNS, mapping), "kpi_thresholds": (threshold_rows(rows), THRESHOLD_COLUMNS, thresholds)}
+    for name, (typed, columns, target) in loads.items():
+        typed = typed.select("file_path", "row_no", *columns)
+        _append_and_read(spark, typed, name, target)
+        loaded = typed.select(F.lit(name).alias("target"), "file_path", "row_no", F.array(*(F.col(c).cast("string") for c in columns)).alias("loaded"))
+        appended = loaded if appended is None else appended.union(loaded)
+    return appended
+
+
 def threshold_cell_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every threshold cell reads as an integer: ok, null or reject."""
     rows = rows_table(spark, data_dir)

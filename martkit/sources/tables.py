@@ -61,6 +61,25 @@ def append_table(
         writer.saveAsTable(target)
 
 
+def replace_partition(df: DataFrame, target: str, values: dict[str, str]) -> None:
+    """Make ``df`` the rows of one partition of ``target``, which may not exist yet.
+
+    ``values`` names the partition. Other partitions stay as they are, and a repeated run
+    leaves the table as it was.
+    """
+    spark = df.sparkSession
+    if _is_path(target):
+        valued = df.withColumns({name: F.lit(value) for name, value in values.items()})
+        valued.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*values).parquet(target)
+        return
+    if not spark.catalog.tableExists(target):
+        empty = df.limit(0).withColumns({name: F.lit(value) for name, value in values.items()})
+        empty.write.partitionBy(*values).saveAsTable(target)
+    partition = ", ".join(f"{name} = '{value}'" for name, value in values.items())
+    columns = [c for c in spark.table(target).columns if c not in values]
+    spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=df.select(*columns))
+
+
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace both rows and schema at a storage path."""
     writer = df.write.mode("overwrite").format(fmt)

@@ -1,7 +1,8 @@
 """Spreadsheet rows: one row per sheet row with its cells as ``array<string>``.
 
 :func:`read_workbooks` decodes ``.xlsx`` files in parallel (one file per task) into
-that shape; the other helpers work on it, whichever way it was produced.
+that shape and :func:`write_workbooks` writes such rows as files; the other helpers work on
+it, whichever way it was produced.
 """
 
 from __future__ import annotations
@@ -9,9 +10,13 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from functools import partial
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +81,19 @@ def _column_index(ref: str) -> int:
     return index - 1
 
 
+# characters that XML cannot hold stand in sheets as their code, _x0007_ for example
+_coded = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_to_code = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
+def _text(element) -> str:
+    return _coded.sub(lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in element.iter(f"{{{_NS['m']}}}t")))
+
+
 def _cell_text(cell, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+        return _text(cell)
     value = cell.find("m:v", _NS)
     if value is None or value.text is None:
         return None
@@ -101,7 +115,7 @@ def decode_xlsx(content: bytes, sheets: list[str] | None = None) -> list[tuple[s
         if "xl/sharedStrings.xml" in names:
             root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+                shared.append(_text(si))
         book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
         rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall(f"{{{_PKG_REL_NS}}}Relationship")}
@@ -130,9 +144,80 @@ def decode_xlsx(content: bytes, sheets: list[str] | None = None) -> list[tuple[s
     return out
 
 
+def _column_name(index: int) -> str:
+    name = ""
+    while index >= 0:
+        index, letter = divmod(index, 26)
+        name, index = chr(65 + letter) + name, index - 1
+    return name
+
+
+def _sheet_xml(rows: list[tuple[int, list[str | None]]]) -> str:
+    lines = []
+    for row_no, cells in sorted(rows):
+        line = []
+        for k, text in enumerate(cells):
+            place = f'<c r="{_column_name(k)}{row_no + 1}"'
+            if text is None:
+                line.append(f"{place}/>")
+            else:
+                coded = escape(_to_code.sub(lambda m: f"_x{ord(m[0]):04X}_", text))
+                line.append(f'{place} t="inlineStr"><is><t xml:space="preserve">{coded}</t></is></c>')
+        lines.append(f'<row r="{row_no + 1}">{"".join(line)}</row>')
+    return f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
+
+
+def encode_xlsx(sheets: dict[str, list[tuple[int, list[str | None]]]]) -> bytes:
+    """A workbook of text cells: per sheet its (row_no, cells). NULL is an empty cell."""
+    names = list(sheets)
+    kinds = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+    package = "http://schemas.openxmlformats.org/package/2006"
+    parts = "".join(f'<Override PartName="/xl/worksheets/sheet{k}.xml" ContentType="{kinds}.worksheet+xml"/>' for k, _ in enumerate(names, 1))
+    listed = "".join(f'<sheet name={quoteattr(name)} sheetId="{k}" r:id="rId{k}"/>' for k, name in enumerate(names, 1))
+    links = "".join(f'<Relationship Id="rId{k}" Type="{_REL_NS}/worksheet" Target="worksheets/sheet{k}.xml"/>' for k, _ in enumerate(names, 1))
+    files = {
+        "[Content_Types].xml": f'<Types xmlns="{package}/content-types"><Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{kinds}.sheet.main+xml"/>{parts}</Types>',
+        "_rels/.rels": f'<Relationships xmlns="{_PKG_REL_NS}"><Relationship Id="rId1" Type="{_REL_NS}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+        "xl/workbook.xml": f'<workbook xmlns="{_NS["m"]}" xmlns:r="{_REL_NS}"><sheets>{listed}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PKG_REL_NS}">{links}</Relationships>',
+        **{f"xl/worksheets/sheet{k}.xml": _sheet_xml(sheets[name]) for k, name in enumerate(names, 1)},
+    }
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in files.items():
+            zf.writestr(name, f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n{text}')
+    return out.getvalue()
+
+
+def _write_file(rows: pa.Table, folder: str) -> pa.Table:
+    sheets: dict[str, list] = {}
+    for row in rows.select(["sheet_name", "row_no", "cells"]).to_pylist():
+        sheets.setdefault(row["sheet_name"], []).append((row["row_no"], row["cells"] or []))
+    name = rows.column("file_path")[0].as_py()
+    # Arrow writes file:/ and s3a:// another way than Spark does
+    store, inner = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "file:///", folder)))
+    path = f"{inner}/{name}"
+    store.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    content = encode_xlsx(sheets)
+    with store.open_output_stream(path, compression=None) as file:
+        file.write(content)
+    return pa.table({"file_path": [name], "size": pa.array([len(content)], pa.int64())})
+
+
+def write_workbooks(workbook_row: DataFrame, folder: str) -> list[tuple[str, int]]:
+    """Write every file of sheet rows as an ``.xlsx`` file below ``folder``, one file per task.
+
+    Returns the (file_path, size) written.
+    """
+    write = partial(_write_file, folder=folder)
+    files = distinct_rows(workbook_row).select("file_path", "sheet_name", "row_no", "cells").groupBy("file_path")
+    return [tuple(r) for r in files.applyInArrow(lambda rows: write(rows), "file_path string, size long").collect()]
+
+
 def read_workbooks(spark: SparkSession, path: str, sheets: list[str] | None = None) -> DataFrame:
     """Decode every ``.xlsx`` file below ``path`` into sheet rows, one file per task."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
 
     def decode(batches):
         for batch in batches:

@@ -6,11 +6,12 @@ import datetime as dt
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import cell_int, cell_long_truncated
 from martkit.plans import sheets
-from martkit.sources.workbooks import decode_xlsx, read_workbooks
+from martkit.sources.workbooks import decode_xlsx, encode_xlsx, read_workbooks, write_workbooks
 
 ROW_SCHEMA = "file_path string, sheet_name string, row_no int, cells array<string>, modified_at timestamp"
 T = dt.datetime(2026, 11, 1, 9, 0)
@@ -162,3 +163,28 @@ def test_unreadable_workbook_fails_the_load(spark, tmp_path):
     (tmp_path / "broken.xlsx").write_bytes(b"PK\x03\x04 not really a workbook")
     with pytest.raises(Exception):
         read_workbooks(spark, str(tmp_path)).collect()
+
+
+def test_encoded_workbook_keeps_every_text():
+    cells = ["  a  ", "", None, "<&>\"'", "line\nline\r\n\ttab", "\x00\x07\x1f", "_x0041_", "é🙂", "_x", None]
+    rows = [(0, ["h"] * 30), (3, cells), (5, [])]
+    kept = decode_xlsx(encode_xlsx({"A & B": rows, "Sheet1": [(0, ["x"])]}), ["A & B"])
+    assert [(row, held) for _, row, held in kept] == [(0, ["h"] * 30), (1, []), (2, []), (3, cells), (4, []), (5, [])]
+
+
+def test_folder_load_appends_all_or_nothing(spark, tmp_path):
+    folder, mapping, thresholds = (str(tmp_path / name) for name in ("files", "mapping", "thresholds"))
+    header, wide = ["A", "B", "C", "Test Project ID"], [str(k) for k in range(22)]
+    files = [("maps/one.xlsx", "Sheet1", 0, header), ("maps/one.xlsx", "Sheet1", 1, ["p", None, "", "12.0"]), ("maps/one.xlsx", "Notes", 0, ["x"])]
+    files += [("maps/bad.xlsx", "Sheet1", 0, header), ("maps/bad.xlsx", "Sheet1", 1, ["p", "n", "a", "0.5"])]
+    files += [("kpi.xlsx", "Thresholds", 0, wide), ("kpi.xlsx", "Thresholds", 1, wide)]
+    write_workbooks(spark.createDataFrame(files, "file_path string, sheet_name string, row_no int, cells array<string>"), folder)
+    want = [("account_mapping", "maps/one.xlsx", 1, ["p", None, None, "12"]), ("kpi_thresholds", "kpi.xlsx", 1, wide)]
+    for loads in (1, 2):
+        assert sorted(tuple(r) for r in sheets.load_workbook_folder(spark, folder, mapping, thresholds).collect()) == want
+        assert spark.read.parquet(mapping).count() == loads == spark.read.parquet(thresholds).count()
+    # a deliberately corrupted file, made up for the test
+    (tmp_path / "files" / "broken.xlsx").write_bytes(b"PK\x03\x04 not really a workbook")
+    with pytest.raises(Exception, match="(?i)zip"):
+        sheets.load_workbook_folder(spark, folder, mapping, thresholds)
+    assert spark.read.parquet(mapping).count() == 2 == spark.read.parquet(thresholds).count()

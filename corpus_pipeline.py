@@ -40,13 +40,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, and give every copy its place in the mixture."""
-    return mix_sources(docs).select("row.*", "place")
+    """Repeat documents of small sources, up to twice, and give every copy its place in the mixture.
+
+    The place is the last column, under a name that the documents do not have yet.
+    """
+    name, taken = "place", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return mix_sources(docs).select("row.*", F.col("place").alias(name))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token files in the order of the mixture and return where every document stands in them."""
-    return read_token_index(write_token_files(docs, tokenizer_definition(), end_id=0, order_column="place"))
+    """Write the token files in the order of the last column, and return where every document stands in them."""
+    return read_token_index(write_token_files(docs, tokenizer_definition(), end_id=0, order_column=docs.columns[-1]))
 
 
 STAGES = [

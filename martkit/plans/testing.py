@@ -10,7 +10,7 @@ computed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from martkit.operators.history import scd2_merge, one_row_per_key
 from martkit.operators.paging import walk_listings
 from martkit.plans.sheets import rows_table, work_list
 from martkit.session import new_run_dir
-from martkit.sources.api import fetch_listings, fetch_requests, json_text, probe_status, resolve_requests
+from martkit.sources.api import REQUEST_KEY, Schedule, fetch_listings, fetch_requests, json_text, probe_status, resolve_requests
 from martkit.sources.histories import merge_history
 from martkit.sources.tables import input_table, new_table_name, replace_path, row_counts, scan_table
 
@@ -227,24 +227,30 @@ def fact_from(runs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def live_crawl(spark: SparkSession, projects: DataFrame, transport, state_dir: str, **fetch_options) -> Crawl:
+def live_crawl(spark: SparkSession, projects: DataFrame, transport, state_dir: str, schedule: Schedule | None = None) -> Crawl:
     """Crawl the service itself and return the crawl over the responses it got.
 
     Levels are fetched in order (probes, run listings, content listings of every
     run, case listings, case details), each by tasks on the executors, and each
     level's responses are written to ``state_dir`` before the next level reads
-    them, so no request is sent twice by a re-evaluation. ``fetch_options`` go to
-    :func:`martkit.sources.api.fetch_requests` and ``fetch_listings`` (attempts,
-    backoff, min_gap, partitions, sleep).
+    them, so no request is sent twice by a re-evaluation. ``schedule`` spaces the calls
+    of the whole crawl; a level begins one gap after the last call of the one before.
     """
+    schedule = schedule or Schedule()
+    last_call = schedule.start - schedule.gap
     state_dir = state_dir.rstrip("/")
 
+    def slots(**changes) -> Schedule:
+        return replace(schedule, start=max(schedule.clock.now(), last_call + schedule.gap), **changes)
+
     def level(name: str, df: DataFrame) -> DataFrame:
+        nonlocal last_call
         path = f"{state_dir}/{name}"
-        df.withColumn("response_id", F.monotonically_increasing_id()).withColumn(
-            "fetched_at", F.current_timestamp()
-        ).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        called = F.timestamp_micros((F.col("called_at") * 1_000_000).cast("long"))
+        df.withColumn("response_id", F.monotonically_increasing_id()).withColumn("fetched_at", called).write.mode("overwrite").parquet(path)
+        pages = spark.read.parquet(path)
+        last_call = max(last_call, pages.agg(F.max("called_at")).first()[0] or last_call)
+        return pages
 
     def listings(df: DataFrame, endpoint: str, parent: Column) -> DataFrame:
         return df.select("project_id", F.lit(endpoint).alias("endpoint"), parent.cast("bigint").alias("parent_id"))
@@ -253,26 +259,44 @@ def live_crawl(spark: SparkSession, projects: DataFrame, transport, state_dir: s
     probe_requests = projects.select(
         "project_id", F.lit("project").alias("endpoint"), none.alias("parent_id"), none.alias("page_no"), none.alias("page_size")
     )
-    probe_options = {**fetch_options, "attempts": 1}
-    pages = level("probe_pages", fetch_requests(probe_requests, transport, **probe_options))
+    pages = level("probe_pages", fetch_requests(probe_requests, transport, slots(attempts=1)))
     found = probe_status(projects, pages).where(F.col("status") == "found")
-    run_pages = level("run_pages", fetch_listings(listings(found, "testruns", none), transport, "testruns", **fetch_options))
+    run_pages = level("run_pages", fetch_listings(listings(found, "testruns", none), transport, "testruns", schedule=slots()))
     runs = Crawl(run_pages.unionByName(pages), projects).runs.where(F.col("id").isNotNull())
     content_pages = level(
-        "content_pages", fetch_listings(listings(runs, "contents", F.col("id")), transport, "contents", **fetch_options)
+        "content_pages", fetch_listings(listings(runs, "contents", F.col("id")), transport, "contents", schedule=slots())
     )
-    case_pages = level("case_pages", fetch_listings(listings(found, "testcases", none), transport, "testcases", **fetch_options))
+    case_pages = level("case_pages", fetch_listings(listings(found, "testcases", none), transport, "testcases", schedule=slots()))
     cases = Crawl(case_pages.unionByName(pages), projects).cases.where(F.col("id").isNotNull())
     detail_requests = cases.select(
         "project_id", F.lit("testcase").alias("endpoint"), F.col("id").alias("parent_id"), none.alias("page_no"), none.alias("page_size")
     )
-    detail_pages = level("detail_pages", fetch_requests(detail_requests, transport, **fetch_options))
+    detail_pages = level("detail_pages", fetch_requests(detail_requests, transport, schedule=slots()))
     everything = pages
     for part in (run_pages, content_pages, case_pages, detail_pages):
         everything = everything.unionByName(part)
     return Crawl(everything, projects)
 
 
+def request_outcomes(crawl: Crawl) -> DataFrame:
+    """One row per request of a live crawl: its number of calls and whether it succeeded."""
+    answered = resolve_requests(crawl.pages.where(F.col("endpoint") != "project"))
+    probes = crawl.probes.select(
+        "project_id", F.lit("project").alias("endpoint"), F.lit(None).cast("long").alias("parent_id"), F.lit(None).cast("int").alias("page_no"),
+        F.lit(1).alias("calls"), (F.col("status") == "found").alias("ok"),
+    )
+    return probes.unionByName(answered.select(*REQUEST_KEY, F.col("attempts_used").cast("int").alias("calls"), "ok"))
+
+
+def require_same_rows(found: DataFrame, expected: DataFrame, what: str) -> None:
+    """Stop unless both frames hold the same rows, each equally often."""
+    columns = [F.col(c) for c in expected.columns]
+    sides = found.select(*columns, F.lit(1).alias("side")).union(expected.select(*columns, F.lit(-1).alias("side")))
+    different = sides.groupBy(*expected.columns).agg(F.sum("side").alias("more")).where("more <> 0").take(3)
+    if different:
+        raise RuntimeError(f"{what}: rows differ, such as {different}")
+
+
 def crawl_from(spark: SparkSession, data_dir: str) -> Crawl:
     pages = input_table(spark, data_dir, "api_page")
     return Crawl(pages, work_list(rows_table(spark, data_dir)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_as_tuples
 from martkit.operators.paging import walk_listings
 from martkit.plans import testing
-from martkit.sources.api import resolve_requests
+from martkit.sources.api import REQUEST_KEY, Schedule, SteppedClock
 
 PAGE_SCHEMA = (
     "response_id long, project_id long, endpoint string, parent_id long, page_no int, page_size int, "
@@ -283,12 +283,46 @@ def test_live_crawl_equals_stored_replay(spark, small_dir, tmp_path):
     rows = [r.asDict() for r in stored.pages.collect()]
     live = testing.live_crawl(
         spark, stored.projects, replay_transport(rows), str(tmp_path / "crawl"),
-        min_gap=0.0, backoff=0.0, sleep=lambda s: None, partitions=4,
+        Schedule(start=100.0, tasks=4, clock=SteppedClock()),
     )
     assert rows_as_tuples(live.fact) == rows_as_tuples(stored.fact)
     assert rows_as_tuples(live.case_details.drop("fetch_error")) == rows_as_tuples(stored.case_details.drop("fetch_error"))
     assert rows_as_tuples(live.probes.select("project_id", "status")) == rows_as_tuples(stored.probes.select("project_id", "status"))
 
+    # all tasks and levels together start at most one call a second, and every request is made once
+    calls = live.pages.select(*REQUEST_KEY, "attempt", "called_at").collect()
+    times = sorted(r.called_at for r in calls)
+    assert times[0] >= 100 and all(b - a >= 1 - 1e-6 for a, b in zip(times, times[1:]))
+    assert len({tuple(r)[:5] for r in calls}) == len(calls)
+    retried: dict = {}
+    for r in calls:
+        retried.setdefault(tuple(r)[:4], []).append((r.attempt, r.called_at))
+    assert all(b[1] - a[1] >= 2 for tries in retried.values() for a, b in zip(sorted(tries), sorted(tries)[1:]))
+    outcomes = testing.request_outcomes(live).collect()
+    assert {tuple(r)[:4]: r.calls for r in outcomes} == {key: len(tries) for key, tries in retried.items()}
+
+
+def test_late_answers_count_as_none(spark):
+    class Slow(SteppedClock):
+        """Every look at the clock takes twenty seconds."""
+
+        def now(self):
+            self.time += 20
+            return self.time
+
+    request = spark.createDataFrame([(1, "testcase", 5, None, None)], "project_id long, endpoint string, parent_id long, page_no int, page_size int")
+    answer = lambda request: (200, '{"isSuccess": true, "result": {}}')
+    for timeout, want in ((10.0, [None] * 3), (30.0, [200])):
+        found = testing.fetch_requests(request, answer, Schedule(timeout=timeout, clock=Slow())).collect()
+        assert [r.http_status for r in found] == want
+
+
+def test_differing_rows_stop_the_job(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a")], "k int, v string")
+    testing.require_same_rows(rows.repartition(3), rows, "rows")
+    with pytest.raises(RuntimeError, match="rows differ"):
+        testing.require_same_rows(rows.distinct(), rows, "rows")
+
 
 def test_fetch_retries_and_spacing(spark):
     import time
@@ -303,7 +337,7 @@ def test_fetch_retries_and_spacing(spark):
         [(1, "testcase", 5, None, None)], "project_id long, endpoint string, parent_id long, page_no int, page_size int"
     )
     start = time.monotonic()
-    fetched = testing.fetch_requests(requests, transport, backoff=0.0, min_gap=0.3)
+    fetched = testing.fetch_requests(requests, transport, Schedule(gap=0.3, backoff=0.0))
     out = fetched.collect()
     elapsed = time.monotonic() - start
     assert [(r.attempt, r.http_status) for r in out] == [(1, 500), (2, 500), (3, 200)]

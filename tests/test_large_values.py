@@ -12,7 +12,7 @@ from martkit.functions.money import convert_to_whole, line_value
 from martkit.functions.numbers import cell_int
 from martkit.plans.delivery import order_values
 from martkit.session import shared_dir
-from martkit.sources.api import attempt_outcomes, fetch_listings, probe_reason
+from martkit.sources.api import Schedule, attempt_outcomes, fetch_listings, probe_reason
 
 
 def test_large_order_lines_keep_their_value(spark):
@@ -35,7 +35,7 @@ def test_listing_longer_than_ten_thousand_pages(spark):
         return 200, json.dumps({"isSuccess": True, "result": [{"id": page}] if page <= 10_050 else []})
 
     listing = spark.createDataFrame([(1, "testruns", None)], "project_id long, endpoint string, parent_id long")
-    pages = fetch_listings(listing, transport, "testruns", page_size=1, min_gap=0.0, partitions=1)
+    pages = fetch_listings(listing, transport, "testruns", page_size=1, schedule=Schedule(gap=0.0))
     assert pages.count() == 10_051
 
 

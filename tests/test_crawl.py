@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_as_tuples
 from martkit.operators.paging import walk_listings
 from martkit.plans import testing
-from martkit.sources.api import REQUEST_KEY, Schedule, SteppedClock
+from martkit.sources.api import REQUEST_KEY, Schedule, SteppedClock, resolve_requests
 
 PAGE_SCHEMA = (
     "response_id long, project_id long, endpoint string, parent_id long, page_no int, page_size int, "

@@ -24,6 +24,9 @@ from martkit.llm.words import hashed_words, shingle_set
 COORDINATES = 64
 MISS_PROBABILITY = 1e-5
 BLOCK_SHINGLES = 2_000_000
+HUB_ORDERS = 8
+# coordinates of which one byte is kept: not posted, but compared before a pair is passed on
+CHECKS = 128
 
 _multipliers = np.random.default_rng(7).integers(0, 2**31, 1024, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -49,13 +52,15 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
 
 def _describe(batches, shingle_words: int, coordinates: int):
     for batch in batches:
-        keys, sizes, signatures = [], [], []
+        keys, sizes, signatures, checks = [], [], [], []
         for _, words, firsts in hashed_words(batch.column("text")):
             for a, b in zip(firsts[:-1], firsts[1:]):
                 shingles = shingle_set(words[a:b], shingle_words)
                 sizes.append(len(shingles))
                 keys.append(int((shingles * (shingles | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64)))
-                signatures.append(signature(shingles, coordinates).tobytes() if len(shingles) else None)
+                values = signature(shingles, coordinates + CHECKS)
+                signatures.append(values[:coordinates].tobytes() if len(shingles) else None)
+                checks.append(values[coordinates:].astype(np.uint8).tobytes() if len(shingles) else b"")
         values = np.frombuffer(b"".join(x for x in signatures if x), np.uint32).astype(np.int64)
         offsets = np.cumsum([0, *(coordinates * (x is not None) for x in signatures)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -65,8 +70,9 @@ def _describe(batches, shingle_words: int, coordinates: int):
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                pa.ListArray.from_arrays(pa.array(offsets // coordinates * CHECKS), pa.array(np.frombuffer(b"".join(checks), np.int8))),
             ],
-            ["id", "row_key", "n_shingles", "node", "signature"],
+            ["id", "row_key", "n_shingles", "node", "signature", "checks"],
         )
 
 
@@ -116,14 +122,14 @@ def near_duplicates(
     id and text share a component and cannot be told apart, so they are all kept or none; a NULL id is ignored as a smallest id unless the component has
     no other.
     """
-    matches = least_matches(percent, coordinates)
+    matches, alike = least_matches(percent, coordinates), _alike(percent, coordinates)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("id", "text"))
     id_type = rows.schema["id"].dataType.simpleString()
     described = stored(
         rows.mapInArrow(
             partial(_describe, shingle_words=shingle_words, coordinates=coordinates),
-            f"id {id_type}, row_key long, n_shingles long, node long, signature array<long>",
+            f"id {id_type}, row_key long, n_shingles long, node long, signature array<long>, checks array<byte>",
         ),
         "signatures",
     )
@@ -131,29 +137,33 @@ def near_duplicates(
     nodes = stored(
         described.where("n_shingles > 0")
         .groupBy("node")
-        .agg(*(F.min(c).alias(c) for c in ("row_key", "n_shingles")), F.first("signature").alias("signature")),
+        .agg(*(F.min(c).alias(c) for c in ("row_key", "n_shingles")), *(F.first(c).alias(c) for c in ("signature", "checks"))),
         "shingle-sets",
     )
     postings = _postings(nodes, coordinates, coordinates - matches + 1)
 
     # clusters of sets with enough collisions: first every set against one other of each
-    # posting list, which joins large groups with a number of pairs in proportion to
-    # their size; then all pairs of sets that are still apart
-    hubs = postings.groupBy("pair").agg(F.min("node").alias("a"))
-    met = postings.join(hubs, "pair").where("a < node").select("a", F.col("node").alias("b")).distinct()
-    met = _collisions(met, nodes, matches)
+    # posting list, a different one for each of a few orders, which joins large groups with
+    # a number of pairs in proportion to their size; then all pairs of sets that are still apart
+    order = F.xxhash64("node", F.pmod("pair", F.lit(HUB_ORDERS)))
+    hubs = postings.groupBy("pair").agg(F.min_by("node", order).alias("hub"))
+    met = postings.join(hubs, "pair").where("hub <> node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    met = _collisions(met, nodes, alike)
     near = components(met)
     apart = postings.join(near, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = apart.groupBy("pair").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("pair"), "pair").join(nodes.select("node", F.col("n_shingles").alias("size")), "node")
-    left, right = (apart.select("pair", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "prefix", "size"))) for x in "ab")
+    held = nodes.select("node", F.col("n_shingles").alias("size"), F.expr("transform(signature, x -> int(x - 2147483648))").alias("signature"), "checks")
+    apart = apart.join(mixed.select("pair"), "pair").join(held, "node")
+    left, right = (apart.select("pair", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "prefix", "size", "signature", "checks"))) for x in "ab")
+    # the conditions belong to the join, so that sets which only share a passage never leave it as a pair
     pairs = left.join(right, "pair").where(
         # each pair once, at the first posting that both prefixes hold
         "node_a < node_b and label_a <> label_b and pair = array_min(array_intersect(prefix_a, prefix_b)) "
         # sets that differ more in size than the threshold allows cannot reach it
-        f"and 100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b)"
+        f"and 100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b) "
+        f"and {alike}"
     )
-    met = _collisions(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), nodes, matches)
+    met = stored(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "collisions")
     met = met.union(near.where("node <> label").select("label", "node"))
     labels = components(_confirmed_links(rows, nodes, components(met), shingle_words, percent))
 
@@ -190,12 +200,17 @@ def _postings(nodes: DataFrame, coordinates: int, prefix: int) -> DataFrame:
     return stored(rest.select(F.explode("prefix").alias("pair"), "node", "prefix"), "postings")
 
 
-def _collisions(pairs: DataFrame, nodes: DataFrame, matches: int) -> DataFrame:
-    """The pairs (a, b) whose signatures agree on enough coordinates."""
+def _alike(percent: int, coordinates: int) -> str:
+    """Condition that the signatures of sets a and b agree on enough coordinates."""
+    posted, checked = (f"size(filter(zip_with({c}_a, {c}_b, (x, y) -> x = y), equal -> equal))" for c in ("signature", "checks"))
+    return f"{posted} >= {least_matches(percent, coordinates)} and {posted} + {checked} >= {least_matches(percent, coordinates + CHECKS)}"
+
+
+def _collisions(pairs: DataFrame, nodes: DataFrame, alike: str) -> DataFrame:
+    """The pairs (a, b) whose signatures are alike."""
     for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"of_{side}")), side)
-    same = F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda equal: equal)
-    return stored(pairs.where(F.size(same) >= matches).select("a", "b"), "collisions")
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("signature", "checks"))), side)
+    return stored(pairs.where(alike).select("a", "b"), "collisions")
 
 
 def _confirmed_links(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from martkit.llm import near_duplicates as near_duplicates_module
 from martkit.llm.near_duplicates import near_duplicates
 
 
@@ -89,3 +90,17 @@ def test_one_row_of_a_group_is_kept(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [1, 3, 4]
     unnamed = spark.createDataFrame([(None, text), (None, text), (None, f"{text} more")], "doc_id long, text string")
     assert corpus_pipeline.keep_one_copy(spark, unnamed, "").count() == 1
+
+
+def test_shared_passage_makes_no_pairs(spark, monkeypatch):
+    """Texts with a long common passage and an end of their own: more of them mean no more links."""
+    found = []
+    keep = near_duplicates_module.stored
+    monkeypatch.setattr(near_duplicates_module, "stored", lambda df, name, *a: found.append((name, keep(df, name, *a))) or found[-1][1])
+    passage = " ".join(f"w{k}" for k in range(70))
+    for count in (50, 200):
+        rows = [(n, f"{passage} {' '.join(f'own{n}x{k}' for k in range(30))}") for n in range(count)]
+        groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, percent=85)
+        assert groups.where("kept").count() == count
+        assert sum(df.count() for name, df in found if name == "collisions") == 0
+        found.clear()

@@ -231,7 +231,9 @@ def _write(batches, folder: str, tokenizer_json: str, special: str, end_id: int)
         nonlocal out, at, segment, held, lengths, doc_ids, size
         if not doc_ids:
             return
-        packed = pack_segment(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(held))
+        ids = np.concatenate(held, dtype=np.uint32, casting="unsafe")
+        held = []  # the texts' own arrays are not needed while the segment is coded
+        packed = pack_segment(pa.concat_arrays(doc_ids), np.concatenate(lengths), ids)
         out = out or open_write(path)
         out.write(packed)
         rows.append((path, part, segment, at, len(packed), size))

@@ -46,7 +46,7 @@ BLOCK_TAGS = TEXT_TAGS | frozenset(
 # elements that end where a sibling of these kinds begins
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"},
-}
+}
 DEPTH = 40
 MERGED_AT_ONCE = 32
 HELD_HOSTS = 5_000

@@ -22,6 +22,7 @@ MAX_KEPT_PIECES = 1_500_000
 # byte-level BPE writes printable Latin-1 bytes as themselves and the others from U+0100 on
 _printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _byte_letters = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - _printable))}
+_letters = np.array([_byte_letters.get(b, b) for b in range(256)], np.uint32)
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -120,6 +121,15 @@ class PieceEncoder:
         letters = (None if p == self.special else p.encode().decode("latin-1").translate(_byte_letters) for p in pieces)
         return [[int(self.ids[0])] if word is None else [token.id for token in self.model.tokenize(word)] for word in letters]
 
+    def encode_spans(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list]:
+        """Tokens of pre-tokens given as spans of code points, none of them the special string."""
+        stops = np.cumsum(ends - starts)
+        joined = points[np.repeat(ends - stops, ends - starts) + np.arange(stops[-1])]
+        data = np.frombuffer(joined.tobytes().decode("utf-32-le").encode(), np.uint8)
+        letters = _letters[data].tobytes().decode("utf-32-le")
+        edges = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[np.append(0, stops)].tolist()
+        return [self.model.tokenize(letters[a:b]) for a, b in zip(edges, edges[1:])]
+
     def tokens(self, points, starts, ends, hashes) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and the number of ids of each piece."""
         if len(self.hashes) > MAX_KEPT_PIECES:
@@ -128,10 +138,10 @@ class PieceEncoder:
         place = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
         new = np.flatnonzero(self.hashes[place] != distinct)
         if len(new):
-            found = self.encode([piece_text(points, starts[k], ends[k]) for k in first[new]])
-            lengths = np.array([len(x) for x in found], np.int64)
+            found = self.encode_spans(points, starts[first[new]], ends[first[new]])
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
             places = len(self.ids) + np.cumsum(lengths) - lengths
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter((token.id for piece in found for token in piece), np.uint32, int(lengths.sum()))])
             at = np.searchsorted(self.hashes, distinct[new])
             self.hashes, self.places, self.lengths = (
                 np.insert(old, at, more) for old, more in ((self.hashes, distinct[new]), (self.places, places), (self.lengths, lengths))

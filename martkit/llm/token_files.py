@@ -27,9 +27,9 @@ from martkit.llm.pretokens import piece_encoder, split_texts
 from martkit.llm.tables import stored
 from martkit.session import new_run_dir
 
-BLOCK_TOKENS = 4096
-SEGMENT_TOKENS = 6_000_000
-TABLE_BITS = 11
+BLOCK_TOKENS = 1024
+SEGMENT_TOKENS = 3_000_000
+TABLE_BITS = 10
 _MAGIC = b"TOKSEG01"
 _U = np.uint64
 _TOP, _LEAST = _U(48), _U(1 << 40)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from martkit.llm import token_files
+from martkit.llm.tables import stored
 from martkit.llm.token_files import pack_segment, read_token_index, unpack_segment, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -42,7 +43,7 @@ def test_ids_equal_the_tokenizers(spark, monkeypatch):
         start += len(ids)
 
 
-@pytest.mark.parametrize("size", [1, 4095, 4096, 4097, 30_000])
+@pytest.mark.parametrize("size", [1, 1023, 1024, 1025, 4097, 30_000])
 def test_segment_round_trip_and_damage(size):
     rng = np.random.default_rng(size)
     ids = np.minimum(rng.zipf(1.3, size), 60_000).astype(np.uint32)
@@ -57,7 +58,7 @@ def test_segment_round_trip_and_damage(size):
 
 def test_token_files_keep_the_order_of_the_mixture(spark):
     docs = spark.createDataFrame([(k, f"text {k}", "small" if k % 10 == 0 else "large") for k in range(300)], "doc_id long, text string, source string")
-    mixed = corpus_pipeline.mix(spark, docs, "").localCheckpoint()
+    mixed = stored(corpus_pipeline.mix(spark, docs, ""), "mixture")
     found = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
     assert [r.doc_id for r in found] == [r.doc_id for r in mixed.orderBy("place", "doc_id").collect()]
     assert len(found) > 300 and [r.doc_id for r in found] != sorted(r.doc_id for r in found)

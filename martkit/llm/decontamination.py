@@ -10,19 +10,27 @@ match by a known amount. Only the postings of those words are read: first the la
 weight per block of entries, summed by passage; then, in blocks that can still reach
 the score, the entries themselves. What is retrieved is verified by the share of the
 item's question and answer whose word runs occur in the document.
+
+Large sets of items are searched in parts. Word weights come from the counts over all
+items, so that scores do not depend on the parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from martkit.llm.files import parquet_batches
+from martkit.llm.tables import stored
 from martkit.llm.words import shingle_set, span_hashes, text_slices, word_spans
+from martkit.session import new_run_dir
 
 ENTRY_WORDS = 64
 BLOCK_ENTRIES = 8
@@ -49,6 +57,34 @@ def _row_words(column: pa.Array) -> list[np.ndarray]:
     return [words[a:b] for _, words, firsts in _words(column) for a, b in zip(firsts[:-1], firsts[1:])]
 
 
+def _entries(words: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(words, -(-len(words) // ENTRY_WORDS)) if len(words) else []
+
+
+def _entry_words(batches):
+    """Every distinct word of every entry; the first one of an entry carries the entry's length."""
+    for batch in batches:
+        parts, words, lengths = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        texts = zip(batch.column("part").to_pylist(), _row_words(batch.column("question")), _row_words(batch.column("answer")))
+        for part, question, answer in texts:
+            for entry in _entries(np.concatenate([question, answer])):
+                words.append(np.unique(entry))
+                parts.append(np.full(len(words[-1]), part))
+                lengths.append(np.where(np.arange(len(words[-1])) == 0, len(entry), 0))
+        columns = np.concatenate(parts), np.concatenate(words).view(np.int64), np.concatenate(lengths)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "word", "length"])
+
+
+@dataclass
+class WordCounts:
+    """How many entries of the whole set hold a word, for the words of one part, and the set's size."""
+
+    words: np.ndarray
+    held: np.ndarray
+    entries: int
+    mean_length: float
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of test items; postings are sorted by word."""
@@ -66,21 +102,20 @@ class ItemIndex:
     seen: np.ndarray
 
     @classmethod
-    def build(cls, items: pa.Table, min_score: float) -> ItemIndex:
+    def build(cls, items: pa.Table, counts_of: WordCounts, min_score: float) -> ItemIndex:
         questions, answers = (_row_words(items.column(c).combine_chunks()) for c in ("question", "answer"))
         entry_item, entry_words, lengths = [], [], []
         for k, words in enumerate(map(np.concatenate, zip(questions, answers))):
-            for part in np.array_split(words, -(-len(words) // ENTRY_WORDS)) if len(words) else ():
+            for part in _entries(words):
                 entry_item.append(k)
                 entry_words.append(np.unique(part, return_counts=True))
                 lengths.append(len(part))
-        vocabulary, held = np.unique(np.concatenate([w for w, _ in entry_words] or [np.empty(0, np.uint64)]), return_counts=True)
-        idf = np.log1p((len(entry_words) - held + 0.5) / (held + 0.5))
+        idf = np.log1p((counts_of.entries - counts_of.held + 0.5) / (counts_of.held + 0.5))
         weights, words, blocks, amounts = [], [], [], []
         need = np.full(-(-len(entry_words) // BLOCK_ENTRIES), np.inf)
         for k, (terms, counts) in enumerate(entry_words):
-            norm = K1 * (1 - B + B * lengths[k] / np.mean(lengths))
-            weight = idf[np.searchsorted(vocabulary, terms)] * counts * (K1 + 1) / (counts + norm)
+            norm = K1 * (1 - B + B * lengths[k] / counts_of.mean_length)
+            weight = idf[np.searchsorted(counts_of.words, terms)] * counts * (K1 + 1) / (counts + norm)
             weight /= weight.sum()
             weights.append(weight)
             order = np.argsort(-weight, kind="stable")
@@ -145,7 +180,17 @@ class ItemIndex:
         return (*shares, found / total if total else 0.0)
 
 
-def _find(batches, index: ItemIndex, min_score: float, min_overlap: float, schema: pa.Schema):
+@lru_cache(maxsize=1)
+def _load_index(folder: str, part: int, entries: int, mean_length: float, min_score: float) -> ItemIndex:
+    """The index of one part, built by the worker that searches it and kept for its next task."""
+    items, words = (pa.Table.from_batches(parquet_batches(f"{folder}/{name}/part={part}", 1 << 16)) for name in ("items", "words"))
+    keys, held = words.column("key").to_numpy().view(np.uint64), words.column("held").to_numpy()
+    order = np.argsort(keys)
+    return ItemIndex.build(items, WordCounts(keys[order], held[order], entries, mean_length), min_score)
+
+
+def _find(batches, load: Callable[[], ItemIndex], min_score: float, min_overlap: float, schema: pa.Schema):
+    index = load()
     for batch in batches:
         found = []
         for first, words, firsts in _words(batch.column("text")):
@@ -169,22 +214,30 @@ def find_leaks(
     without words is found nowhere. Columns: ``row`` (all columns of the document),
     item_id, score, question_overlap, answer_overlap. Repeated rows are reported each.
 
-    The index is sent to every task in parts of at most INDEX_BYTES of item text; the
-    documents are read once per part.
+    Items are stored in parts of about INDEX_BYTES of text, which tasks index where they
+    search them; the documents are read once per part.
     """
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "benchmark-items")
     items = items.select("item_id", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("question", "answer")))
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
-    parts = size // INDEX_BYTES + 1
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(size // INDEX_BYTES + 1))
+    items.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/items")
+    stored_type = T.StructType([*items.schema, T.StructField("part", T.LongType())])
+    words = spark.read.schema(stored_type).parquet(f"{folder}/items").mapInArrow(_entry_words, "part long, word long, length long")
+    words = stored(words, "benchmark-words")
+    entries, length = words.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
+    held = words.groupBy("word").agg(F.count(F.lit(1)).alias("held"), F.collect_set("part").alias("parts"))
+    held.select(F.col("word").alias("key"), "held", F.explode("parts").alias("part")).write.partitionBy("part").parquet(f"{folder}/words")
+
     rows = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"))
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, item_id {id_type}, score double, question_overlap double, answer_overlap double"
-    found = None
-    for part in range(parts):
-        held = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part).toArrow()
-        index = ItemIndex.build(held, min_score)
-        types = pa.schema([("item_id", held.schema.field("item_id").type), *((c, pa.float64()) for c in ("score", "question_overlap", "answer_overlap"))])
-        leaks = rows.mapInArrow(partial(_find, index=index, min_score=min_score, min_overlap=min_overlap, schema=types), schema)
-        found = leaks if found is None else found.union(leaks)
+    id_field = items.schema["item_id"]
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, item_id {id_field.dataType.simpleString()}, score double, question_overlap double, answer_overlap double"
+    id_type = spark.createDataFrame([], T.StructType([id_field])).toArrow().schema.field("item_id").type
+    types = pa.schema([("item_id", id_type), *((c, pa.float64()) for c in ("score", "question_overlap", "answer_overlap"))])
+    found = spark.createDataFrame([], schema)
+    for (part,) in words.select("part").distinct().orderBy("part").collect():
+        load = partial(_load_index, folder, part, entries, length / entries, min_score)
+        found = found.union(rows.mapInArrow(partial(_find, load=load, min_score=min_score, min_overlap=min_overlap, schema=types), schema))
     return found
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from martkit.llm import decontamination
 from martkit.llm.decontamination import find_leaks, question_and_answer
 
 
@@ -50,3 +51,19 @@ def test_empty_tables_and_split(spark):
     assert parts == {1: ("What is it? No. ", "It is 4."), 2: ("one", ""), 3: ("", "")}
     assert find_leaks(docs, question_and_answer(items.limit(0))).count() == 0
     assert find_leaks(docs.limit(0), question_and_answer(items)).count() == 0
+
+
+def test_scores_do_not_depend_on_the_parts_of_the_index(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in range(90)]
+    texts = [" ".join(rng.choices(words, k=rng.choice([40, 70, 130]))) for _ in range(40)]
+    items = spark.createDataFrame([(f"i{k}", t, None) for k, t in enumerate([*texts, texts[0], ""])], "item_id string, question string, answer string")
+    docs = spark.createDataFrame([(k, f"before {t[: len(t) * 9 // 10]} after") for k, t in enumerate(texts)], "doc_id long, text string")
+
+    def found():
+        return sorted((r.row.doc_id, r.item_id, r.score, r.question_overlap) for r in find_leaks(docs, items).collect())
+
+    whole = found()
+    assert len(whole) > 30 and {(0, "i0"), (0, "i40")} <= {r[:2] for r in whole}
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 2000)
+    assert found() == whole

@@ -18,7 +18,10 @@ from martkit.llm.token_files import read_token_index, write_token_files
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier does not select."""
+    """Drop documents that the quality classifier does not select.
+
+    Texts that are NULL or hold no word go; repeated rows are judged each.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return graded_documents(docs, labels).where("selected").select("row.*")
 
@@ -33,7 +36,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item, with all rows equal to them in id and text.
+
+    Texts that are NULL or empty stay, and so does a row that only shares the id.
+    """
     items = question_and_answer(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     leaks = find_leaks(docs, items).select(F.xxhash64("row.doc_id", "row.text").alias("row_key")).distinct()
     return docs.join(leaks, F.xxhash64("doc_id", "text") == leaks.row_key, "left_anti")
@@ -42,7 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, and give every copy its place in the mixture.
 
-    The place is the last column, under a name that the documents do not have yet.
+    The place is the last column, under a name that the documents do not have yet. NULL
+    texts are mixed like others, and documents without a source are a source of their own.
     """
     name, taken = "place", {column.lower() for column in docs.columns}
     while name in taken:
@@ -51,7 +58,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token files in the order of the last column, and return where every document stands in them."""
+    """Write the token files in the order of the last column, and return where every document stands in them.
+
+    NULL texts are documents that hold only the end id; an empty table gives an empty index.
+    """
     return read_token_index(write_token_files(docs, tokenizer_definition(), end_id=0, order_column=docs.columns[-1]))
 
 

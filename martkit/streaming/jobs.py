@@ -32,8 +32,12 @@ def _stream(spark: SparkSession, source: tuple[str, str], max_files: int | None)
 
 
 def table_files(data_dir: str, name: str) -> tuple[str, str]:
-    """The stream source of an input table stored as ``<data_dir>/<name>.parquet``."""
-    return data_dir.rstrip("/"), f"{name}.parquet"
+    """The stream source of an input table stored as ``<data_dir>/<name>.parquet``.
+
+    The table may be one file or a folder of part files. A stream takes a plain path for
+    a folder, so the path is given as a glob, which finds both.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}", "*"
 
 
 def _run(query_builder, checkpoint: str) -> None:

@@ -32,6 +32,25 @@ def split(n, parts, seed=7):
     return [idx[i::parts] for i in range(parts)]
 
 
+@pytest.fixture
+def folder_dir(tiny_dir, tmp_path):
+    """The tables of ``tiny_dir``, the streamed ones as folders of two part files."""
+    for file in os.listdir(tiny_dir):
+        if file in ("incident_extract.parquet", "project_order.parquet", "api_page.parquet"):
+            table = pq.read_table(f"{tiny_dir}/{file}")
+            middle = table.num_rows // 2
+            write_chunks(table, str(tmp_path / "tables" / file), "part", [list(range(middle)), list(range(middle, table.num_rows))])
+        else:
+            os.makedirs(tmp_path / "tables", exist_ok=True)
+            os.symlink(f"{tiny_dir}/{file}", tmp_path / "tables" / file)
+    return str(tmp_path / "tables")
+
+
+def test_history_stream_reads_a_table_stored_as_a_folder(spark, folder_dir):
+    got = rows_as_tuples(jobs.incident_history_stream(spark, folder_dir))
+    assert got and got == rows_as_tuples(incidents.incident_history_refresh(spark, folder_dir))
+
+
 def test_latest_stream_with_late_rows(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/incident_extract.parquet")
     # newest days first: older rows arrive late and must not win

@@ -61,6 +61,11 @@ def test_order_stream_reads_a_table_stored_as_a_folder(spark, folder_dir):
     assert got and got == rows_as_tuples(delivery.project_order_value(spark, folder_dir))
 
 
+def test_execution_stream_reads_a_table_stored_as_a_folder(spark, folder_dir):
+    got = rows_as_tuples(jobs.test_execution_stream(spark, folder_dir))
+    assert got and got == rows_as_tuples(testing.test_execution_refresh(spark, folder_dir))
+
+
 def test_latest_stream_with_late_rows(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/incident_extract.parquet")
     # newest days first: older rows arrive late and must not win

@@ -122,6 +122,7 @@ def scd2_merge(
     tracked: Sequence[str],
     day_col: str = "load_date",
     strict: bool = False,
+    together: str | None = None,
 ) -> DataFrame:
     """Apply one or more source days to a type-2 history and return the next history.
 
@@ -134,9 +135,12 @@ def scd2_merge(
     day stay current and nothing is deleted. Versions keep the source values. Days
     before a key's current version are taken as applied, so applying any day again
     changes nothing.
+
+    ``together`` names a column of both inputs that depends on the key alone. The rows are
+    then brought together by it, and so are those of the result, which keeps the column.
     """
     keys, tracked = list(keys), list(tracked)
-    value_cols = keys + tracked
+    value_cols = keys + tracked + ([together] if together else [])
     src = sources.select(*value_cols, F.col(day_col).cast("date").alias("load_date"), F.lit(1).alias("_origin"))
     if history is None:
         union = src
@@ -146,7 +150,10 @@ def scd2_merge(
         union = current.unionByName(src)
         expired = history.where(~F.col("is_current")).select(*value_cols, "is_current", "load_date")
 
-    part = _partition_key(union, keys, history is not None)
+    if together:
+        union, part = union.repartition(F.col(together)), [F.col(together), *(F.col(k) for k in keys)]
+    else:
+        part = _partition_key(union, keys, history is not None)
     if history is not None:
         union = _not_before_stored(union, part)
     ordered = Window.partitionBy(*part).orderBy("_origin", "load_date")

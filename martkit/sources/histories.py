@@ -22,8 +22,10 @@ from martkit.session import new_run_dir
 
 BUCKETS = 16
 BUCKETS_PROPERTY = "history.buckets"
-# technical columns beside the versions' own
-DIGEST, PART = "row_digest", "part"
+# keys of a bucket are merged in so many groups, each by one task
+SLOTS = 4
+# technical columns beside the versions' own; the slot is not stored
+DIGEST, PART, SLOT = "row_digest", "part", "_slot"
 
 
 def _digest(df: DataFrame, tracked: Sequence[str]) -> Column:
@@ -40,17 +42,36 @@ def _value_columns(stored: DataFrame) -> list[str]:
     return [c for c in stored.columns if c not in ("is_current", "load_date", DIGEST, PART)]
 
 
+def is_history(spark: SparkSession, table: str) -> bool:
+    """Whether a catalog table was made by :func:`merge_history`."""
+    return any(row["key"] == BUCKETS_PROPERTY for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
 def read_history(spark: SparkSession, table: str) -> DataFrame:
     """All versions of a stored history: its columns, then is_current and load_date."""
     stored = spark.table(table)
     return stored.select(*_value_columns(stored), "is_current", "load_date")
 
 
+def _changing(stored: DataFrame, sources: DataFrame, keys: list[str], tracked: list[str]) -> DataFrame:
+    """The source rows of keys that are new or have a change, written out as they are read twice.
+
+    Of the stored versions only keys, days and fingerprints are compared.
+    """
+    held = stored.where("is_current").select(*(F.col(k).alias(f"held_{k}") for k in keys), F.col("load_date").alias("since"), F.col(DIGEST).alias("held"))
+    compared = sources.withColumn(DIGEST, _digest(sources, tracked)).join(held, [F.col(k) == F.col(f"held_{k}") for k in keys], "left")
+    changed = F.expr(f"held is null or (load_date >= since and {DIGEST} <> held)")
+    # a later day may bring back the stored values, so all days of the key count
+    compared = compared.withColumn("changing", F.max(changed).over(Window.partitionBy(*keys)))
+    path = new_run_dir(stored.sparkSession, "history-changes")
+    compared.where("changing").select(*keys, *tracked, "load_date").write.parquet(path)
+    return stored.sparkSession.read.schema(sources.select(*keys, *tracked, "load_date").schema).parquet(path)
+
+
 def _publish(spark: SparkSession, table: str, versions: DataFrame) -> None:
     """Write partitions to a fresh folder and point the table at them, expired versions first."""
     path = new_run_dir(spark, table)
-    # partitions differ much in size: Spark joins small ones and splits large ones
-    versions.hint("rebalance", F.col("is_current"), F.col(PART)).write.partitionBy("is_current", PART).parquet(path)
+    versions.write.partitionBy("is_current", PART).parquet(path)
     written = spark.read.schema(versions.schema).parquet(path).select("is_current", PART).distinct().orderBy("is_current", PART)
     known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     added = []
@@ -97,26 +118,23 @@ def merge_history(
             f"PARTITIONED BY (is_current, {PART}) TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}') LOCATION '{new_run_dir(spark, table)}'"
         )
 
-    sources = sources.withColumn(PART, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(buckets * SLOTS))
     history, earlier = None, None
     if stored is not None:
-        # only keys, days and fingerprints are compared to find the buckets that change
-        held = stored.where("is_current").select(*(F.col(k).alias(f"held_{k}") for k in keys), F.col("load_date").alias("since"), F.col(DIGEST).alias("held"))
-        same_key = [F.col(k) == F.col(f"held_{k}") for k in keys]
-        changed = sources.select(*keys, "load_date", PART, _digest(sources, tracked).alias(DIGEST)).join(held, same_key, "left")
-        changed = changed.where(f"held is null or (load_date >= since and {DIGEST} <> held)")
-        found = changed.groupBy().agg(F.collect_set(PART), F.collect_set(F.col("load_date").cast("string"))).first()
+        sources = _changing(stored, sources, keys, tracked)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+        found = sources.groupBy().agg(F.collect_set(bucket), F.collect_set(F.col("load_date").cast("string"))).first()
         if not found[0]:
             return read_history(spark, table)
-        changing = F.col(PART).isin(found[0])
-        history, sources = stored.where(changing & F.col("is_current")), sources.where(changing)
+        # with a constant flag Spark sees that no expired version follows, and keeps the rows where the merge has brought them
+        history = stored.where(F.col(PART).isin(found[0]) & F.col("is_current")).withColumns({SLOT: slot, "is_current": F.lit(True)})
         # of a day that was applied before in part, what it expired then is kept
         earlier = stored.where(~F.col("is_current") & F.col(PART).isin(found[1]))
 
-    versions = scd2_merge(history, sources, keys, tracked)
-    next_day = F.lead("load_date").over(Window.partitionBy(F.struct(*keys)).orderBy("load_date"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    versions = versions.withColumn(DIGEST, _digest(versions, tracked)).withColumn(PART, F.when(F.col("is_current"), bucket.cast("string")).otherwise(next_day.cast("string")))
+    versions = scd2_merge(history, sources.withColumn(SLOT, slot), keys, tracked, together=SLOT)
+    next_day = F.lead("load_date").over(Window.partitionBy(SLOT, *keys).orderBy("load_date"))
+    part = F.when(F.col("is_current"), F.pmod(SLOT, F.lit(buckets)).cast("string")).otherwise(next_day.cast("string"))
+    versions = versions.withColumn(DIGEST, _digest(versions, tracked)).withColumn(PART, part)
     order = [*keys, *tracked, "load_date", DIGEST, "is_current", PART]
     versions = versions.select(order)
     if earlier is not None and not earlier.isEmpty():

@@ -91,6 +91,22 @@ def test_column_added_later(spark, tiny_dir, table):
     assert rows_as_tuples(got) == [(7, None, True, 1), (8, None, True, 1), (9, None, False, 1), (9, True, True, 2)]
 
 
+def test_a_run_reads_its_source_once(spark, tiny_dir, table):
+    extract = inc.extract_table(spark, tiny_dir)
+    days = inc.stored_days(extract)
+    merge(spark, table, extract.where(F.col("extract_date") == F.lit(days[0])))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    later = extract.where(F.col("extract_date") == F.lit(days[1]))
+    merge(spark, table, later.mapInArrow(counted, later.schema))
+    assert read.value == later.count()
+
+
 def test_change_log_ignores_days_it_holds(spark, tiny_dir, table):
     want = rows_as_tuples(inc.incident_change_capture(spark, tiny_dir, table))
     assert rows_as_tuples(inc.incident_change_capture(spark, tiny_dir, table)) == want

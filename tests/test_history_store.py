@@ -107,6 +107,13 @@ def test_a_run_reads_its_source_once(spark, tiny_dir, table):
     assert read.value == later.count()
 
 
+def test_a_value_that_comes_back_is_a_version(spark, table):
+    days = [spark.createDataFrame([(1, value, day)], "k int, v string, day string").select("k", "v", F.to_date("day").alias("load_date")) for value, day in (("a", "2026-01-01"), ("b", "2026-01-02"), ("a", "2026-01-03"))]
+    merge_history(spark, table, days[0], ["k"], ["v"])
+    got = merge_history(spark, table, days[1].union(days[2]), ["k"], ["v"]).select("v", "is_current", F.day("load_date"))
+    assert rows_as_tuples(got) == [("a", False, 1), ("a", True, 3), ("b", False, 2)]
+
+
 def test_change_log_ignores_days_it_holds(spark, tiny_dir, table):
     want = rows_as_tuples(inc.incident_change_capture(spark, tiny_dir, table))
     assert rows_as_tuples(inc.incident_change_capture(spark, tiny_dir, table)) == want

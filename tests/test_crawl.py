@@ -344,3 +344,12 @@ def test_fetch_retries_and_spacing(spark):
     assert elapsed >= 0.6
     resolved = testing.resolve_requests(spark.createDataFrame(out, fetched.schema)).first()
     assert resolved.ok and resolved.attempts_used == 3
+
+
+def test_requests_of_a_project_follow_each_other(spark):
+    rows = [(project, "testcase", case, None, None) for case in range(20) for project in (1, 2, 3)]
+    requests = spark.createDataFrame(rows, "project_id long, endpoint string, parent_id long, page_no int, page_size int")
+    answer = lambda request: (200, '{"isSuccess": true, "result": {}}')
+    called = testing.fetch_requests(requests, answer, Schedule(clock=SteppedClock())).collect()
+    order = [r.project_id for r in sorted(called, key=lambda r: r.called_at)]
+    assert len(order) == len(rows) and sum(a != b for a, b in zip(order, order[1:])) == 2

@@ -1,15 +1,18 @@
 """Structured Streaming versions of the incremental jobs.
 
-Each job reads its input table as a file stream. A micro-batch writes only the rows it
-changed, to a partition named by its batch id, and the current table is the newest of
-them per key. A batch replayed after a failure replaces its own partition with the same
-rows and reads none that it writes, so a restart from the checkpoint gives the same table.
-``trigger(availableNow=True)`` processes what has arrived and stops; a long-running
-deployment uses a processing-time trigger instead.
+Each job reads its input table as a file stream. Spark's file sink stages what has arrived,
+every row once, in micro-batches of any size; then the run applies the rows it staged. It
+writes only what these change, to a partition named by its number, and the current table is
+made from all of them. A run that ended before it was recorded is applied again under the
+same number, with what has arrived since, so a restart gives the same table.
+``trigger(availableNow=True)`` processes what has arrived and stops; call the job again, with
+the same ``state_dir``, whenever more has arrived. No stream calls back into the process that
+started it, which would have to listen on a port for that.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,18 +52,36 @@ def _folders(spark: SparkSession, job: str, state_dir: str | None) -> str:
     return state_dir.rstrip("/") if state_dir else new_run_dir(spark, job)
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write the rows of one micro-batch, replacing those of an earlier attempt."""
-    rows.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{root}/batch={batch_id}")
+def stage_arrivals(rows: DataFrame, root: str, partition_by: list[str] | None = None) -> tuple[DataFrame, int]:
+    """Stage what has arrived in the stream ``rows``: (all rows staged so far, number of this run).
+
+    The column ``batch`` is the number of the run that a row is applied by.
+    """
+    spark = rows.sparkSession
+    try:
+        batch = spark.read.schema("batch long").parquet(f"{root}/applied").agg(F.max("batch")).first()[0] + 1
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        batch = 0
+    staging = rows.withColumn("batch", F.lit(batch).cast("long")).writeStream.format("parquet")
+    _run(staging.partitionBy("batch", *partition_by or []).option("path", f"{root}/staged"), f"{root}/_checkpoint")
+    return read_batches(spark, f"{root}/staged", rows.schema), batch
+
+
+def write_batch(rows: DataFrame, root: str, name: str, batch: int) -> None:
+    """Write what a run changed, replacing an earlier attempt, and record the run as applied."""
+    rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch}")
+    rows.sparkSession.range(batch, batch + 1, 1, 1).toDF("batch").write.mode("append").parquet(f"{root}/applied")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows of all micro-batches with their ``batch`` id."""
+    """The rows of all runs with their number, ``batch``."""
     return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(root)
 
 
 def newest_batch(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, the rows that its newest micro-batch wrote."""
+    """Per key, the rows that the newest run wrote for it."""
     newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_batch"))
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch") == F.col("_batch"))
     return rows.join(newest, same, "left_semi").drop("batch")
@@ -82,16 +103,14 @@ def stream_incident_latest(
 ) -> DataFrame:
     """Upsert the newest extracted row of every incident from a stream of extract files.
 
-    A micro-batch is reduced to its newest row per number; the greatest
-    (extract_date, updated_on) over all batches wins, however late a row arrives.
+    What a run staged is reduced to its newest row per number; the greatest
+    (extract_date, updated_on) over all runs wins, however late a row arrives.
     """
     root = _folders(spark, "incident-latest-stream", state_dir)
     rows = _stream(spark, source, max_files).where(F.col(incidents.KEY).isNotNull()).select(*incidents.ALL_COLUMNS)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, [incidents.KEY], latest_order()), f"{root}/changes", batch_id)
-
-    _run(rows.writeStream.foreachBatch(upsert), f"{root}/_checkpoint")
+    staged, batch = stage_arrivals(rows, root)
+    arrived = staged.where(F.col("batch") == batch).drop("batch")
+    write_batch(latest_per_key(arrived, [incidents.KEY], latest_order()), root, "changes", batch)
     changes = read_batches(spark, f"{root}/changes", rows.schema).drop("batch")
     return latest_per_key(changes, [incidents.KEY], latest_order())
 
@@ -161,25 +180,25 @@ def stream_order_values(
     """Keep per-project order aggregates current while order lines stream in.
 
     Repeated copies of an order line are dropped by the state store (keyed by
-    order id), lines are rated against the static rate lookup, and the per-project
-    sum and maxima are streaming aggregates; each micro-batch writes the aggregates of
-    the projects it changed. Values are converted when read.
+    order id). A run rates the lines that are new against the static rate lookup and
+    writes their sum and maxima per project; those of all runs are combined, and values
+    converted, when read.
     """
     root = _folders(spark, "order-value-stream", state_dir)
     lines = _stream(spark, source, max_files).select("order_id", "Project_ID", "Project_Order_Net_Value")
-    distinct = lines.dropDuplicates(["order_id"])
-    parsed = distinct.select(
+    staged, batch = stage_arrivals(lines.dropDuplicates(["order_id"]), root)
+    parsed = staged.where(F.col("batch") == batch).select(
         "order_id",
         F.col("Project_ID").alias("line_project_id"),
         delivery.money.parse_money(F.col("Project_Order_Net_Value")).alias("m"),
     ).select("order_id", "line_project_id", "m.amount", F.col("m.currency").alias("currency_code"))
     aggregates = delivery.line_aggregates(delivery.rated_lines(parsed, exchange_rate))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/changes", batch_id)
-
-    _run(aggregates.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint")
-    per_project = newest_batch(read_batches(spark, f"{root}/changes", aggregates.schema), "line_project_id")
+    write_batch(aggregates, root, "changes", batch)
+    changes = read_batches(spark, f"{root}/changes", aggregates.schema)
+    per_project = changes.groupBy("line_project_id").agg(
+        F.sum("curr_net_value").alias("curr_net_value"),
+        *(F.max(c).alias(c) for c in ("line_rate", "line_unit", "currency_code", "has_lines")),
+    )
     return delivery.finish_order_values(projects, per_project)
 
 
@@ -204,26 +223,20 @@ def stream_test_execution(
 ) -> DataFrame:
     """Build the test-execution fact from API responses arriving as a stream.
 
-    Responses are staged per micro-batch, partitioned by project. After each batch only
-    the projects that batch touched are crawled again, over all their staged responses,
-    and their rows take the place of earlier ones in the fact. A listing yields rows only once
-    its stop rule is reached, so rows published mid-stream are final, and when the
-    stream ends the fact equals the batch crawl over the same responses.
+    Responses are staged by run and project. A run crawls only the projects that it has new
+    responses of, over all their staged responses, and their rows take the place of earlier
+    ones in the fact. A listing yields rows only once its stop rule is reached, so rows
+    published mid-stream are final, and when the stream ends the fact equals the batch crawl
+    over the same responses.
     """
     root = _folders(spark, "test-execution-stream", state_dir)
     stream = _stream(spark, source, max_files)
-    fact_schema = testing.Crawl(spark.createDataFrame([], stream.schema), projects).fact.schema
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/staged", batch_id, ["project_id"])
-        staged = read_batches(spark, f"{root}/staged", stream.schema)
-        touched = staged.where(F.col("batch") == batch_id).select("project_id").distinct()
-        responses = staged.where(F.col("batch") <= batch_id).drop("batch").join(touched, "project_id", "left_semi")
-        fresh = testing.Crawl(responses, projects.join(touched, "project_id", "left_semi")).fact
-        write_batch(fresh, f"{root}/fact", batch_id)
-
-    _run(stream.writeStream.foreachBatch(on_batch), f"{root}/_checkpoint")
-    return newest_batch(read_batches(spark, f"{root}/fact", fact_schema), "project_id")
+    staged, batch = stage_arrivals(stream, root, ["project_id"])
+    touched = staged.where(F.col("batch") == batch).select("project_id").distinct()
+    responses = staged.drop("batch").join(touched, "project_id", "left_semi")
+    fresh = testing.Crawl(responses, projects.join(touched, "project_id", "left_semi")).fact
+    write_batch(fresh, root, "fact", batch)
+    return newest_batch(read_batches(spark, f"{root}/fact", fresh.schema), "project_id")
 
 
 def test_execution_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,27 @@ def test_execution_stream_reads_a_table_stored_as_a_folder(spark, folder_dir):
     assert got and got == rows_as_tuples(testing.test_execution_refresh(spark, folder_dir))
 
 
+@pytest.fixture
+def no_listening(monkeypatch):
+    """A host on which the process that starts a stream may not listen on a port."""
+
+    def refuse(gateway):
+        raise PermissionError("may not listen on a port")
+
+    monkeypatch.setattr("pyspark.java_gateway.ensure_callback_server_started", refuse)
+
+
+@pytest.mark.parametrize(
+    "job, batch_job",
+    [
+        (jobs.incident_latest_stream, incidents.incident_latest_per_key),
+    ],
+)
+def test_stream_needs_no_port_of_its_own(spark, tiny_dir, no_listening, job, batch_job):
+    got = rows_as_tuples(job(spark, tiny_dir))
+    assert got and got == rows_as_tuples(batch_job(spark, tiny_dir))
+
+
 def test_latest_stream_with_late_rows(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/incident_extract.parquet")
     # newest days first: older rows arrive late and must not win

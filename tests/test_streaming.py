@@ -80,6 +80,7 @@ def no_listening(monkeypatch):
     "job, batch_job",
     [
         (jobs.incident_latest_stream, incidents.incident_latest_per_key),
+        (jobs.project_order_value_stream, delivery.project_order_value),
     ],
 )
 def test_stream_needs_no_port_of_its_own(spark, tiny_dir, no_listening, job, batch_job):
@@ -87,6 +88,17 @@ def test_stream_needs_no_port_of_its_own(spark, tiny_dir, no_listening, job, bat
     assert got and got == rows_as_tuples(batch_job(spark, tiny_dir))
 
 
+def test_order_stream_adds_up_over_runs(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/project_order.parquet")
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    chunks = split(table.num_rows, 3)
+    static = input_table(spark, small_dir, "project"), input_table(spark, small_dir, "exchange_rate")
+    for i, chunk in enumerate([*chunks, chunks[0]]):
+        source = write_chunks(table, folder, "project_order", [chunk], start=i)
+        got = jobs.stream_order_values(spark, source, *static, state_dir=state)
+    assert rows_as_tuples(got) == rows_as_tuples(delivery.project_order_value(spark, small_dir))
+
+
 def test_latest_stream_with_late_rows(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/incident_extract.parquet")
     # newest days first: older rows arrive late and must not win

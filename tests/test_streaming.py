@@ -81,6 +81,7 @@ def no_listening(monkeypatch):
     [
         (jobs.incident_latest_stream, incidents.incident_latest_per_key),
         (jobs.project_order_value_stream, delivery.project_order_value),
+        (jobs.test_execution_stream, testing.test_execution_refresh),
     ],
 )
 def test_stream_needs_no_port_of_its_own(spark, tiny_dir, no_listening, job, batch_job):

@@ -71,7 +71,8 @@ def _changing(stored: DataFrame, sources: DataFrame, keys: list[str], tracked: l
 def _publish(spark: SparkSession, table: str, versions: DataFrame) -> None:
     """Write partitions to a fresh folder and point the table at them, expired versions first."""
     path = new_run_dir(spark, table)
-    versions.write.partitionBy("is_current", PART).parquet(path)
+    # fingerprints and texts are most of a version, and every day writes the current ones again
+    versions.write.partitionBy("is_current", PART).parquet(path, compression="zstd")
     written = spark.read.schema(versions.schema).parquet(path).select("is_current", PART).distinct().orderBy("is_current", PART)
     known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     added = []

@@ -107,6 +107,11 @@ def test_a_run_reads_its_source_once(spark, tiny_dir, table):
     assert read.value == later.count()
 
 
+def test_versions_are_stored_compactly(spark, tiny_dir, table):
+    stored = merge(spark, table, inc.extract_table(spark, tiny_dir))
+    assert stored.count() and all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
 def test_a_value_that_comes_back_is_a_version(spark, table):
     days = [spark.createDataFrame([(1, value, day)], "k int, v string, day string").select("k", "v", F.to_date("day").alias("load_date")) for value, day in (("a", "2026-01-01"), ("b", "2026-01-02"), ("a", "2026-01-03"))]
     merge_history(spark, table, days[0], ["k"], ["v"])

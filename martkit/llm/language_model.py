@@ -26,6 +26,7 @@ from martkit.llm.words import hashed_words, mix
 
 COMMON_WORDS = 1 << 20
 COMMON_PAIRS = 1 << 20
+PART_BYTES = 1 << 20
 DISCOUNTED = 5
 END = np.uint64(1 << 63)
 # items: words are negative longs, pairs of common words are below 2**61, documents
@@ -36,6 +37,14 @@ _PAIR = np.uint64(1 << 62)
 GAINS = ["item", "uses", "gain", "trained"]
 
 
+def _parts(batches):
+    """Runs of rows of about PART_BYTES: the arrays made from their words take many times that."""
+    for batch in batches:
+        rows = max(batch.num_rows * PART_BYTES // max(batch.nbytes, 1), 1)
+        for row in range(0, batch.num_rows, rows):
+            yield batch.slice(row, rows)
+
+
 def _items(column: pa.Array):
     """(first row, word items with an end after each text, index of each row's first item)."""
     for row, words, firsts in hashed_words(column):
@@ -125,7 +134,7 @@ def _count_words(batches):
 
 def _count_pairs(batches, words: Words):
     end = words.look_up(np.array([END]))[0][0]
-    for batch in batches:
+    for batch in _parts(batches):
         held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         for row, items, firsts in _items(batch.column("text")):
             word = words.look_up(items)[0]
@@ -162,7 +171,7 @@ def _score(batches, words: Words, once: float, common_pairs: np.ndarray, common_
     base = np.append(words.base(words.uses), words.base(np.zeros(1)))
     own = np.append(np.log10(words.share(words.uses)) + words.follow, np.log10(words.unknown))
     own = np.stack([own, np.log10(once) - np.append(np.log10(words.totals), 0)])
-    for batch in batches:
+    for batch in _parts(batches):
         rows, trained = len(batch.column("text")), ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         sums, rest = np.zeros((4, rows)), []
         for row, items, firsts in _items(batch.column("text")):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -107,3 +108,23 @@ def test_discounts_and_empty_table(spark):
     assert score_documents(empty, F.lit(False)).count() == 0
     only_held_out = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [r.n_known for r in score_documents(only_held_out, F.lit(True)).collect()] == [0]
+
+
+@pytest.mark.parametrize("step", ["pairs", "score"])
+def test_memory_does_not_follow_the_size_of_a_batch(step):
+    rng = np.random.default_rng(1)
+    # made-up texts of 17 MB in one batch
+    texts = [" ".join(map(str, rng.integers(0, 50_000, 300))) for _ in range(10_000)]
+    batch = pa.table({"id": range(len(texts)), "text": texts, "held_out": [False] * len(texts)}).to_batches()[0]
+    words = language_model.Words(pa.table({"item": pa.array([], pa.int64()), "uses": pa.array([], pa.int64())}), {1: 1})
+    if step == "pairs":
+        parts = language_model._count_pairs([batch], words)
+    else:
+        parts = language_model._score([batch], words, 0.5, np.array([-1]), np.zeros((2, 1)))
+    tracemalloc.start()
+    try:
+        for _ in parts:
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()

@@ -234,7 +234,8 @@ def stream_test_execution(
     staged, batch = stage_arrivals(stream, root, ["project_id"])
     touched = staged.where(F.col("batch") == batch).select("project_id").distinct()
     responses = staged.drop("batch").join(touched, "project_id", "left_semi")
-    fresh = testing.Crawl(responses, projects.join(touched, "project_id", "left_semi")).fact
+    # stored levels keep the plan small, and with it the memory of the process that plans it
+    fresh = testing.Crawl(responses, projects.join(touched, "project_id", "left_semi"), materialize=True).fact
     write_batch(fresh, root, "fact", batch)
     return newest_batch(read_batches(spark, f"{root}/fact", fresh.schema), "project_id")
 

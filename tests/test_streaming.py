@@ -250,6 +250,16 @@ def test_empty_crawl_restarted(spark, tiny_dir, tmp_path):
         assert crawl_resume.resumable_crawl(spark, str(data), state).count() == 0
 
 
+def test_execution_stream_resolves_run_listings_once(spark, tiny_dir, monkeypatch):
+    """The fact is joined from stored run listings, so its plan does not repeat the steps before."""
+    crawls, crawl = [], testing.Crawl
+    monkeypatch.setattr(testing, "Crawl", lambda *args, **settings: crawls.append(crawl(*args, **settings)) or crawls[-1])
+    jobs.test_execution_stream(spark, tiny_dir)
+    assert len(crawls) == 1
+    files = crawls[0].runs.inputFiles()
+    assert files and not any("/staged/" in file for file in files)
+
+
 def test_test_execution_stream_restart(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/api_page.parquet")
     order = sorted(range(table.num_rows), key=lambda i: table["fetched_at"][i].as_py())

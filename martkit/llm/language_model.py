@@ -14,14 +14,18 @@ only saves looking them up in the tables.
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.tables import stored
+from martkit.llm.tables import stored_for_now
 from martkit.llm.words import hashed_words, mix
 
 COMMON_WORDS = 1 << 20
@@ -35,6 +39,7 @@ _WORD = np.uint64(1 << 63)
 _DOCUMENT = 1 << 61
 _PAIR = np.uint64(1 << 62)
 GAINS = ["item", "uses", "gain", "trained"]
+PAIR = ["before", "word", "uses", "asked"]
 
 
 def _parts(batches):
@@ -90,6 +95,10 @@ class Words:
         self.unknown = min(max(by_count.get(1, 0), 1) / (self.total + 1), 0.5) if self.total else 1.0
         self.totals, self.follow = np.ones(len(items)), np.zeros(len(items))
 
+    def slot_bits(self) -> int:
+        """Bits of a pair's slot: a slot has about a million pairs at most, and there are 1,024 at least."""
+        return max(10, (self.total >> 20).bit_length())
+
     def look_up(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys of word items, and which of them are common."""
         if not len(self.items):
@@ -133,16 +142,31 @@ def _count_words(batches):
 
 
 def _count_pairs(batches, words: Words):
+    """Pairs of each part with their counts: a row per slot, which is told by a hash of the pair."""
+    bits = words.slot_bits()
     end = words.look_up(np.array([END]))[0][0]
     for batch in _parts(batches):
         held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         for row, items, firsts in _items(batch.column("text")):
             word = words.look_up(items)[0]
             before = _before(word, firsts, end)
-            _, first, place = np.unique(_pair_items(before, word), return_index=True, return_inverse=True)
+            # in the order of hashes, the pairs of a slot stand together
+            hashed, first, place = np.unique(mix(_pair_items(before, word).view(np.uint64)), return_index=True, return_inverse=True)
+            slot, start = np.unique(hashed >> np.uint64(64 - bits), return_index=True)
+            offsets = pa.array(np.append(start, len(first)).astype(np.int32))
             held = np.repeat(held_out[row : row + len(firsts) - 1], np.diff(firsts))
             uses, asked = (np.bincount(place[x], minlength=len(first)) for x in (~held, held))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], uses, np.minimum(asked, 1))], ["before", "word", "uses", "asked"])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (before[first], word[first], uses, np.minimum(asked, 1))]
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), *lists], ["slot", *PAIR])
+
+
+def _sum_pairs(slot: pa.Table) -> pa.Table:
+    """The pairs of a slot that occur in training texts, each once."""
+    before, word, uses, asked = (pc.list_flatten(slot.column(c)).to_numpy() for c in PAIR)
+    _, first, place = np.unique(_pair_items(before, word), return_index=True, return_inverse=True)
+    uses, asked = (np.bincount(place, x).astype(np.int64) for x in (uses, asked))
+    seen = uses > 0
+    return pa.table([x[seen] for x in (before[first], word[first], uses, np.minimum(asked, 1))], PAIR)
 
 
 def _sum_contexts(batches, words: Words, keep: np.ndarray):
@@ -195,17 +219,22 @@ def _score(batches, words: Words, once: float, common_pairs: np.ndarray, common_
         yield pa.RecordBatch.from_arrays([figures, pa.ListArray.from_arrays(offsets, pa.array(item[order]))], ["figures", "rest"])
 
 
-def _stored_alone(df: DataFrame, name: str) -> DataFrame:
-    """Store a table and drop the shuffle files it was made from, which are as large as the texts."""
+def _stored_alone(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Store a table and drop the shuffle files it was made from: (the table, what removes it)."""
     conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(key)
     conf.set(key, "true")
     try:
-        return stored(df, name)
+        return stored_for_now(df, name)
     finally:
         conf.set(key, before)
 
 
+def _with_words(function, shared: Broadcast, **settings):
+    """``function`` for tasks, which read its words from a broadcast variable: one copy serves all steps."""
+    return lambda batches: function(batches, words=shared.value, **settings)
+
+
 def _by_count(table: DataFrame) -> dict[int, int]:
     return {r["uses"]: r["count"] for r in table.groupBy("uses").count().collect()}
 
@@ -219,26 +248,30 @@ def learn(rows: DataFrame) -> tuple[Words, float, tuple[np.ndarray, np.ndarray],
     are left out if no held-out text has them: for their training text they gain nothing.
     """
     training = rows.where("not held_out").select("text")
-    single = _stored_alone(training.mapInArrow(_count_words, "item long, uses long").groupBy("item").agg(F.sum("uses").alias("uses")), "words")
+    single, remove_words = _stored_alone(training.mapInArrow(_count_words, "item long, uses long").groupBy("item").agg(F.sum("uses").alias("uses")), "words")
     by_count = _by_count(single)
     edge = _least_common(by_count, COMMON_WORDS)
     words = Words(single.where(F.col("uses") >= edge).toArrow(), by_count)
     others = single.where(F.col("uses") < edge).select(F.col("item").alias("word"), F.col("uses").alias("word_uses"))
 
-    pairs = rows.select("text", "held_out").mapInArrow(partial(_count_pairs, words=words), "before long, word long, uses long, asked long")
-    pairs = pairs.groupBy("before", "word").agg(F.sum("uses").alias("uses"), F.max("asked").alias("asked")).where("uses > 0")
-    pairs = _stored_alone(pairs.sortWithinPartitions("before", "word"), "pairs")
+    counted = copy.copy(words)
+    counted.totals = counted.follow = None  # not known yet
+    shared = rows.sparkSession.sparkContext.broadcast(counted)
+    pairs = rows.select("text", "held_out").mapInArrow(_with_words(_count_pairs, shared), "slot int, before array<long>, word array<long>, uses array<long>, asked array<long>")
+    pairs = pairs.groupBy("slot").applyInArrow(_sum_pairs, "before long, word long, uses long, asked long")
+    pairs, remove_pairs = _stored_alone(pairs.sortWithinPartitions("before", "word"), "pairs")
     by_count = _by_count(pairs)
     keep = discounts(by_count)
 
     # only pairs with a word that is not in memory are joined to the tables of words
     sized = pairs.where("word >= 0").withColumn("word_uses", F.lit(None).cast("long")).unionByName(pairs.where("word < 0").join(others, "word"))
-    contexts = sized.mapInArrow(partial(_sum_contexts, words=words, keep=keep), "word long, uses long, kept double, covered double")
+    contexts = sized.mapInArrow(_with_words(_sum_contexts, shared, keep=keep), "word long, uses long, kept double, covered double")
     contexts = contexts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("uses", "kept", "covered")))
     # counts without any discount still leave one count to the unseen
     contexts = contexts.withColumn("total", F.when(F.col("kept") < F.col("uses"), F.col("uses")).otherwise(F.col("uses") + 1).cast("double"))
-    contexts = _stored_alone(contexts.select("word", "uses", "total", F.log10((1 - F.col("kept") / F.col("total")) / (1 - F.col("covered"))).alias("follow")), "contexts")
+    contexts, remove_contexts = _stored_alone(contexts.select("word", "uses", "total", F.log10((1 - F.col("kept") / F.col("total")) / (1 - F.col("covered"))).alias("follow")), "contexts")
     common = contexts.where("word >= 0").toArrow()
+    shared.destroy()
     place = common.column("word").to_numpy()
     words.totals[place], words.follow[place] = (common.column(c).to_numpy() for c in ("total", "follow"))
 
@@ -246,7 +279,8 @@ def learn(rows: DataFrame) -> tuple[Words, float, tuple[np.ndarray, np.ndarray],
     after = others.select("word", F.col("uses").alias("word_uses"))
     ahead = others.select(F.col("word").alias("before"), F.col("total").alias("before_total"), F.col("follow").alias("before_follow"))
     none = {"word_uses": F.lit(None).cast("long"), "before_total": F.lit(None).cast("double"), "before_follow": F.lit(None).cast("double")}
-    gains = partial(_pair_gains, words=words, keep=keep)
+    shared = rows.sparkSession.sparkContext.broadcast(words)
+    gains = _with_words(_pair_gains, shared, keep=keep)
     result = "item long, uses long, gain double, trained double"
     edge = _least_common(by_count, COMMON_PAIRS)
     inner = pairs.where("before >= 0 and word >= 0").withColumns(none)
@@ -262,7 +296,11 @@ def learn(rows: DataFrame) -> tuple[Words, float, tuple[np.ndarray, np.ndarray],
     table = inner.where(F.col("uses") < edge).unionByName(one).unionByName(two).mapInArrow(gains, result)
     share = F.col("uses") * float((1 - words.unknown) / max(words.total, 1))
     gained = F.log10(share) + F.col("follow") - float(np.log10(words.unknown))
-    return words, float(keep[1]), often, table.union(others.select("word", "uses", gained, -F.log10("total")))
+    table, _ = _stored_alone(table.union(others.select("word", "uses", gained, -F.log10("total"))), "gains")
+    shared.destroy()
+    for remove in (remove_words, remove_pairs, remove_contexts):
+        remove()
+    return words, float(keep[1]), often, table
 
 
 def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -285,10 +323,12 @@ def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_c
     items = items.withColumn("figures", F.when(F.col("item") == own, F.col("figures")))
     gain = F.when(F.col("unseen"), F.col("gain")).otherwise(F.col("trained"))
     base = F.log10((F.col("uses") + 0.1) / 0.1)  # over a word that was never seen
-    total = items.join(table, "item", "left").groupBy("number").agg(
-        F.max(F.col("figures")).alias("f"), F.count("uses").alias("known"), *(F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in (("base", base), ("gain", gain)))
+    # single columns instead of the struct, and a table that is hashed: the items need no sorting
+    own_figures = [F.max(f"figures.{c}").alias(c) for c in scored.schema["figures"].dataType.names]
+    total = items.join(table.hint("shuffle_hash"), "item", "left").groupBy("number").agg(
+        *own_figures, F.count("uses").alias("known"), *(F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in (("base", base), ("gain", gain)))
     )
     return total.select(
-        "f.id", "f.held_out", "f.n_tokens", (F.col("f.n_known") + F.col("known")).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),
-        (F.col("f.base_score") + F.col("base")).alias("base_score"), (F.col("f.score") + F.col("gain")).alias("score"),
+        "id", "held_out", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.col("base")).alias("base_score"), (F.col("score") + F.col("gain")).alias("score"),
     )

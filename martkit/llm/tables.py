@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`stored`, with a function that removes the new folder once nothing reads it."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+
+    def remove() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
+
+
 def components(links: DataFrame) -> DataFrame:
     """One node of each component as the label of all its nodes: (node, label).
 

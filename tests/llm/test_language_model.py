@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import tracemalloc
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import language_model
 from martkit.llm.language_model import discounts, score_documents
+from martkit.session import shared_dir
 
 
 def made_up_documents():
@@ -78,6 +80,14 @@ def test_scores_equal_a_dictionary_model(spark, monkeypatch, common):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_tables_that_are_read_no_more_are_removed(spark):
+    runs = os.path.join(shared_dir(spark).removeprefix("file:"), "martkit-runs")
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    scores = score_documents(spark.createDataFrame(made_up_documents(), "doc_id long, text string"), F.col("doc_id") % 10 == 0)
+    assert {name.split("-")[0] for name in set(os.listdir(runs)) - before} == {"gains"}
+    assert scores.count() == len(made_up_documents())
+
+
 def test_pairs_of_rare_words_are_told_apart(spark):
     """However many words there are, a pair that was seen is likelier than one that was not."""
     many = [(k, " ".join(f"w{k}x{n} w{k}x{n}" for n in range(1000))) for k in range(1, 21)]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from martkit.llm.words import span_hashes, text_slices
+from martkit.llm.words import SLICE_BYTES, span_hashes, text_slices
 
 LETTER, NUMBER, SYMBOL, SPACE = 1, 2, 3, 0
 MAX_KEPT_PIECES = 1_500_000
@@ -70,14 +70,14 @@ def piece_starts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-def split_texts(column: pa.Array, special: str) -> Iterator[tuple]:
+def split_texts(column: pa.Array, special: str, max_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
     """Slices of a text column cut into pre-tokens.
 
     Yields (first row, points, piece starts, piece ends, hashes, index of each row's first
     piece). An occurrence of the ``special`` string is one piece with hash 0.
     """
     values = _code_points()[1]
-    for row, data, offsets in text_slices(column):
+    for row, data, offsets in text_slices(column, max_bytes):
         text = data.tobytes().decode("utf-8")
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]

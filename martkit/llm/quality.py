@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -166,17 +165,14 @@ def fit_ordinal(
     return fit_rows(row, slots.flatten().to_numpy(), amounts.flatten().to_numpy(), grade, grades)
 
 
-def _score(batches, model: OrdinalModel):
-    for batch in batches:
-        column = batch.column("text")
-        score, seen = np.zeros(len(column)), np.zeros(len(column), dtype=bool)
-        for row, slot, value in _features(column):
-            score += np.bincount(row, model.weights[slot] * value, minlength=len(column))
-            seen[row] = True
-        tails = model.tails(score) * seen[:, None]
-        tail_lists = pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1, dtype=np.int32) * tails.shape[1]), pa.array(tails.ravel()))
-        others = [batch.column(name) for name in batch.schema.names[:-1]]
-        yield pa.RecordBatch.from_arrays([*others, pa.array(tails.sum(axis=1)), tail_lists], [*batch.schema.names[:-1], "expected_grade", "tails"])
+def _grades(texts: pa.Array, model: OrdinalModel) -> pa.Array:
+    score, seen = np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
+    for row, slot, value in _features(texts):
+        score += np.bincount(row, model.weights[slot] * value, minlength=len(texts))
+        seen[row] = True
+    tails = model.tails(score) * seen[:, None]
+    tail_lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * tails.shape[1]), pa.array(tails.ravel()))
+    return pa.StructArray.from_arrays([pa.array(tails.sum(axis=1)), tail_lists], ["expected_grade", "tails"])
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> DataFrame:
@@ -185,6 +181,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, text_column: str = "te
     ``tails[k]`` is the probability that the grade is above k. Texts that are NULL or hold
     no word have grade 0 with certainty.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, expected_grade double, tails array<double>"
-    return rows.mapInArrow(partial(_score, model=model), schema)
+
+    # only the texts go to Python, and only the grades come back
+    @F.arrow_udf("expected_grade double, tails array<double>")
+    def grades(texts: pa.Array) -> pa.Array:
+        return _grades(texts, model)
+
+    graded = docs.select(F.struct("*").alias("row"), grades(F.col(text_column).cast("string")).alias("grades"))
+    return graded.select("row", "grades.expected_grade", "grades.tails")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.pretokens import piece_encoder, piece_text, split_texts
 from martkit.llm.tables import stored
+from martkit.llm.words import SLICE_BYTES
 
 SPECIAL = "<|endoftext|>"
 COMMON_PIECES = 1 << 17
@@ -23,7 +24,8 @@ COMMON_PIECES = 1 << 17
 
 def _distinct(batches, special: str):
     for batch in batches:
-        for _, points, starts, ends, hashes, _ in split_texts(batch.column("text"), special):
+        # longer slices repeat fewer pieces
+        for _, points, starts, ends, hashes, _ in split_texts(batch.column("text"), special, 4 * SLICE_BYTES):
             distinct, first, uses = np.unique(hashes, return_index=True, return_counts=True)
             texts = [piece_text(points, starts[k], ends[k]) for k in first]
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(texts, pa.string()), pa.array(uses)], ["piece", "text", "uses"])

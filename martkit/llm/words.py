@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+# the arrays made from a slice take up to a hundred times its size, and a worker keeps what it once took
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 19
 
 _lower = np.arange(256, dtype=np.uint8)
@@ -93,9 +94,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
-def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, word hashes, index of each row's first word) for slices of a text column."""
-    for row, data, offsets in text_slices(column):
+    for row, data, offsets in text_slices(column, max_bytes):
         starts, ends, firsts = word_spans(data, offsets)
         yield row, span_hashes(data, starts, ends), firsts
 

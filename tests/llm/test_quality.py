@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from martkit.llm import quality
 from martkit.llm.quality import fit_ordinal, fit_rows, grade_documents
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ha", "ke") for b in ("lan", "mer", "nit", "por", "sul", "tav")]
@@ -53,3 +56,24 @@ def test_fit_rows_finds_the_frequencies_without_features():
     none = np.empty(0, np.int64)
     model = fit_rows(none, none, none.astype(float), grade, 3)
     assert np.allclose(model.tails(np.zeros(1))[0], [0.8, 0.5], atol=0.02)
+
+
+def test_memory_does_not_follow_the_size_of_a_batch():
+    rng = np.random.default_rng(1)
+    # made-up texts of 17 MB in one batch
+    texts = pa.array([" ".join(map(str, rng.integers(0, 50_000, 300))) for _ in range(10_000)])
+    model = quality.OrdinalModel(np.ones(1 << quality.SLOT_BITS, np.float32), np.zeros(2))
+    tracemalloc.start()
+    try:
+        assert len(quality._grades(texts, model)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 90 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_only_texts_and_grades_pass_through_python(spark, capsys):
+    df = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
+    model = quality.OrdinalModel(np.ones(1 << quality.SLOT_BITS, np.float32), np.zeros(2))
+    grade_documents(df, model).where("tails[1] >= 0.5").select("row.*").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython [grades(text#") == 1 and "MapInArrow" not in plan

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.tables import stored_for_now
-from martkit.llm.words import hashed_words, mix
+from martkit.llm.words import SLICE_BYTES, hashed_words, mix
 
 COMMON_WORDS = 1 << 20
 COMMON_PAIRS = 1 << 20
@@ -52,10 +52,54 @@ def _parts(batches):
 
 def _items(column: pa.Array):
     """(first row, word items with an end after each text, index of each row's first item)."""
-    for row, words, firsts in hashed_words(column):
+    # longer slices repeat fewer words
+    for row, words, firsts in hashed_words(column, 4 * SLICE_BYTES):
         yield row, np.insert(words | _WORD, firsts[1:], END), firsts + np.arange(len(firsts))
 
 
+def _spread(keys: np.ndarray) -> np.ndarray:
+    """A different number for every key, whose leading bits are spread evenly."""
+    return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+class Places:
+    """Places of many 64-bit keys, which stand in the order of their :func:`_spread` numbers.
+
+    A table by leading bits tells where to look; hardly any key is more than a step away
+    from there, while a binary search would take twenty.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(len(keys).bit_length() + 1, 2)
+        self.shift = np.uint64(64 - bits)
+        self.numbers = _spread(keys)
+        counts = np.bincount((self.numbers >> self.shift).view(np.int64), minlength=1 << bits)
+        self.begins = np.append(0, np.cumsum(counts)).astype(np.int32)
+        # where a table entry is empty at the end; no number that is sought there equals it
+        self.numbers = np.append(self.numbers, self.numbers[-1:])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        numbers = _spread(keys)
+        slot = (numbers >> self.shift).view(np.int64)
+        place, end = self.begins[slot], self.begins[slot + 1]
+        found = self.numbers[place] == numbers
+        left = np.flatnonzero(~found & (place + 1 < end))
+        while len(left):
+            place[left] += 1
+            right = self.numbers[place[left]] == numbers[left]
+            found[left] = right
+            left = left[~right & (place[left] + 1 < end[left])]
+        return np.where(found, place, -1).astype(np.int64)
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal keys stand together, and where each distinct key begins in it."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+
+
 def discounts(by_count: dict[int, int]) -> np.ndarray:
     """Share of a count that remains, for counts 0 to DISCOUNTED + 1 (and all above)."""
     n = [by_count.get(c, 0) for c in range(DISCOUNTED + 2)]
@@ -88,13 +132,17 @@ class Words:
 
     def __init__(self, common: pa.Table, by_count: dict[int, int]):
         items, uses = (common.column(c).to_numpy() for c in ("item", "uses"))
-        order = np.argsort(items.view(np.uint64))
+        order = np.argsort(_spread(items))
         self.items, self.uses = items.view(np.uint64)[order], uses[order]
         self.total, self.distinct = sum(c * n for c, n in by_count.items()), sum(by_count.values())
         # the unknown word gets the share of words seen once
         self.unknown = min(max(by_count.get(1, 0), 1) / (self.total + 1), 0.5) if self.total else 1.0
         self.totals, self.follow = np.ones(len(items)), np.zeros(len(items))
 
+    @cached_property
+    def places(self) -> Places:
+        return Places(self.items)
+
     def slot_bits(self) -> int:
         """Bits of a pair's slot: a slot has about a million pairs at most, and there are 1,024 at least."""
         return max(10, (self.total >> 20).bit_length())
@@ -103,8 +151,8 @@ class Words:
         """Keys of word items, and which of them are common."""
         if not len(self.items):
             return items.view(np.int64), np.zeros(len(items), bool)
-        place = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
-        common = self.items[place] == items
+        place = self.places.find(items)
+        common = place >= 0
         return np.where(common, place, items.view(np.int64)), common
 
     def base(self, uses: np.ndarray) -> np.ndarray:
@@ -151,11 +199,13 @@ def _count_pairs(batches, words: Words):
             word = words.look_up(items)[0]
             before = _before(word, firsts, end)
             # in the order of hashes, the pairs of a slot stand together
-            hashed, first, place = np.unique(mix(_pair_items(before, word).view(np.uint64)), return_index=True, return_inverse=True)
-            slot, start = np.unique(hashed >> np.uint64(64 - bits), return_index=True)
+            hashed = mix(_pair_items(before, word).view(np.uint64))
+            order, begin = _runs(hashed)
+            first = order[begin]
+            slot, start = np.unique(hashed[first] >> np.uint64(64 - bits), return_index=True)
             offsets = pa.array(np.append(start, len(first)).astype(np.int32))
             held = np.repeat(held_out[row : row + len(firsts) - 1], np.diff(firsts))
-            uses, asked = (np.bincount(place[x], minlength=len(first)) for x in (~held, held))
+            uses, asked = (np.add.reduceat(x[order], begin, dtype=np.int64) for x in (~held, held))
             lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (before[first], word[first], uses, np.minimum(asked, 1))]
             yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), *lists], ["slot", *PAIR])
 
@@ -163,8 +213,9 @@ def _count_pairs(batches, words: Words):
 def _sum_pairs(slot: pa.Table) -> pa.Table:
     """The pairs of a slot that occur in training texts, each once."""
     before, word, uses, asked = (pc.list_flatten(slot.column(c)).to_numpy() for c in PAIR)
-    _, first, place = np.unique(_pair_items(before, word), return_index=True, return_inverse=True)
-    uses, asked = (np.bincount(place, x).astype(np.int64) for x in (uses, asked))
+    order, begin = _runs(_pair_items(before, word))
+    first = order[begin]
+    uses, asked = (np.add.reduceat(x[order], begin) for x in (uses, asked))
     seen = uses > 0
     return pa.table([x[seen] for x in (before[first], word[first], uses, np.minimum(asked, 1))], PAIR)
 
@@ -191,6 +242,7 @@ def _pair_gains(batches, words: Words, keep: np.ndarray):
 
 def _score(batches, words: Words, once: float, common_pairs: np.ndarray, common_gains: np.ndarray):
     end = words.look_up(np.array([END]))[0][0]
+    places = Places(common_pairs)
     # what a common word adds as a word and as the one before the next; the last entry is the unknown word
     base = np.append(words.base(words.uses), words.base(np.zeros(1)))
     own = np.append(np.log10(words.share(words.uses)) + words.follow, np.log10(words.unknown))
@@ -201,8 +253,8 @@ def _score(batches, words: Words, once: float, common_pairs: np.ndarray, common_
         for row, items, firsts in _items(batch.column("text")):
             keys, common = words.look_up(items)
             pairs, place = _pair_items(_before(keys, firsts, end), keys), np.where(common, keys, -1)
-            at = np.minimum(np.searchsorted(common_pairs, pairs), len(common_pairs) - 1)
-            found = common_pairs[at] == pairs
+            at = places.find(pairs)
+            found = at >= 0
             kind = np.repeat(trained[row : row + len(firsts) - 1], np.diff(firsts)).astype(np.int64)
             score = own[kind, place] + np.where(found, common_gains[kind, at], 0)
             for k, values in enumerate((np.ones(len(items)), common, base[place], score)):
@@ -286,7 +338,7 @@ def learn(rows: DataFrame) -> tuple[Words, float, tuple[np.ndarray, np.ndarray],
     inner = pairs.where("before >= 0 and word >= 0").withColumns(none)
     often = inner.where(F.col("uses") >= edge).mapInArrow(gains, result).toArrow()
     item, *both = (often.column(c).to_numpy() for c in ("item", "gain", "trained"))
-    order = np.argsort(item)
+    order = np.argsort(_spread(item))
     often = (item[order], np.stack(both)[:, order]) if len(item) else (np.array([-1]), np.zeros((2, 1)))
 
     pairs, inner = (x.where("uses > 1 or asked > 0") for x in (pairs, inner))

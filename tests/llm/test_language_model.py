@@ -138,3 +138,16 @@ def test_memory_does_not_follow_the_size_of_a_batch(step):
         assert tracemalloc.get_traced_memory()[1] < 60 << 20
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("count", [1, 2, 1000, 70_000])
+def test_places_of_keys(count):
+    rng = np.random.default_rng(count)
+    # pairs of a few frequent words lie close together
+    keys = np.unique(np.concatenate([rng.integers(0, 9, count) << 30 | rng.integers(0, 1 << 20, count), rng.integers(-(2**63), 2**63 - 1, count)]))
+    rng.shuffle(keys)
+    held, others = keys[: -(-len(keys) // 2)], keys[-(-len(keys) // 2) :]
+    held = held[np.argsort(language_model._spread(held))]
+    places = language_model.Places(held)
+    assert np.array_equal(places.find(held), np.arange(len(held)))
+    assert np.all(places.find(others) == -1)

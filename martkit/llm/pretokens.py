@@ -134,10 +134,12 @@ class PieceEncoder:
         """Ids of all pieces in a row, and the number of ids of each piece."""
         if len(self.hashes) > MAX_KEPT_PIECES:
             self.forget()
-        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, number = np.unique(hashes, return_inverse=True)
         place = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
         new = np.flatnonzero(self.hashes[place] != distinct)
         if len(new):
+            first = np.empty(len(distinct), np.int64)
+            first[number] = np.arange(len(hashes))  # any occurrence will do
             found = self.encode_spans(points, starts[first[new]], ends[first[new]])
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             places = len(self.ids) + np.cumsum(lengths) - lengths

@@ -43,8 +43,8 @@ class _Model:
         # entries are id * 4 + confidence; an unseen context predicts an id that does not exist
         self.tables = [np.full(lanes << TABLE_BITS, (1 << 32) - 4, dtype=np.uint32) for _ in range(2)]
         self.row = np.arange(lanes, dtype=np.int64) << TABLE_BITS
-        self.hits = [np.ones(lanes * 16, np.uint32) for _ in range(2)]
-        self.seen = np.full(lanes * 16, 4, np.uint32)
+        # how often a state was seen, and either id was right in it: 16 bits each, side by side
+        self.counts = np.full(lanes * 16, 4 | 1 << 16 | 1 << 32, _U)
         self.last, self.before = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
 
     def predict(self, lanes: int):
@@ -56,15 +56,15 @@ class _Model:
         self.entries = [table.take(at) for table, at in zip(self.tables, self.at)]
         a, b = self.entries
         self.state = (self.row[:lanes] >> (TABLE_BITS - 4)) + (((a & np.uint32(3)) << np.uint32(2)) | (b & np.uint32(3)))
-        seen = self.seen.take(self.state)
-        first, second = (np.uint32(1) + hits.take(self.state) * np.uint32(4090) // seen for hits in self.hits)
+        self.count = self.counts.take(self.state)
+        both = self.count.astype(np.uint32)
+        seen, hits = both & np.uint32(0xFFFF), (both >> np.uint32(16), (self.count >> _U(32)).astype(np.uint32))
+        first, second = (np.uint32(1) + x * np.uint32(4090) // seen for x in hits)
         return a >> np.uint32(2), b >> np.uint32(2), first, first + second
 
     def update(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
         lanes = len(ids)
-        self.seen[self.state] += np.uint32(8)
-        for hits, right in zip(self.hits, (by_two, by_one)):
-            hits[self.state[right]] += np.uint32(8)
+        self.counts[self.state] = self.count + _U(8) + (by_two * _U(8 << 16) + by_one * _U(8 << 32))
         fresh = ids << np.uint32(2)
         for table, at, entry in zip(self.tables, self.at, self.entries):
             # a right guess gains confidence up to 3, a wrong one loses it and then its place
@@ -117,11 +117,14 @@ def encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
     grid = np.ascontiguousarray(grid.reshape(lanes, BLOCK_TOKENS).T)
     model = _Model(lanes)
     low, span = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
-    out, filled = np.zeros((lanes, 3 * BLOCK_TOKENS + 8), np.uint16), np.zeros(lanes, np.int64)
+    room = 3 * BLOCK_TOKENS + 8
+    out, begin_at = np.zeros(lanes * room, np.uint16), np.arange(lanes) * room
+    end_at = begin_at.copy()
 
     def emit(at, words):
-        out[at, filled[at]] = words
-        filled[at] += 1
+        here = end_at[at]
+        out[here] = words
+        end_at[at] = here + 1
 
     for step in range(min(BLOCK_TOKENS, len(ids))):
         n = lanes if step < short else lanes - 1
@@ -140,7 +143,7 @@ def encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
     for _ in range(4):
         emit(np.arange(lanes), low >> _TOP)
         low <<= _U(16)
-    return [out[k, : filled[k]].tobytes() for k in range(lanes)]
+    return [out[a:b].tobytes() for a, b in zip(begin_at.tolist(), end_at.tolist())]
 
 
 def decode_blocks(blocks: list[bytes], count: int, shares: np.ndarray) -> np.ndarray:
@@ -148,17 +151,19 @@ def decode_blocks(blocks: list[bytes], count: int, shares: np.ndarray) -> np.nda
     lanes = len(blocks)
     short = count - (lanes - 1) * BLOCK_TOKENS
     model = _Model(lanes)
-    source = np.zeros((lanes, max(map(len, blocks)) // 2 + 8), np.uint16)
+    room = max(map(len, blocks)) // 2 + 8
+    source, next_at = np.zeros(lanes * room, np.uint16), np.arange(lanes) * room
     for k, block in enumerate(blocks):
-        source[k, : len(block) // 2] = np.frombuffer(block, np.uint16)
-    code, taken = np.zeros(lanes, _U), np.zeros(lanes, np.int64)
+        source[k * room : k * room + len(block) // 2] = np.frombuffer(block, np.uint16)
+    code, last_at = np.zeros(lanes, _U), next_at + room - 1
     low, span = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
     owner = np.zeros(1 << _ID_BITS, np.uint32)  # the id of every share; damaged blocks may point past the last
     owner[: int(shares[-1])] = np.repeat(np.arange(len(shares) - 1, dtype=np.uint32), np.diff(shares.astype(np.int64)))
 
     def take(at, _):
-        code[at] = (code[at] << _U(16)) | source[at, np.minimum(taken[at], source.shape[1] - 1)]
-        taken[at] += 1
+        here = next_at[at]
+        code[at] = (code[at] << _U(16)) | source[here]
+        next_at[at] = np.minimum(here + 1, last_at[at])  # damaged blocks may ask for more than there is
 
     for _ in range(4):
         take(np.arange(lanes), None)

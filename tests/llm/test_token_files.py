@@ -56,6 +56,19 @@ def test_segment_round_trip_and_damage(size):
         unpack_segment(packed[:-12] + bytes(255 - b for b in packed[-12:-6]) + packed[-6:] if size > 1 else b"x" + packed[1:])
 
 
+def test_a_block_of_one_id_keeps_its_counts_apart():
+    ids = np.full(3000, 50_000, np.uint32)
+    packed = pack_segment(pa.array([1]), np.array([3000]), ids)
+    assert np.array_equal(unpack_segment(packed)[1], ids) and len(packed) < 1000
+    model = token_files._Model(1)
+    for _ in range(token_files.BLOCK_TOKENS):
+        model.predict(1)
+        model.update(ids[:1], np.array([True]), np.array([False]))
+    counts = model.counts[model.state[0]]
+    # seen 4 times and right once before the first id
+    assert int(counts) & 0xFFFF == (int(counts) >> 16 & 0xFFFF) + 3 > 8000 and int(counts) >> 32 == 1
+
+
 def test_token_files_keep_the_order_of_the_mixture(spark):
     docs = spark.createDataFrame([(k, f"text {k}", "small" if k % 10 == 0 else "large") for k in range(300)], "doc_id long, text string, source string")
     mixed = stored(corpus_pipeline.mix(spark, docs, ""), "mixture")
